@@ -6,21 +6,45 @@ values.  ``ordered_prefix`` gives every row of a table its global position
 and running sums.  A plain window would put a whole group, or the whole
 table, in one task; a wholesale account may hold a third of all invoices.
 
-Both range-partition on the full ordering, so Spark's sampled bounds split a
-hot group across many slices.  Each slice is numbered locally; per-slice
-counts and last values (at most one row per slice and group) give the
-offsets that turn local numbers into exact global ones.
+Both cut the ordering into contiguous slices with a deterministic rule,
+number rows within each slice with a window, and turn local numbers into
+global ones with per-slice offsets (one small row per slice).  The slice of
+a row depends only on its values, so every branch of the plan that
+recomputes it agrees, including after a lost executor.
+
+* Within a group, the slice is a time bucket of the first ordering column
+  (an hour by default), so a hot customer spreads over thousands of
+  (customer, hour) groups.
+* Globally, slice boundaries are sampled once on the driver (a bounded
+  sample of ordering keys) and applied as a column expression.
 """
 
 from __future__ import annotations
 
+import functools
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Rows sampled per slice when choosing global slice boundaries, and the
+# largest number of global slices.
+SAMPLE_PER_SLICE = 20
+MAX_SLICES = 256
+
 
-def _slices(df: DataFrame) -> int:
-    spark = df.sparkSession
-    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), 1)
+def _partitions(df: DataFrame) -> int:
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
+
+
+def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
+    """Attach the columns of a one-row aggregate to every row of ``df``.
+
+    The one-row side is broadcast through an equi-join on a constant key, so
+    the large side is never shuffled.
+    """
+    key = "_scalar_key"
+    small = one_row.withColumn(key, F.lit(1))
+    return df.withColumn(key, F.lit(1)).join(F.broadcast(small), key).drop(key)
 
 
 def sequence_within(
@@ -31,47 +55,43 @@ def sequence_within(
     position: str = "k",
     prefix: str = "prev_",
     extent: list[str] | None = None,
+    bucket_unit: str = "hour",
 ) -> DataFrame:
     """Number rows 1.. within ``group`` in ``order`` and add predecessor values.
 
-    ``order`` must break all ties within a group.  For each column ``c`` in
-    ``carry`` the result holds ``prefix + c``: the value on the previous row
-    of the same group, null on its first row.  For each column ``c`` in
-    ``extent`` it holds ``first_c`` and ``last_c``, the group's minimum and
-    maximum, and every row gets ``group_rows``, the size of its group.
+    ``order`` must break all ties within a group and its first column must
+    be a timestamp.  For each column ``c`` in ``carry`` the result holds
+    ``prefix + c``: the value on the previous row of the same group, null
+    on its first row.  For each column ``c`` in ``extent`` it holds
+    ``first_c`` and ``last_c``, the group's minimum and maximum.
     """
     extent = extent or []
-    n = _slices(df)
-    ranged = df.repartitionByRange(n, group, *order).withColumn(
-        "_slice", F.spark_partition_id()
-    )
-    local = Window.partitionBy("_slice", group).orderBy(*order)
-    numbered = ranged.withColumn("_pos", F.row_number().over(local))
+    sliced = df.withColumn("_slice", F.date_trunc(bucket_unit, F.col(order[0])))
+    local = Window.partitionBy(group, "_slice").orderBy(*order)
+    numbered = sliced.withColumn("_pos", F.row_number().over(local))
     for c in carry:
         numbered = numbered.withColumn("_lag_" + c, F.lag(c).over(local))
 
-    # One row per (slice, group): row count and the values on its last row.
-    last = F.max_by(F.struct(*[F.col(c) for c in carry]), "_pos") if carry else None
+    # One row per (group, slice): row count and the values on its last row.
     aggs = [F.count(F.lit(1)).alias("_n")]
-    if last is not None:
-        aggs.append(last.alias("_last"))
+    if carry:
+        aggs.append(F.max_by(F.struct(*[F.col(c) for c in carry]), "_pos").alias("_last"))
     for c in extent:
         aggs += [F.min(c).alias("_min_" + c), F.max(c).alias("_max_" + c)]
-    per_slice = numbered.groupBy("_slice", group).agg(*aggs)
-    across = Window.partitionBy(group).orderBy("_slice")
+    per_slice = numbered.groupBy(group, "_slice").agg(*aggs)
+    across = Window.partitionBy(group).orderBy(F.col("_slice").asc_nulls_first())
     whole = Window.partitionBy(group)
     offsets = per_slice.select(
-        "_slice",
         group,
+        "_slice",
         F.coalesce(
             F.sum("_n").over(across.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)
         ).alias("_offset"),
         *([F.lag("_last").over(across).alias("_carry")] if carry else []),
-        *([F.sum("_n").over(whole).alias("group_rows")] if extent else []),
         *[F.min("_min_" + c).over(whole).alias("first_" + c) for c in extent],
         *[F.max("_max_" + c).over(whole).alias("last_" + c) for c in extent],
     )
-    joined = numbered.join(offsets, ["_slice", group])
+    joined = numbered.join(offsets, [group, "_slice"])
     out = joined.withColumn(position, (F.col("_offset") + F.col("_pos")).cast("int"))
     for c in carry:
         out = out.withColumn(
@@ -84,46 +104,101 @@ def sequence_within(
     return out.drop(*drop)
 
 
+def _before(keys: list[str], desc: list[bool], bound: tuple) -> Column:
+    """True when ``bound`` sorts strictly before the row (nulls first ascending)."""
+    result = None
+    for i in range(len(keys) - 1, -1, -1):
+        k, v = F.col(keys[i]), bound[i]
+        if v is None:
+            later = k.isNotNull() if not desc[i] else F.lit(False)
+        else:
+            later = F.coalesce((k < F.lit(v)) if desc[i] else (k > F.lit(v)), F.lit(desc[i]) & k.isNull())
+        same = k.eqNullSafe(F.lit(v))
+        result = later if result is None else (later | (same & result))
+    return result
+
+
+def _compare(desc: list[bool]):
+    def cmp(a, b):
+        for x, y, d in zip(a, b, desc):
+            if x == y:
+                continue
+            if x is None:
+                return 1 if d else -1
+            if y is None:
+                return -1 if d else 1
+            r = -1 if x < y else 1
+            return -r if d else r
+        return 0
+
+    return functools.cmp_to_key(cmp)
+
+
+def _sample_bounds(df: DataFrame, keys: list[str], desc: list[bool], n: int) -> list[tuple]:
+    """Boundaries cutting a bounded sample of the keys into ``n`` equal runs."""
+    want = n * SAMPLE_PER_SLICE
+    total = df.count()
+    if n <= 1 or total <= want:
+        return []
+    frac = min(1.0, 2.0 * want / total)
+    rows = df.select(*keys).sample(fraction=frac, seed=17).limit(4 * want).collect()
+    ordered = sorted((tuple(r) for r in rows), key=_compare(desc))
+    step = len(ordered) / n
+    bounds: list[tuple] = []
+    for i in range(1, n):
+        b = ordered[min(int(i * step), len(ordered) - 1)]
+        if not bounds or b != bounds[-1]:
+            bounds.append(b)
+    return bounds
+
+
 def ordered_prefix(
     df: DataFrame,
-    order: list[Column | str],
+    keys: list[str],
+    descending: list[bool] | None = None,
     sums: dict[str, Column | str] | None = None,
     position: str = "position",
 ) -> DataFrame:
-    """Global 1-based ``position`` in ``order`` plus running sums.
+    """Global 1-based ``position`` in the order of ``keys`` plus running sums.
 
-    ``order`` must be a total order (add a unique key as the last term).
-    ``sums`` maps an output name to a column; each output holds the sum of
-    that column over all rows at or before this one.
+    The keys must form a total order (add a unique key last).  Ascending
+    keys put nulls first, descending keys nulls last.  ``sums`` maps an
+    output name to a column; each output holds the sum of that column over
+    all rows at or before this one.
     """
     sums = sums or {}
-    n = _slices(df)
-    cols = {name: (F.col(c) if isinstance(c, str) else c) for name, c in sums.items()}
-    staged = df.withColumns({"_v_" + k: v for k, v in cols.items()})
-    ranged = staged.repartitionByRange(n, *order).withColumn("_slice", F.spark_partition_id())
-    local = Window.partitionBy("_slice").orderBy(*order)
+    desc = descending or [False] * len(keys)
+    staged = df.withColumns({"_v_" + k: (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()})
+    n = min(_partitions(df) * 4, MAX_SLICES)
+    bounds = _sample_bounds(staged, keys, desc, n)
+    slice_no = F.lit(0)
+    for b in bounds:
+        slice_no = slice_no + F.when(_before(keys, desc, b), 1).otherwise(0)
+    sliced = staged.withColumn("_slice", slice_no)
+    sort = [F.col(k).desc_nulls_last() if d else F.col(k).asc_nulls_first() for k, d in zip(keys, desc)]
+    local = Window.partitionBy("_slice").orderBy(*sort)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    numbered = ranged.withColumn("_pos", F.row_number().over(local))
-    for k in cols:
+    numbered = sliced.withColumn("_pos", F.row_number().over(local))
+    for k in sums:
         numbered = numbered.withColumn("_cum_" + k, F.sum("_v_" + k).over(upto))
 
     # Slice totals: one row per slice, so the offsets table is as small as the
-    # number of shuffle partitions and is safe to broadcast.
+    # number of slices and is safe to broadcast.
     totals = numbered.groupBy("_slice").agg(
-        F.count(F.lit(1)).alias("_n"), *[F.sum("_v_" + k).alias("_t_" + k) for k in cols]
+        F.count(F.lit(1)).alias("_n"), *[F.sum("_v_" + k).alias("_t_" + k) for k in sums]
     )
     before = Window.orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
         "_slice",
         F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_off"),
-        *[F.sum("_t_" + k).over(before).alias("_off_" + k) for k in cols],
+        *[F.sum("_t_" + k).over(before).alias("_off_" + k) for k in sums],
     )
     joined = numbered.join(F.broadcast(offsets), "_slice")
     out = joined.withColumn(position, (F.col("_off") + F.col("_pos")).cast("bigint"))
-    for k in cols:
+    for k in sums:
         out = out.withColumn(k, F.col("_cum_" + k) + F.coalesce(F.col("_off_" + k), F.lit(0)))
     drop = ["_slice", "_pos", "_off"]
-    for k in cols:
+    for k in sums:
         drop += ["_v_" + k, "_cum_" + k, "_off_" + k]
     return out.drop(*drop)
 
@@ -137,20 +212,8 @@ def value_ranks(df: DataFrame, value: str, descending: bool = False) -> DataFram
     rows is one row here.
     """
     distinct = df.where(F.col(value).isNotNull()).groupBy(value).agg(F.count(F.lit(1)).alias("cnt"))
-    key = F.col(value).desc() if descending else F.col(value).asc()
-    ranked = ordered_prefix(distinct, [key], {"_upto": "cnt"})
+    ranked = ordered_prefix(distinct, [value], [descending], {"_upto": "cnt"})
     total = distinct.agg(F.sum("cnt").alias("n"))
     return with_scalars(
         ranked.select(value, "cnt", (F.col("_upto") - F.col("cnt")).alias("below")), total
     )
-
-
-def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row aggregate to every row of ``df``.
-
-    The one-row side is broadcast through an equi-join on a constant key, so
-    the large side is never shuffled.
-    """
-    key = "_scalar_key"
-    small = one_row.withColumn(key, F.lit(1))
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(small), key).drop(key)

@@ -7,8 +7,7 @@ buffer, and ``percentile_approx`` does not interpolate.
 
 ``exact_quantiles`` therefore checks the number of distinct values per group
 first.  Below ``max_distinct`` the built-in ``percentile`` is used; above it,
-distinct values are counted, globally ordered by a range-partitioned prefix
-sum, and only the rows holding the wanted ranks are kept.
+distinct values are counted, globally ordered by a sliced prefix sum, and only the rows holding the wanted ranks are kept.
 """
 
 from __future__ import annotations
@@ -50,7 +49,7 @@ def exact_quantiles(
 
 def _ranked_quantiles(values: DataFrame, by: list[str], probs: list[float]) -> DataFrame:
     counts = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("cnt"))
-    ranked = ordered_prefix(counts, [*by, "_v"], {"_upto": "cnt"})
+    ranked = ordered_prefix(counts, [*by, "_v"], sums={"_upto": "cnt"})
     groups = ranked.groupBy(*by).agg(
         F.min(F.col("_upto") - F.col("cnt")).alias("_start"), F.sum("cnt").alias("n")
     )
