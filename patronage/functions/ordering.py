@@ -135,13 +135,18 @@ def _compare(desc: list[bool]):
 
 
 def _sample_bounds(df: DataFrame, keys: list[str], desc: list[bool], n: int) -> list[tuple]:
-    """Boundaries cutting a bounded sample of the keys into ``n`` equal runs."""
+    """Boundaries cutting a bounded sample of the keys into ``n`` equal runs.
+
+    The sample is the ``n * SAMPLE_PER_SLICE`` rows first in hash order of
+    their keys: one distributed top-k job, deterministic, and no count.
+    """
+    if n <= 1:
+        return []
     want = n * SAMPLE_PER_SLICE
-    total = df.count()
-    if n <= 1 or total <= want:
+    hashed = df.select(*keys).withColumn("_r", F.xxhash64(*[F.col(k) for k in keys]))
+    rows = hashed.orderBy("_r").limit(want).drop("_r").collect()
+    if len(rows) < want:
         return []
-    frac = min(1.0, 2.0 * want / total)
-    rows = df.select(*keys).sample(fraction=frac, seed=17).limit(4 * want).collect()
     ordered = sorted((tuple(r) for r in rows), key=_compare(desc))
     step = len(ordered) / n
     bounds: list[tuple] = []

@@ -37,10 +37,16 @@ def calibration_rfm(run: Run) -> DataFrame:
 
 
 def scored_calibration(run: Run) -> DataFrame:
-    """Calibration customers scored with the pinned parameters."""
-    return probabilistic.score_probabilistic(
-        calibration_rfm(run), PINNED_PURCHASE_MODEL, PINNED_SPEND_MODEL, HORIZON_DAYS
-    )
+    """Calibration customers scored with the pinned parameters (a stage table)."""
+
+    def build():
+        scored = probabilistic.score_probabilistic(
+            calibration_rfm(run), PINNED_PURCHASE_MODEL, PINNED_SPEND_MODEL, HORIZON_DAYS
+        )
+        disc = probabilistic.discounted_clv_expr(PINNED_PURCHASE_MODEL, F.col("expected_avg_value"))
+        return scored.withColumn("predicted_clv", disc)
+
+    return run.workspace.table("pinned_scores", build)
 
 
 def with_actuals(run: Run, scored: DataFrame) -> DataFrame:
@@ -57,7 +63,10 @@ def score_probabilistic(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def _discounted(run: Run) -> DataFrame:
-    return probabilistic.discounted_clv(calibration_rfm(run), PINNED_PURCHASE_MODEL, PINNED_SPEND_MODEL)
+    return scored_calibration(run).select("customer_id", *[c for c in RFM_AND_SPEND], "predicted_clv")
+
+
+RFM_AND_SPEND = [*rfm.RFM_COLUMNS, "expected_avg_value"]
 
 
 def discounted_clv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -196,10 +205,15 @@ def sanitize_features(df: DataFrame, features: list[str] = MODEL_FEATURES) -> Da
 
 
 def feature_matrix_of(run: Run) -> DataFrame:
-    table = customer_table(run)
-    rfm_t = table.select("customer_id", *rfm.RFM_COLUMNS)
-    beh = table.select("customer_id", *behavior.BEHAVIOR_COLUMNS)
-    return sanitize_features(raw_feature_join(rfm_t, beh))
+    """The sanitised calibration feature matrix (a stage table)."""
+
+    def build():
+        table = customer_table(run)
+        rfm_t = table.select("customer_id", *rfm.RFM_COLUMNS)
+        beh = table.select("customer_id", *behavior.BEHAVIOR_COLUMNS)
+        return sanitize_features(raw_feature_join(rfm_t, beh))
+
+    return run.workspace.table("feature_matrix", build)
 
 
 def feature_matrix(spark: SparkSession, source_dir: str) -> DataFrame:

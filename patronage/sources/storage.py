@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import hashlib
 import posixpath
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,9 +48,20 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+def _code_version() -> str:
+    """Digest of this package's source, so a code change never reuses old tables."""
+    digest = hashlib.sha256()
+    package = Path(__file__).resolve().parents[1]
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(path.relative_to(package).as_posix().encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()
+
+
 def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     """Identify an input set by its files' paths, sizes and modification times."""
-    digest = hashlib.sha256()
+    digest = hashlib.sha256(_code_version().encode())
     for path in sorted(paths):
         hpath, fs = _hadoop_path(spark, path)
         digest.update(path.encode())
