@@ -329,3 +329,74 @@ def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
         segments.tier_summary(saved.withColumnRenamed("predicted_clv_ml", "clv"), "clv", "p_alive"), "tier_summary_table"
     )
     return saved
+
+
+# ---------------------------------------------------------------- search
+
+# Search ranges: integer, uniform or log-uniform draws per trial.
+SEARCH_SPACE = {
+    "rounds": ("int", 100, 500),
+    "depth": ("int", 3, 8),
+    "rate": ("log", 0.01, 0.3),
+    "subsample": ("uniform", 0.6, 1.0),
+    "colsample": ("uniform", 0.6, 1.0),
+    "min_rows": ("int", 1, 50),
+}
+
+
+def draw_trials(trials: int, seed: int = SEED) -> list[dict[str, float]]:
+    """Seeded random parameter settings within ``SEARCH_SPACE``."""
+    import numpy as np
+
+    rng = np.random.default_rng(seed)
+    out = []
+    for _ in range(trials):
+        p = {}
+        for name, (kind, lo, hi) in SEARCH_SPACE.items():
+            if kind == "int":
+                p[name] = float(rng.integers(lo, hi + 1))
+            elif kind == "log":
+                p[name] = float(np.exp(rng.uniform(np.log(lo), np.log(hi))))
+            else:
+                p[name] = float(rng.uniform(lo, hi))
+        out.append(p)
+    return out
+
+
+def select_champion(trials: DataFrame) -> DataFrame:
+    """Best trial per target: lowest RMSE for 'clv', highest AUC for 'churn'; ties to the lower trial."""
+    key = F.when(F.col("target") == "clv", F.col("score")).otherwise(-F.col("score"))
+    best = (
+        trials.where(F.col("score").isNotNull() & ~F.isnan("score"))
+        .groupBy("target")
+        .agg(F.min_by(F.struct("trial", "params", "score"), F.struct(key.alias("k"), F.col("trial"))).alias("b"))
+    )
+    return best.select("target", F.col("b.trial").alias("trial"), F.col("b.params").alias("params"), F.col("b.score").alias("score"))
+
+
+def tune_models(spark: SparkSession, source_dir: str, trials: int = 50, seed: int = SEED) -> DataFrame:
+    """Seeded search by 5-fold cross-validation; refits and saves each target's champion."""
+    run = Run(spark, source_dir)
+    rows = []
+    for target, kind, base in [
+        ("clv", "regression", supervised.REVENUE_PARAMS),
+        ("churn", "classification", supervised.CHURN_PARAMS),
+    ]:
+        for i, values in enumerate(draw_trials(trials, seed)):
+            params = supervised.with_params(base, values)
+            cv = _cv(run, kind, params).where(F.col("fold") == -1).first()
+            rows.append((target, i, values, cv[1]))
+    table = spark.createDataFrame(rows, "target string, trial int, params map<string,double>, score double")
+    champs = select_champion(table)
+    best = {r["target"]: dict(r["params"]) for r in champs.collect()}
+    if best:
+        saved_models(
+            run,
+            "tuned_models",
+            revenue_params=supervised.with_params(supervised.REVENUE_PARAMS, best.get("clv", {})),
+            churn_params=supervised.with_params(supervised.CHURN_PARAMS, best.get("churn", {})),
+        )
+    flagged = table.join(champs.select("target", F.col("trial").alias("_win")), "target", "left")
+    return flagged.select(
+        "target", "trial", "params", "score", F.coalesce(F.col("trial") == F.col("_win"), F.lit(False)).alias("is_champion")
+    )

@@ -8,6 +8,7 @@ a stage that died half-way is simply run again.
 
 from __future__ import annotations
 
+import functools
 import hashlib
 import posixpath
 from pathlib import Path
@@ -48,6 +49,7 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     return root
 
 
+@functools.lru_cache(maxsize=1)
 def _code_version() -> str:
     """Digest of this package's source, so a code change never reuses old tables."""
     digest = hashlib.sha256()
