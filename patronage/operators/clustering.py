@@ -119,3 +119,68 @@ def cluster_rows(df: DataFrame, seg: Segments, key: str = "customer_id") -> Data
 
 def model_path(root: str) -> str:
     return posixpath.join(root, "segments")
+
+
+# Reference members per cluster used to estimate mean distances.
+SILHOUETTE_REFERENCES = 1000
+
+
+def silhouette(df: DataFrame, seg: Segments, references: int = SILHOUETTE_REFERENCES, key: str = "customer_id") -> float:
+    """Mean Euclidean silhouette over every customer.
+
+    Each customer's mean distance to a cluster is taken over that cluster's
+    first ``references`` members in seeded hash order (all members when the
+    cluster is smaller), so no pair table is ever built; the reference set
+    is bounded by k x ``references`` rows and broadcast.
+    """
+    import numpy as np
+    import pandas as pd
+
+    feats = list(seg.scaler.features)
+    scaled = seg.scaler.apply(df.select(key, *feats), nulls_as_zero=True)
+    assigned = assign_segments(scaled.select(key, *feats).withColumns({f: F.col(f) for f in feats}), _identity(seg), key, "cluster")
+    sizes = {r["cluster"]: r["n"] for r in assigned.groupBy("cluster").agg(F.count(F.lit(1)).alias("n")).collect()}
+    refs = []
+    hashed = assigned.withColumn("_h", F.xxhash64(F.lit(7), F.col(key)))
+    for c in sorted(sizes):
+        rows = hashed.where(F.col("cluster") == c).orderBy("_h", key).limit(references).select(key, *feats).collect()
+        refs += [(r[key], c, [float(r[f]) for f in feats]) for r in rows]
+    ref_keys = np.array([r[0] for r in refs])
+    ref_cluster = np.array([r[1] for r in refs])
+    ref_x = np.array([r[2] for r in refs])
+    shared = df.sparkSession.sparkContext.broadcast((ref_keys, ref_cluster, ref_x, sizes))
+
+    def score(batches):
+        keys_, clusters_, X, n = shared.value
+        labels = sorted(n)
+        for pdf in batches:
+            P = pdf[feats].to_numpy(dtype=float)
+            d = np.sqrt(((P[:, None, :] - X[None, :, :]) ** 2).sum(axis=2))
+            own = pdf["cluster"].to_numpy()
+            is_self = pdf[key].to_numpy()[:, None] == keys_[None, :]
+            means = np.full((len(pdf), len(labels)), np.inf)
+            a = np.zeros(len(pdf))
+            for j, c in enumerate(labels):
+                in_c = clusters_ == c
+                dc = np.where(in_c[None, :], d, 0.0)
+                cnt = in_c.sum()
+                total = dc.sum(axis=1)
+                mine = own == c
+                self_hit = (is_self & in_c[None, :]).any(axis=1)
+                others = cnt - self_hit.astype(int)
+                with np.errstate(invalid="ignore", divide="ignore"):
+                    means[:, j] = np.where(mine, np.inf, total / max(cnt, 1))
+                    a = np.where(mine, np.where(others > 0, total / np.maximum(others, 1), 0.0), a)
+            b = means.min(axis=1)
+            singleton = np.array([n[c] <= 1 for c in own])
+            s = np.where(singleton | ~np.isfinite(b), 0.0, (b - a) / np.maximum(np.maximum(a, b), 1e-300))
+            yield pd.DataFrame({"s": s})
+
+    out = assigned.select(key, "cluster", *feats).mapInPandas(score, "s double")
+    return float(out.agg(F.avg("s")).first()[0])
+
+
+def _identity(seg: Segments) -> Segments:
+    """The same centroids for features that are already scaled."""
+    n = len(seg.scaler.features)
+    return Segments(Scaler(seg.scaler.features, tuple([0.0] * n), tuple([1.0] * n)), seg.centroids)

@@ -300,6 +300,18 @@ def fit_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     return clustering.cluster_rows(pp.feature_matrix_of(run), seg)
 
 
+def silhouette_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Estimated mean silhouette for k = 3..8; advisory, the configured k stays 5."""
+    run = Run(spark, source_dir)
+    fm = pp.feature_matrix_of(run)
+    rows = []
+    for k in range(3, 9):
+        seg, _ = clustering.fit_segments(fm, segments.CLUSTER_FEATURES, k, 10, SEED)
+        rows.append((k, clustering.silhouette(fm, seg)))
+    best = max(rows, key=lambda t: (t[1], -t[0]))[0]
+    return spark.createDataFrame([(k, s, k == best) for k, s in rows], "k int, score double, is_best boolean")
+
+
 def assign_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nearest saved centroid under the training-time scaling."""
     run = Run(spark, source_dir)
