@@ -294,6 +294,18 @@ def _minimise(stats, terms, weight, start: np.ndarray, penalizer: float, max_ite
     return FitReport(params, f, ll, it, converged)
 
 
+# Distinct statistics rows per partition while fitting: each optimiser step
+# is one job, so tiny tables should not be spread over many tasks.
+ROWS_PER_FIT_PARTITION = 200_000
+
+
+def _compact(counts: DataFrame) -> DataFrame:
+    """Persist the sufficient statistics in as few partitions as their size needs."""
+    n = counts.count()
+    parts = max(1, min(counts.rdd.getNumPartitions(), -(-n // ROWS_PER_FIT_PARTITION)))
+    return counts.coalesce(parts).persist()
+
+
 def _best_of(stats, terms, weight, starts, penalizer) -> FitReport:
     best = None
     for s in starts:
@@ -316,7 +328,7 @@ def fit_bgnbd(rfm: DataFrame, penalizer: float = 0.001, starts=None) -> tuple[Bg
         F.col("recency").cast("double").alias("tx"),
         F.col("T").cast("double").alias("T"),
     ).agg(F.count(F.lit(1)).cast("double").alias("w"))
-    counts = counts.persist()
+    counts = _compact(counts)
     try:
         scale = float(counts.agg(F.max("T")).first()[0] or 1.0) or 1.0
         scaled = counts.select("x", (F.col("tx") / scale).alias("tx"), (F.col("T") / scale).alias("T"), "w")
@@ -337,7 +349,7 @@ def fit_gamma_gamma(rfm: DataFrame, penalizer: float = 0.001, starts=None) -> tu
     counts = repeat.groupBy(
         F.col("frequency").cast("double").alias("x"), F.col("monetary_value").cast("double").alias("m")
     ).agg(F.count(F.lit(1)).cast("double").alias("w"))
-    counts = counts.persist()
+    counts = _compact(counts)
     try:
         n = int(counts.agg(F.sum("w")).first()[0] or 0)
         if n == 0:

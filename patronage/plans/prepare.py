@@ -47,16 +47,17 @@ def cleaning_audit(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def prepare_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Clean, label periods, and write clean, calibration and holdout tables and the log."""
+    """Clean, label periods, and write the line tables and the cleaning log.
+
+    The clean table is written once, partitioned by period: its
+    ``period=calibration`` and ``period=holdout`` folders are the
+    calibration and holdout tables, so no line is written twice.
+    """
     run = Run(spark, source_dir)
     ws = run.workspace
     prepared = ws.write(run.build_prepared(), "prepared", partition_by=["period"])
-    prepared = prepared.select(*PREPARED_COLUMNS)
-    ws.write(prepared.drop("period"), "clean_lines")
-    ws.write(prepared.where(F.col("period") == "calibration").drop("period"), "calibration_lines")
-    ws.write(prepared.where(F.col("period") == "holdout").drop("period"), "holdout_lines")
     ws.write(cleaning.cleaning_audit(run.raw_lines(with_order=True), run.rules()), "cleaning_log")
-    return prepared
+    return prepared.select(*PREPARED_COLUMNS)
 
 
 def dataset_summary(spark: SparkSession, source_dir: str) -> DataFrame:
