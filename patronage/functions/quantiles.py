@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.ordering import ordered_prefix, with_scalars
+from patronage.functions.ordering import ordered_prefix, small_side, with_scalars
 
 # Distinct values per group that the built-in exact percentile may buffer.
 MAX_DISTINCT_IN_BUFFER = 2_000_000
@@ -53,8 +53,8 @@ def _ranked_quantiles(values: DataFrame, by: list[str], probs: list[float]) -> D
     groups = ranked.groupBy(*by).agg(
         F.min(F.col("_upto") - F.col("cnt")).alias("_start"), F.sum("cnt").alias("n")
     )
-    # Groups are few (features, periods); their table is small.
-    joined = ranked.join(F.broadcast(groups), by) if by else with_scalars(ranked, groups)
+    # Groups are few (features, periods): broadcast when small.
+    joined = ranked.join(small_side(groups), by) if by else with_scalars(ranked, groups)
     local = joined.withColumn("_below", F.col("_upto") - F.col("cnt") - F.col("_start"))
     targets = F.array(
         *[

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.functions.ordering import ordered_prefix, value_ranks, with_scalars
+from patronage.functions.ordering import ordered_prefix, small_side, value_ranks, with_scalars
 from patronage.operators.segments import tier_position
 
 
@@ -108,8 +108,8 @@ def clv_percentile(df: DataFrame, value: str, key: str = "customer_id", out: str
 def peer_comparison(fm: DataFrame, features: list[str], cluster: str = "cluster", key: str = "customer_id") -> DataFrame:
     """Percent gap of each customer's feature to their cluster mean (self included)."""
     means = fm.groupBy(cluster).agg(*[F.avg(F.col(f).cast("double")).alias("_m_" + f) for f in features])
-    # One row per cluster: broadcast.
-    joined = fm.join(F.broadcast(means), cluster)
+    # One row per cluster: broadcast when small.
+    joined = fm.join(small_side(means), cluster)
     pairs = F.explode(
         F.array(
             *[

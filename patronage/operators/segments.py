@@ -2,7 +2,7 @@
 
 Tiers come from the average-rank percentile of a value: equal values share
 the mean of their ranks.  Ranks are computed over the distinct values with a
-range-partitioned prefix sum, never with an unpartitioned window.
+sliced prefix sum, never with an unpartitioned window.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import round_even, safe_div
-from patronage.functions.ordering import value_ranks, with_scalars
+from patronage.functions.ordering import small_side, value_ranks, with_scalars
 
 # Tier names in business order with the lowest average-rank percentile of each.
 TIER_ORDER = ["Platinum", "Gold", "Silver", "Bronze", "At-Risk"]
@@ -91,10 +91,10 @@ def tier_summary(df: DataFrame, clv: str = "clv", survival: str = "p_alive") ->
 def name_segments(df: DataFrame, names: DataFrame, cluster: str = "cluster") -> DataFrame:
     """Attach ``segment_name``; unnamed clusters read 'Cluster <id>'.
 
-    The name table is a small lookup keyed by cluster id and is broadcast.
+    The name table is a lookup keyed by cluster id, broadcast when small.
     """
-    lookup = names.select(F.col("cluster").alias("_c"), F.col("segment_name").alias("_name"))
-    joined = df.join(F.broadcast(lookup), df[cluster] == lookup["_c"], "left")
+    lookup = small_side(names.select(F.col("cluster").alias("_c"), F.col("segment_name").alias("_name")))
+    joined = df.join(lookup, df[cluster] == lookup["_c"], "left")
     fallback = F.concat(F.lit("Cluster "), F.col(cluster).cast("string"))
     return joined.withColumn("segment_name", F.coalesce("_name", fallback)).drop("_c", "_name")
 

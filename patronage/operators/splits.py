@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.functions.ordering import ordered_prefix, with_scalars
+from patronage.functions.ordering import ordered_prefix, small_side, with_scalars
 
 
 def seeded_hash(seed: int, key: str = "customer_id") -> F.Column:
@@ -33,7 +33,7 @@ def positions_within(df: DataFrame, seed: int, by: str | None = None, key: str =
     # Class sizes and starting positions: one small row per class.
     sizes = hashed.groupBy(by).agg(F.count(F.lit(1)).alias("_count"))
     starts = ranked.groupBy(by).agg(F.min("_gpos").alias("_start"))
-    out = ranked.join(F.broadcast(sizes), by).join(F.broadcast(starts), by)
+    out = ranked.join(small_side(sizes), by).join(small_side(starts), by)
     return out.withColumn("_rank", F.col("_gpos") - F.col("_start") + 1).drop("_gpos", "_start", "_h")
 
 

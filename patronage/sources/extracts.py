@@ -154,3 +154,55 @@ def read_segment_names(spark: SparkSession, path: str) -> DataFrame:
 def read_scenarios(spark: SparkSession, path: str) -> DataFrame:
     _require(spark, path)
     return spark.read.schema(SCENARIO_SCHEMA).parquet(path)
+
+
+# Header spellings of the spreadsheet exports and the names used here.
+HEADER_RENAMES = {"stockcode": "stock_code", "invoicedate": "invoice_date", "customerid": "customer_id"}
+
+
+def normalize_columns(raw: DataFrame) -> DataFrame:
+    """Trim, lower-case and underscore the headers; map export spellings to ours."""
+    out = raw
+    for name in raw.columns:
+        clean = "_".join(name.strip().lower().split())
+        clean = HEADER_RENAMES.get(clean, clean)
+        if clean != name:
+            out = out.withColumnRenamed(name, clean)
+    return out
+
+
+def coerce_types(raw: DataFrame, date_format: str | None = None) -> DataFrame:
+    """Invoice to text, dates to zone-less timestamps, customer ids to bigint.
+
+    Ids written as whole-number decimals ('12345.0') go through a double
+    first, since such text does not cast to an integer directly.
+    """
+    ts = F.col("invoice_date")
+    parsed = (
+        F.to_timestamp_ntz(ts.cast("string"), F.lit(date_format))
+        if date_format
+        else F.to_timestamp_ntz(ts.cast("string"))
+    )
+    return raw.withColumns(
+        {
+            "invoice": F.col("invoice").cast("string"),
+            "stock_code": F.col("stock_code").cast("string"),
+            "invoice_date": parsed,
+            "quantity": F.col("quantity").cast("double").cast("bigint"),
+            "price": F.col("price").cast("double"),
+            "customer_id": F.col("customer_id").cast("double").cast("bigint"),
+        }
+    )
+
+
+def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet", date_format: str | None = None) -> DataFrame:
+    """Read an extract in Parquet or CSV (header row, quoted fields) into the line layout.
+
+    CSV columns are read as text with the header as given, then normalised
+    and typed; a missing path is an error.
+    """
+    _require(spark, path)
+    if fmt == "csv":
+        raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
+        return coerce_types(normalize_columns(raw), date_format).select(*LINE_COLUMNS)
+    return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*LINE_COLUMNS)

@@ -121,3 +121,22 @@ def test_sample_is_nested(spark):
     small = {r[0] for r in splits.sample_customers(df, 50).collect()}
     big = {r[0] for r in splits.sample_customers(df, 500).collect()}
     assert len(small) == 50 and small <= big
+
+
+def test_csv_extract_is_normalised_and_typed(spark, tmp_path):
+    from patronage.sources import extracts
+
+    # A made-up two-line spreadsheet export with the usual header spellings.
+    text = (
+        "Invoice,StockCode,Description,Quantity,InvoiceDate,Price,Customer ID,Country\n"
+        '489434,85048,"LED, WHITE",12,2009-12-01 07:45:00,6.95,13085.0,United Kingdom\n'
+        "C489449,22087,PAPER BUNTING,-12,2009-12-01 10:33:00,2.95,,Australia\n"
+    )
+    path = tmp_path / "lines.csv"
+    path.write_text(text)
+    df = extracts.read_transactions(spark, str(path), fmt="csv")
+    rows = df.orderBy("invoice").collect()
+    assert df.columns == list(extracts.LINE_COLUMNS)
+    assert rows[0]["customer_id"] == 13085 and rows[0]["description"] == "LED, WHITE"
+    assert rows[1]["customer_id"] is None and rows[1]["quantity"] == -12
+    assert str(df.schema["invoice_date"].dataType) == "TimestampNTZType()"
