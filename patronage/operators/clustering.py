@@ -153,28 +153,35 @@ def silhouette(df: DataFrame, seg: Segments, references: int = SILHOUETTE_REFERE
     def score(batches):
         keys_, clusters_, X, n = shared.value
         labels = sorted(n)
+        member = np.stack([clusters_ == c for c in labels])  # clusters x references
+        counts = member.sum(axis=1)
+        sq_ref = (X * X).sum(axis=1)
         for pdf in batches:
-            P = pdf[feats].to_numpy(dtype=float)
-            d = np.sqrt(((P[:, None, :] - X[None, :, :]) ** 2).sum(axis=2))
-            own = pdf["cluster"].to_numpy()
-            is_self = pdf[key].to_numpy()[:, None] == keys_[None, :]
-            means = np.full((len(pdf), len(labels)), np.inf)
-            a = np.zeros(len(pdf))
-            for j, c in enumerate(labels):
-                in_c = clusters_ == c
-                dc = np.where(in_c[None, :], d, 0.0)
-                cnt = in_c.sum()
-                total = dc.sum(axis=1)
-                mine = own == c
-                self_hit = (is_self & in_c[None, :]).any(axis=1)
-                others = cnt - self_hit.astype(int)
-                with np.errstate(invalid="ignore", divide="ignore"):
-                    means[:, j] = np.where(mine, np.inf, total / max(cnt, 1))
-                    a = np.where(mine, np.where(others > 0, total / np.maximum(others, 1), 0.0), a)
-            b = means.min(axis=1)
-            singleton = np.array([n[c] <= 1 for c in own])
-            s = np.where(singleton | ~np.isfinite(b), 0.0, (b - a) / np.maximum(np.maximum(a, b), 1e-300))
-            yield pd.DataFrame({"s": s})
+            P_all = pdf[feats].to_numpy(dtype=float)
+            own_all = pdf["cluster"].to_numpy()
+            keys_all = pdf[key].to_numpy()
+            parts = []
+            # Blocks of rows keep the distance matrix at block x references.
+            for lo in range(0, len(pdf), 512):
+                P = P_all[lo : lo + 512]
+                own = own_all[lo : lo + 512]
+                sq = (P * P).sum(axis=1)
+                d = np.sqrt(np.maximum(sq[:, None] + sq_ref[None, :] - 2.0 * P @ X.T, 0.0))
+                d[keys_all[lo : lo + 512][:, None] == keys_[None, :]] = 0.0
+                totals = d @ member.T.astype(float)  # rows x clusters
+                own_idx = np.searchsorted(labels, own)
+                is_ref = np.isin(keys_all[lo : lo + 512], keys_)
+                others = counts[own_idx] - is_ref.astype(int)
+                a = np.where(others > 0, totals[np.arange(len(P)), own_idx] / np.maximum(others, 1), 0.0)
+                means = totals / np.maximum(counts[None, :], 1)
+                means[np.arange(len(P)), own_idx] = np.inf
+                b = means.min(axis=1) if len(labels) > 1 else np.full(len(P), np.inf)
+                singleton = np.array([n[c] <= 1 for c in own])
+                s = np.where(
+                    singleton | ~np.isfinite(b), 0.0, (b - a) / np.maximum(np.maximum(a, b), 1e-300)
+                )
+                parts.append(s)
+            yield pd.DataFrame({"s": np.concatenate(parts) if parts else np.zeros(0)})
 
     out = assigned.select(key, "cluster", *feats).mapInPandas(score, "s double")
     return float(out.agg(F.avg("s")).first()[0])

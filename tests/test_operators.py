@@ -140,3 +140,26 @@ def test_csv_extract_is_normalised_and_typed(spark, tmp_path):
     assert rows[0]["customer_id"] == 13085 and rows[0]["description"] == "LED, WHITE"
     assert rows[1]["customer_id"] is None and rows[1]["quantity"] == -12
     assert str(df.schema["invoice_date"].dataType) == "TimestampNTZType()"
+
+
+def test_silhouette_estimate_is_close_to_exact(spark):
+    from patronage.operators import clustering
+
+    rng = np.random.default_rng(9)
+    feats = ["f1", "f2"]
+    X = np.vstack([rng.normal(loc=c, scale=0.7, size=(150, 2)) for c in (0.0, 3.0, 6.0)])
+    df = spark.createDataFrame([(i, float(a), float(b)) for i, (a, b) in enumerate(X)], "customer_id long, f1 double, f2 double")
+    seg, _ = clustering.fit_segments(df, feats, 3, 2, 42)
+    scaled = (X - np.array(seg.scaler.centre)) / np.array(seg.scaler.scale)
+    cent = np.array(seg.centroids)
+    lab = ((scaled[:, None, :] - cent[None, :, :]) ** 2).sum(axis=2).argmin(axis=1)
+    d = np.sqrt(((scaled[:, None, :] - scaled[None, :, :]) ** 2).sum(axis=2))
+    s = []
+    for i in range(len(X)):
+        same = lab == lab[i]
+        a = d[i, same].sum() / max(same.sum() - 1, 1)
+        b = min(d[i, lab == c].mean() for c in set(lab) if c != lab[i])
+        s.append((b - a) / max(a, b))
+    exact = float(np.mean(s))
+    assert clustering.silhouette(df, seg) == pytest.approx(exact, abs=1e-9)
+    assert clustering.silhouette(df, seg, references=60) == pytest.approx(exact, abs=0.02)
