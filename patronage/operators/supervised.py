@@ -185,6 +185,7 @@ def churn_prediction(model: GBTClassificationModel, vectors: DataFrame, out: str
 
 def score_ml(df: DataFrame, models: TreeModels, key: str = "customer_id") -> DataFrame:
     """Revenue and churn predictions for every input row; extra columns are ignored."""
+    require_features(df, models.features)
     vectors = prepared_vectors(df.select(key, *models.features), models.features, models.scaler)
     rev = revenue_prediction(models.revenue, vectors, models.clip_revenue)
     both = churn_prediction(models.churn, rev)

@@ -283,7 +283,7 @@ def cross_validate_churn(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- segments
 
 
-def _segments(run: Run):
+def saved_segments(run: Run):
     path = posixpath.join(run.workspace.root, "models", "segments")
     if path_exists(run.spark, posixpath.join(path, "_SUCCESS")):
         return clustering.Segments.load(run.spark, path), None
@@ -296,7 +296,7 @@ def _segments(run: Run):
 def fit_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Best of ten seeded k-means fits: centroid, size and cost per cluster."""
     run = Run(spark, source_dir)
-    seg, _ = _segments(run)
+    seg, _ = saved_segments(run)
     return clustering.cluster_rows(pp.feature_matrix_of(run), seg)
 
 
@@ -315,7 +315,7 @@ def silhouette_sweep(spark: SparkSession, source_dir: str) -> DataFrame:
 def assign_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Nearest saved centroid under the training-time scaling."""
     run = Run(spark, source_dir)
-    seg, _ = _segments(run)
+    seg, _ = saved_segments(run)
     table = customer_table(run)
     return clustering.assign_segments(table, seg).select("customer_id", "behavioral_cluster")
 
@@ -323,7 +323,7 @@ def assign_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """K-means cluster, ML value tier and churn override per calibration customer."""
     run = Run(spark, source_dir)
-    seg, _ = _segments(run)
+    seg, _ = saved_segments(run)
     preds = train_customer_models(spark, source_dir)
     table = customer_table(run)
     clustered = clustering.assign_segments(table, seg, out="cluster").select("customer_id", "cluster")

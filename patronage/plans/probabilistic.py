@@ -62,7 +62,7 @@ def score_probabilistic(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def _discounted(run: Run) -> DataFrame:
+def discounted_table(run: Run) -> DataFrame:
     return scored_calibration(run).select("customer_id", *[c for c in RFM_AND_SPEND], "predicted_clv")
 
 
@@ -71,7 +71,7 @@ RFM_AND_SPEND = [*rfm.RFM_COLUMNS, "expected_avg_value"]
 
 def discounted_clv(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six-month discounted CLV with one spend rule for every customer."""
-    return _discounted(Run(spark, source_dir)).select("customer_id", "predicted_clv")
+    return discounted_table(Run(spark, source_dir)).select("customer_id", "predicted_clv")
 
 
 def decile_calibration(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -94,7 +94,7 @@ def _clv_frame(run: Run) -> DataFrame:
     scored = scored_calibration(run).select(
         "customer_id", "predicted_purchases", "p_alive", "predicted_clv_probabilistic"
     )
-    disc = _discounted(run).select("customer_id", "predicted_clv")
+    disc = discounted_table(run).select("customer_id", "predicted_clv")
     return with_actuals(run, scored.join(disc, "customer_id"))
 
 
@@ -256,8 +256,16 @@ def feature_summary(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def scoring_features_of(run: Run, lines: DataFrame | None = None) -> DataFrame:
-    """The 23 features over a whole line table, as of its newest invoice."""
-    lines = lines if lines is not None else run.in_periods()
+    """The 23 features over a whole line table, as of its newest invoice.
+
+    Without ``lines`` this is every line with a period, kept as a stage table.
+    """
+    if lines is None:
+        return run.workspace.table("scoring_features", lambda: _scoring_features(run.in_periods()))
+    return _scoring_features(lines)
+
+
+def _scoring_features(lines: DataFrame) -> DataFrame:
     newest = lines.agg(F.max("invoice_date").alias("t")).first()["t"]
     if newest is None:
         raise ValueError("no dated lines to score")

@@ -37,7 +37,7 @@ def clustered_features(run: Run) -> DataFrame:
 
 def tiers_with_override(run: Run) -> DataFrame:
     """value_tiers on discounted CLV, then At-Risk where p_alive < 0.5."""
-    disc = pp._discounted(run).select("customer_id", "predicted_clv")
+    disc = pp.discounted_table(run).select("customer_id", "predicted_clv")
     tiers = segments.value_tiers(disc, "predicted_clv")
     alive = pp.scored_calibration(run).select("customer_id", "p_alive")
     return segments.churn_override(tiers.join(alive, "customer_id", "left"))
@@ -77,7 +77,7 @@ def stand_in_attributions(run: Run) -> DataFrame:
 def value_tiers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tiers by average-rank percentile of the discounted CLV."""
     run = Run(spark, source_dir)
-    disc = pp._discounted(run).select("customer_id", "predicted_clv")
+    disc = pp.discounted_table(run).select("customer_id", "predicted_clv")
     return segments.value_tiers(disc, "predicted_clv")
 
 
@@ -104,7 +104,7 @@ def cluster_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cluster_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run(spark, source_dir)
-    disc = pp._discounted(run).select("customer_id", F.col("predicted_clv").alias("clv"))
+    disc = pp.discounted_table(run).select("customer_id", F.col("predicted_clv").alias("clv"))
     return segments.cluster_summary(clustered_features(run).join(disc, "customer_id"))
 
 
@@ -282,7 +282,7 @@ def archetype_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """High-value, typical and likeliest-lapsed repeat customers to explain."""
     run = Run(spark, source_dir)
     fm = pp.feature_matrix_of(run).select("customer_id", "frequency", "p_alive")
-    disc = pp._discounted(run).select("customer_id", "predicted_clv")
+    disc = pp.discounted_table(run).select("customer_id", "predicted_clv")
     df = fm.join(disc, "customer_id")
     q = exact_quantiles(df, "predicted_clv", [0.95, 0.5]).select(F.col("q")[0].alias("p95"), F.col("q")[1].alias("p50"))
     staged = with_scalars(df, q)

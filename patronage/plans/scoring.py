@@ -80,7 +80,7 @@ def explain_revenue_model(spark: SparkSession, source_dir: str) -> DataFrame:
     shap = run.workspace.write(attributions(run, fm), "attributions")
     long = attribution.long_attributions(shap, pp.MODEL_FEATURES)
     run.workspace.write(attribution.shap_importance(long, 15), "shap_importance_table")
-    seg, _ = mp._segments(run)
+    seg, _ = mp.saved_segments(run)
     clusters = clustering.assign_segments(fm, seg, out="cluster").select("customer_id", "cluster")
     run.workspace.write(attribution.cluster_drivers(long, clusters, 5), "cluster_drivers_table")
     return shap
@@ -104,7 +104,7 @@ def score_lines(run: Run, lines: DataFrame, run_date: str | None = None) -> tupl
     )
     models = mp.saved_models(run)
     ml = supervised.score_ml(features, models)
-    seg, _ = mp._segments(run)
+    seg, _ = mp.saved_segments(run)
     clusters = clustering.assign_segments(features, seg).select("customer_id", "behavioral_cluster")
     drivers = attribution.top_drivers(attributions(run, features), models.features, 3)
     joined = prob.join(ml, "customer_id").join(clusters, "customer_id").join(drivers, "customer_id")
