@@ -26,6 +26,8 @@ import functools
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.sources.storage import ensure_checkpoint_dir
+
 # Rows sampled per slice when choosing global slice boundaries, and the
 # largest number of global slices.
 SAMPLE_PER_SLICE = 20
@@ -86,6 +88,11 @@ def sequence_within(
     numbered = sliced.withColumn("_pos", F.row_number().over(local))
     for c in carry:
         numbered = numbered.withColumn("_lag_" + c, F.lag(c).over(local))
+    # The numbered rows feed both the per-slice offsets and the final join;
+    # checkpointing them to the shared folder computes the input (often a
+    # line-level aggregation) once instead of once per branch.
+    ensure_checkpoint_dir(df.sparkSession)
+    numbered = numbered.checkpoint(eager=True)
 
     # One row per (group, slice): row count and the values on its last row.
     aggs = [F.count(F.lit(1)).alias("_n")]

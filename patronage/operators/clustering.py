@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.scaling import Scaler, fit_standard
-from patronage.operators.supervised import assemble
+from patronage.operators.supervised import assemble, cached_for_training
 
 
 @dataclass
@@ -50,7 +50,7 @@ def fit_segments(df: DataFrame, features: list[str], k: int = 5, restarts: int =
     """
     scaler = fit_standard(df, features, nulls_as_zero=True)
     vectors = assemble(scaler.apply(df.select("customer_id", *features), nulls_as_zero=True), features)
-    vectors = vectors.select("customer_id", "features").persist()
+    vectors = cached_for_training(vectors.select("customer_id", "features"))
     try:
         best, costs = None, []
         for r in range(restarts):

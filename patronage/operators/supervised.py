@@ -108,6 +108,18 @@ def fit_with_patience(train: DataFrame, valid: DataFrame | None, kind: str, p: B
     return _estimator(kind, p, k, weight).fit(train), k
 
 
+# Training rows per partition of the cached training vectors: every boosting
+# level is a job, so a small table should not be spread over many tasks.
+ROWS_PER_TRAINING_PARTITION = 100_000
+
+
+def cached_for_training(df: DataFrame) -> DataFrame:
+    """Persist training rows in as many partitions as their size needs."""
+    n = df.count()
+    parts = max(1, min(df.rdd.getNumPartitions(), -(-n // ROWS_PER_TRAINING_PARTITION)))
+    return df.coalesce(parts).persist()
+
+
 def assemble(df: DataFrame, features: list[str]) -> DataFrame:
     return VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep").transform(df)
 

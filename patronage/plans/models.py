@@ -59,7 +59,7 @@ def train_tree_models(
     feats = pp.MODEL_FEATURES
     fm = pp.feature_matrix_of(run)
     scaler = scaling.fit_standard(fm, feats) if standardize else scaling.fit_robust(fm, feats)
-    vec = supervised.prepared_vectors(data, feats, scaler).persist()
+    vec = supervised.cached_for_training(supervised.prepared_vectors(data, feats, scaler))
     try:
         rev = vec.withColumn("label", F.col("holdout_revenue"))
         rev_model, rev_k = supervised.fit_with_patience(
@@ -157,11 +157,28 @@ def churn_baseline_comparison(spark: SparkSession, source_dir: str) -> DataFrame
     )
 
 
+def fitted_probabilistic(run: Run) -> tuple[probabilistic.BgNbd, probabilistic.GammaGamma]:
+    """Fitted purchase and spend parameters, fitted and saved on first use."""
+    spark = run.spark
+    root = posixpath.join(run.workspace.root, "models")
+    purchase, spend = posixpath.join(root, "purchase_model"), posixpath.join(root, "spend_model")
+    if not (path_exists(spark, posixpath.join(purchase, "_SUCCESS")) and path_exists(spark, posixpath.join(spend, "_SUCCESS"))):
+        rfm = pp.calibration_rfm(run)
+        bg, _, _ = probabilistic.fit_bgnbd(rfm)
+        gg, _, _, _ = probabilistic.fit_gamma_gamma(rfm)
+        spark.createDataFrame([(bg.r, bg.alpha, bg.a, bg.b)], "r double, alpha double, a double, b double").write.mode(
+            "overwrite"
+        ).parquet(purchase)
+        spark.createDataFrame([(gg.p, gg.q, gg.v)], "p double, q double, v double").write.mode("overwrite").parquet(spend)
+    b = spark.read.parquet(purchase).first()
+    g = spark.read.parquet(spend).first()
+    return probabilistic.BgNbd(b["r"], b["alpha"], b["a"], b["b"]), probabilistic.GammaGamma(g["p"], g["q"], g["v"])
+
+
 def _predictions_frame(run: Run) -> DataFrame:
     """Per customer: holdout truth, fitted probabilistic CLV and p_alive, ML scores."""
     rfm = pp.calibration_rfm(run)
-    bg, _, _ = probabilistic.fit_bgnbd(rfm)
-    gg, _, _, _ = probabilistic.fit_gamma_gamma(rfm)
+    bg, gg = fitted_probabilistic(run)
     disc = probabilistic.discounted_clv(rfm, bg, gg).withColumn("p_alive", probabilistic.p_alive(bg))
     ml = ml_predictions(run).select(
         "customer_id", "holdout_revenue", "churned", "rev_val", "churn_val", "predicted_clv_ml", "churn_probability_ml"
@@ -176,12 +193,6 @@ def train_customer_models(spark: SparkSession, source_dir: str) -> DataFrame:
     out = preds.select("customer_id", "holdout_revenue", "predicted_clv", "p_alive", "predicted_clv_ml", "churn_probability_ml")
     ws = run.workspace
     models_root = posixpath.join(ws.root, "models")
-    spark.createDataFrame([(bg.r, bg.alpha, bg.a, bg.b)], "r double, alpha double, a double, b double").write.mode(
-        "overwrite"
-    ).parquet(posixpath.join(models_root, "purchase_model"))
-    spark.createDataFrame([(gg.p, gg.q, gg.v)], "p double, q double, v double").write.mode("overwrite").parquet(
-        posixpath.join(models_root, "spend_model")
-    )
     scores = preds.select(F.round("churn_probability_ml", 10).alias("score"), F.col("churned").alias("label"))
     cut = evaluation.youden_threshold(scores).first()["threshold"]
     spark.createDataFrame([(float(cut),)], "threshold double").write.mode("overwrite").parquet(
@@ -238,7 +249,7 @@ def _cv(run: Run, kind: str, params: supervised.BoostParams, parallel: int = 5)
     scaler = scaling.fit_robust(pp.feature_matrix_of(run), feats)
     vec = supervised.prepared_vectors(data.join(folds, "customer_id"), feats, scaler)
     label = F.col("holdout_revenue") if kind == "regression" else F.col("churned").cast("double")
-    vec = vec.withColumn("label", label).persist()
+    vec = supervised.cached_for_training(vec.withColumn("label", label))
 
     def one(f: int):
         train = vec.where(F.col("fold") != f)

@@ -44,22 +44,9 @@ SNAPSHOT_COLUMNS = [
 PREDICTION_COLUMNS = ["predicted_clv_ml", "churn_probability_ml"]
 
 
-def _models_root(run: Run) -> str:
-    return posixpath.join(run.workspace.root, "models")
-
-
 def saved_probabilistic(run: Run) -> tuple[probabilistic.BgNbd, probabilistic.GammaGamma]:
-    """Fitted purchase and spend parameters saved by training (trained on first use)."""
-    root = _models_root(run)
-    spark = run.spark
-    if not storage.path_exists(spark, posixpath.join(root, "spend_model", "_SUCCESS")):
-        mp.train_customer_models(spark, run.source_dir)
-    bg = spark.read.parquet(posixpath.join(root, "purchase_model")).first()
-    gg = spark.read.parquet(posixpath.join(root, "spend_model")).first()
-    return (
-        probabilistic.BgNbd(bg["r"], bg["alpha"], bg["a"], bg["b"]),
-        probabilistic.GammaGamma(gg["p"], gg["q"], gg["v"]),
-    )
+    """Fitted purchase and spend parameters saved by training (fitted on first use)."""
+    return mp.fitted_probabilistic(run)
 
 
 def attributions(run: Run, features: DataFrame, keys: list[str] | None = None) -> DataFrame:

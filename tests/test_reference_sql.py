@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from patronage.plans import features, prepare, probabilistic, reports
 from patronage.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_rows
+from tests.conftest import data_dir
 
 QUERIES = {
     "load_extracts": prepare.load_extracts,
@@ -51,5 +54,16 @@ def test_matches_reference_sql(spark, medium_dir, name):
     assert_same_rows(rows, df.columns, cols, duck)
 
 
+@pytest.mark.parametrize("name", sorted(n for n in SQL if n in QUERIES))
+def test_matches_reference_sql_on_odd_rows(spark, name):
+    folder = data_dir("odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-row tables next to the scale folders")
+    df = QUERIES[name](spark, folder)
+    rows = df.collect()
+    cols, duck = duckdb_rows(folder, SQL[name])
+    assert_same_rows(rows, df.columns, cols, duck)
+
+
 def test_every_sql_file_has_a_query():
     assert set(SQL) <= set(QUERIES)

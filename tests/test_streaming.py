@@ -43,3 +43,15 @@ def test_stream_keeps_first_arrival_across_batches(spark):
         extracts.load_current(spark, flat, with_order=True), cleaning.CleaningRules(fee_codes=("POST",))
     )
     assert sorted(r["invoice"] for r in batch.collect()) == ["1001", "1004"]
+
+
+def test_stream_equals_batch_cleaning_of_the_current_extract(spark, small_dir):
+    from patronage.plans.context import Run
+
+    run = Run(spark, small_dir)
+    out = tempfile.mkdtemp(prefix="stream-real-")
+    incremental.run_clean_stream(spark, run.current_path, run.fee_codes_path, out)
+    got = incremental.clean_table(spark, out)
+    want = cleaning.clean_transactions(extracts.load_current(spark, run.current_path, with_order=True), run.rules())
+    assert got.exceptAll(want).count() == 0
+    assert want.exceptAll(got).count() == 0
