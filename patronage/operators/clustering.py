@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators.scaling import Scaler, fit_standard
+from patronage.sources.storage import ship_package
 from patronage.operators.supervised import assemble, cached_for_training
 
 
@@ -136,6 +137,7 @@ def silhouette(df: DataFrame, seg: Segments, references: int = SILHOUETTE_REFERE
     import numpy as np
     import pandas as pd
 
+    ship_package(df.sparkSession)
     feats = list(seg.scaler.features)
     scaled = seg.scaler.apply(df.select(key, *feats), nulls_as_zero=True)
     assigned = assign_segments(scaled.select(key, *feats).withColumns({f: F.col(f) for f in feats}), _identity(seg), key, "cluster")

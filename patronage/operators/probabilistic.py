@@ -25,6 +25,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.sources.storage import ship_package
 from patronage.functions.columns import safe_div
 from patronage.functions.ordering import with_scalars
 
@@ -199,6 +200,7 @@ def _evaluate(stats: DataFrame, loglik, weight: str, points: list[np.ndarray]) -
     import pyarrow as pa
 
     pts = [np.asarray(p, dtype=float) for p in points]
+    ship_package(stats.sparkSession)
     dim = len(pts[0])
     names = [c for c in stats.columns if c != weight]
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators import cleaning
 from patronage.sources import extracts
-from patronage.sources.storage import Workspace
+from patronage.sources.storage import Workspace, ship_package
 
 # Calendar of the study: calibration ends on this day, holdout runs between
 # the next two (both inclusive, whole days).
@@ -44,6 +44,7 @@ class Run:
             spark, [self.archive_path, self.current_path, self.fee_codes_path], root
         )
         self._rules: cleaning.CleaningRules | None = None
+        ship_package(spark)
 
     # inputs -------------------------------------------------------------
     def raw_lines(self, with_order: bool = False) -> DataFrame:

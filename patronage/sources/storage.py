@@ -136,3 +136,38 @@ def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     if newest is None or newest["d"] is None:
         raise FileNotFoundError(f"no scoring snapshot under {root}")
     return store.where(F.col("run_date") == F.lit(newest["d"]))
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session.
+
+    The package is zipped in memory, written once to the shared folder
+    under its code digest, and added with ``addPyFile``, so executors load
+    the same code as the driver without any installation step.
+    """
+    sc = spark.sparkContext
+    token = f"{sc.applicationId}:{_code_version()}"
+    if token in _SHIPPED:
+        return
+    import io
+    import zipfile
+
+    package = Path(__file__).resolve().parents[1]
+    buffer = io.BytesIO()
+    with zipfile.ZipFile(buffer, "w", zipfile.ZIP_DEFLATED) as zf:
+        for path in sorted(package.rglob("*")):
+            if path.suffix in (".py", ".sql"):
+                zf.write(path, posixpath.join(package.name, path.relative_to(package).as_posix()))
+    target = posixpath.join(shared_root(spark), "patronage", "code", f"patronage-{_code_version()[:16]}.zip")
+    hpath, fs = _hadoop_path(spark, target)
+    if not fs.exists(hpath):
+        out = fs.create(hpath, True)
+        try:
+            out.write(bytearray(buffer.getvalue()))
+        finally:
+            out.close()
+    sc.addPyFile(target)
+    _SHIPPED.add(token)
