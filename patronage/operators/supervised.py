@@ -4,7 +4,7 @@ Features enter as named double columns and are assembled into a vector only
 at the model boundary.  Early stopping follows a patience rule: the number
 of rounds is the best validation round, provided 50 further rounds brought
 no gain.  MLlib's own validation stop has no patience, so the round budget
-grows (100, 200, 400, ... up to the maximum) until the rule is decided from
+grows (150, 300, ... up to the maximum) until the rule is decided from
 ``evaluateEachIteration``, and the model is then refitted with exactly that
 many rounds.  Models are saved with MLlib persistence and reloaded for
 scoring.
@@ -51,7 +51,7 @@ CHURN_PARAMS = BoostParams(rounds=300, depth=4)
 REVENUE_CHALLENGER = BoostParams(rounds=500, depth=5, min_rows=20)
 CHURN_CHALLENGER = BoostParams(rounds=300, depth=5, min_rows=20)
 
-FIRST_BUDGET = 100
+FIRST_BUDGET = 150
 
 
 def _estimator(kind: str, p: BoostParams, rounds: int, weight: str | None):
