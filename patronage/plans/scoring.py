@@ -76,14 +76,8 @@ def explain_revenue_model(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- batch scoring
 
 
-def score_lines(run: Run, lines: DataFrame, run_date: str | None = None) -> tuple[DataFrame, DataFrame, str]:
-    """Score every customer of a clean line table with the saved models.
-
-    Returns the scored rows, the features used and the run date.
-    """
-    features = pp.scoring_features_of(run, lines)
-    newest = lines.agg(F.max("invoice_date")).first()[0]
-    run_date = run_date or str(newest.date())
+def score_features(run: Run, features: DataFrame) -> DataFrame:
+    """Score customers from their model features with the saved models."""
     bg, gg = saved_probabilistic(run)
     rfm_cols = features.select("customer_id", "frequency", "recency", "T", "monetary_value")
     prob = probabilistic.score_probabilistic(rfm_cols, bg, gg, pp.HORIZON_DAYS).select(
@@ -108,7 +102,7 @@ def score_lines(run: Run, lines: DataFrame, run_date: str | None = None) -> tupl
         "clv_tier",
         "top_3_shap_drivers",
     )
-    return scored, features, run_date
+    return scored
 
 
 def snapshot_root(run: Run) -> str:
@@ -146,10 +140,17 @@ def score_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score the calibration lines, write a dated snapshot and its monitoring report."""
     run = Run(spark, source_dir)
     lines = run.calibration()
-    scored, features, run_date = score_lines(run, lines)
+    run_date = str(lines.agg(F.max("invoice_date")).first()[0].date())
     root = snapshot_root(run)
-    storage.write_snapshot(scored, posixpath.join(root, "scores"), run_date)
-    storage.write_snapshot(features, posixpath.join(root, "features"), run_date)
+    # The run's features are written first and every scoring step reads
+    # that one copy instead of recomputing them from the lines.
+    storage.write_snapshot(pp.scoring_features_of(run, lines), posixpath.join(root, "features"), run_date)
+    features = (
+        spark.read.parquet(posixpath.join(root, "features"))
+        .where(F.col("run_date") == F.lit(run_date).cast("date"))
+        .drop("run_date")
+    )
+    storage.write_snapshot(score_features(run, features), posixpath.join(root, "scores"), run_date)
     written = storage.latest_snapshot(spark, posixpath.join(root, "scores")).where(
         F.col("run_date") == F.lit(run_date).cast("date")
     )
