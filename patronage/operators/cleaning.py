@@ -191,17 +191,20 @@ def cleaning_audit(tx: DataFrame, rules: CleaningRules) -> DataFrame:
         .when(is_non_product(rules.fee_codes), "non_product")
         .when(is_bad_price(), "nonpositive_price")
     )
-    tagged = tx.withColumn("_reason", reason)
-    passing = tagged.where(F.col("_reason").isNull())
-    first = Window.partitionBy(*DUPLICATE_KEY).orderBy(rules.order_col)
-    judged = co_locate_lines(passing).withColumn("_rn", F.row_number().over(first)).select(
-        F.when(F.col("_rn") > 1, "duplicate")
+    # One scan and one keyed shuffle: rows failing an earlier rule form
+    # their own window partition, so duplicates are ranked among passing
+    # rows only.
+    tagged = tx.withColumn("_reason", reason).withColumn("_passes", F.col("_reason").isNull())
+    first = Window.partitionBy(*DUPLICATE_KEY, "_passes").orderBy(rules.order_col)
+    ranked = co_locate_lines(tagged).withColumn("_rn", F.row_number().over(first))
+    charged = ranked.select(
+        F.when(~F.col("_passes"), F.col("_reason"))
+        .when(F.col("_rn") > 1, "duplicate")
         .when(is_out_of_range(rules.min_date, rules.max_date), "out_of_range_date")
         .otherwise("output")
         .alias("_reason")
     )
-    failed = tagged.where(F.col("_reason").isNotNull()).select("_reason")
-    counts = failed.unionByName(judged).groupBy("_reason").agg(F.count(F.lit(1)).alias("rows"))
+    counts = charged.groupBy("_reason").agg(F.count(F.lit(1)).alias("rows"))
     steps = ["input", *AUDIT_STEPS, "output"]
     spark = tx.sparkSession
     order = spark.createDataFrame([(s, i) for i, s in enumerate(steps)], "step string, _i int")
