@@ -108,3 +108,33 @@ def rfm_overview(features: DataFrame) -> DataFrame:
         F.avg(F.col("holdout_revenue").cast("double")).alias("mean_holdout_revenue"),
         F.sum(F.col("holdout_revenue").cast("double")).alias("total_holdout_revenue"),
     )
+
+
+def cohort_retention(tx: DataFrame) -> DataFrame:
+    """Share of each first-purchase-month cohort still buying in later months.
+
+    One row per (cohort month, months since the first month): active
+    customers, cohort size and their ratio.  Both inputs are grouped
+    aggregates (customer months, then cohorts), so a customer with a huge
+    share of the lines adds only one row per month it bought in.
+    """
+    months = (
+        tx.where(F.col("invoice_date").isNotNull())
+        .select("customer_id", F.trunc(F.to_date("invoice_date"), "month").alias("month"))
+        .distinct()
+    )
+    first = months.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    active = months.join(first, "customer_id").select(
+        "cohort",
+        F.months_between("month", "cohort").cast("int").alias("months_since"),
+        "customer_id",
+    )
+    counts = active.groupBy("cohort", "months_since").agg(F.count(F.lit(1)).alias("active_customers"))
+    sizes = first.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
+    return counts.join(sizes, "cohort").select(
+        F.col("cohort").alias("cohort_month"),
+        "months_since",
+        F.col("active_customers").cast("bigint").alias("active_customers"),
+        F.col("cohort_size").cast("bigint").alias("cohort_size"),
+        (F.col("active_customers") / F.col("cohort_size")).alias("retention"),
+    )

@@ -135,3 +135,8 @@ def best_repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
         "inter_purchase_time_mean",
         "purchase_velocity_recent_vs_early",
     )
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly retention of first-purchase cohorts over every clean line with a period."""
+    return rfm.cohort_retention(Run(spark, source_dir).in_periods())

@@ -33,6 +33,7 @@ QUERIES = {
     "behavioral_features": features.behavioral_features,
     "build_customer_features": features.build_customer_features,
     "best_repeat_customers": features.best_repeat_customers,
+    "cohort_retention": features.cohort_retention,
     "score_probabilistic": probabilistic.score_probabilistic,
     "discounted_clv": probabilistic.discounted_clv,
     "class_weights": reports.class_weights,
