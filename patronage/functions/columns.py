@@ -23,26 +23,11 @@ def whole_days(start: str | Column, end: str | Column) -> Column:
     return F.floor(micros / F.lit(MICROS_PER_DAY)).cast("bigint")
 
 
-def calendar_days(start: str | Column, end: str | Column) -> Column:
-    """Calendar days between the dates of two timestamps (23:00 to 01:00 is 1)."""
-    return F.date_diff(F.to_date(col_of(end)), F.to_date(col_of(start))).cast("bigint")
-
-
 def round_even(c: str | Column, places: int) -> Column:
     """Round half to even, returning a double."""
     return F.bround(col_of(c).cast("double"), places).cast("double")
 
 
-def round_up(c: str | Column, places: int) -> Column:
-    """Round half away from zero, returning a double."""
-    return F.round(col_of(c).cast("double"), places).cast("double")
-
-
-def nan_to_null(c: str | Column) -> Column:
-    c = col_of(c)
-    return F.when(F.isnan(c), F.lit(None).cast("double")).otherwise(c)
-
-
 def finite_or_zero(c: str | Column) -> Column:
     """Null, NaN and infinities become 0."""
     c = col_of(c).cast("double")

@@ -99,9 +99,3 @@ def _ranked_quantiles(values: DataFrame, by: list[str], probs: list[float]) -> D
         F.first("n").alias("n"),
         F.transform(F.array_sort(F.collect_list(F.struct("i", "qv"))), lambda s: s["qv"]).alias("q"),
     )
-
-
-def quantile_row(df: DataFrame, value: str, probs: list[float]) -> list[float] | None:
-    """Quantiles of one column as a driver-side list (a handful of numbers)."""
-    row = exact_quantiles(df, value, probs).first()
-    return None if row is None else list(row["q"])

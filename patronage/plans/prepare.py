@@ -89,9 +89,3 @@ def validate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     run.workspace.write(quality.numeric_profile(prepared), "numeric_profile")
     quality.raise_on_failure(saved)
     return saved
-
-
-def validation_checks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 19 data-quality checks as rows, without failing the run."""
-    run = Run(spark, source_dir)
-    return run.workspace.write(quality.validation_report(run.prepared()), "validation_report")

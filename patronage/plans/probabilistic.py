@@ -278,8 +278,3 @@ def _scoring_features(lines: DataFrame) -> DataFrame:
 def scoring_features(spark: SparkSession, source_dir: str) -> DataFrame:
     """Model features over calibration and holdout lines together, as of the newest line."""
     return scoring_features_of(Run(spark, source_dir))
-
-
-def period_baseline_inputs(run: Run) -> tuple[DataFrame, DataFrame]:
-    return feature_matrix_of(run), scoring_features_of(run)
-

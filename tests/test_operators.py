@@ -163,3 +163,23 @@ def test_silhouette_estimate_is_close_to_exact(spark):
     exact = float(np.mean(s))
     assert clustering.silhouette(df, seg) == pytest.approx(exact, abs=1e-9)
     assert clustering.silhouette(df, seg, references=60) == pytest.approx(exact, abs=0.02)
+
+
+def test_cleaning_rules_compose_to_clean_transactions(spark, small_dir):
+    from patronage.operators import cleaning
+    from patronage.plans.context import Run
+
+    run = Run(spark, small_dir)
+    rules = run.rules()
+    raw = run.raw_lines(with_order=True)
+    step = cleaning.drop_anonymous(raw)
+    step = cleaning.drop_cancellations(step, rules.cancel_prefix)
+    step = cleaning.drop_returns(step)
+    step = cleaning.drop_non_products(step, rules.fee_codes)
+    step = cleaning.drop_bad_prices(step)
+    step = cleaning.filter_dates(step, rules.min_date, rules.max_date)
+    chained = cleaning.line_totals(cleaning.dedupe_lines(step)).select(*cleaning.CLEAN_COLUMNS)
+    whole = cleaning.clean_transactions(raw, rules)
+    assert chained.exceptAll(whole).count() == 0 and whole.exceptAll(chained).count() == 0
+    cal, hold = cleaning.temporal_split(cleaning.assign_period(whole))
+    assert cal.count() + hold.count() <= whole.count()
