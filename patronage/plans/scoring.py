@@ -136,29 +136,66 @@ def monitor(run: Run, features: DataFrame, scored: DataFrame, inputs: DataFrame)
     return rows
 
 
-def score_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Score the calibration lines, write a dated snapshot and its monitoring report."""
-    run = Run(spark, source_dir)
-    lines = run.calibration()
+def write_scoring_run(run: Run, lines: DataFrame, features: DataFrame | None = None) -> tuple[DataFrame, str]:
+    """Score a line table into the snapshot store under its newest invoice date.
+
+    The run's features are written first and every scoring step reads that
+    one copy instead of recomputing them from the lines.  Returns the
+    written rows and the run date.
+    """
+    spark = run.spark
     run_date = str(lines.agg(F.max("invoice_date")).first()[0].date())
     root = snapshot_root(run)
-    # The run's features are written first and every scoring step reads
-    # that one copy instead of recomputing them from the lines.
-    storage.write_snapshot(pp.scoring_features_of(run, lines), posixpath.join(root, "features"), run_date)
-    features = (
+    features = features if features is not None else pp.scoring_features_of(run, lines)
+    storage.write_snapshot(features, posixpath.join(root, "features"), run_date)
+    stored = (
         spark.read.parquet(posixpath.join(root, "features"))
         .where(F.col("run_date") == F.lit(run_date).cast("date"))
         .drop("run_date")
     )
-    storage.write_snapshot(score_features(run, features), posixpath.join(root, "scores"), run_date)
-    written = storage.latest_snapshot(spark, posixpath.join(root, "scores")).where(
+    storage.write_snapshot(score_features(run, stored), posixpath.join(root, "scores"), run_date)
+    written = spark.read.parquet(posixpath.join(root, "scores")).where(
         F.col("run_date") == F.lit(run_date).cast("date")
     )
-    report = monitor(run, features, written, lines)
+    report = monitor(run, stored, written, lines)
     storage.write_snapshot(report, posixpath.join(root, "monitoring"), run_date)
+    return written, run_date
+
+
+def score_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Score the calibration lines, write a dated snapshot and its monitoring report."""
+    run = Run(spark, source_dir)
+    written, _ = write_scoring_run(run, run.calibration())
     return written.select(*SNAPSHOT_COLUMNS, "run_date")
 
 
+def tier_migration(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers moving between value tiers from the calibration-time snapshot to the newest one.
+
+    Both scoring runs are written to the snapshot store (calibration lines as
+    of their newest invoice, then every line as of the newest invoice); one
+    row per (from tier, to tier) with the customers moved and their share of
+    the from-tier.  Customers seen in only one run have a null tier there.
+    """
+    run = Run(spark, source_dir)
+    before, d0 = write_scoring_run(run, run.calibration())
+    after, d1 = write_scoring_run(run, run.in_periods(), pp.scoring_features_of(run))
+    moved = before.select("customer_id", F.col("clv_tier").alias("from_tier")).join(
+        after.select("customer_id", F.col("clv_tier").alias("to_tier")), "customer_id", "full"
+    )
+    counts = moved.groupBy("from_tier", "to_tier").agg(F.count(F.lit(1)).cast("bigint").alias("customers"))
+    sizes = moved.groupBy("from_tier").agg(F.count(F.lit(1)).alias("_from_size"))
+    out = counts.join(sizes, counts["from_tier"].eqNullSafe(sizes["from_tier"])).drop(sizes["from_tier"])
+    return out.select(
+        F.lit(d0).cast("date").alias("from_date"),
+        F.lit(d1).cast("date").alias("to_date"),
+        "from_tier",
+        "to_tier",
+        "customers",
+        (F.col("customers") / F.col("_from_size")).alias("share_of_from_tier"),
+    )
+
+
 def monitor_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
     """Monitoring report of the newest scoring run (scoring first when none exists)."""
     run = Run(spark, source_dir)
