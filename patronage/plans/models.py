@@ -11,11 +11,12 @@ from __future__ import annotations
 import posixpath
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.operators import clustering, evaluation, probabilistic, scaling, segments, splits, supervised
 from patronage.plans import probabilistic as pp
+from patronage.plans.context import CALIBRATION_END as CALIBRATION_END_DATE
 from patronage.plans.context import Run
 from patronage.plans.features import customer_table
 from patronage.sources.storage import path_exists
@@ -423,3 +424,38 @@ def tune_models(spark: SparkSession, source_dir: str, trials: int = 50, seed: in
     return flagged.select(
         "target", "trial", "params", "score", F.coalesce(F.col("trial") == F.col("_win"), F.lit(False)).alias("is_champion")
     )
+
+
+def repeat_purchase_curve(spark: SparkSession, source_dir: str, weeks: int = 23) -> DataFrame:
+    """Weekly cumulative holdout purchases against the fitted purchase model's expectation.
+
+    For each week w after the calibration cutoff: the calibration customers'
+    actual holdout invoices up to day 7w, and the sum over those customers
+    of the expected purchases in 7w days.  Each customer is expanded to one
+    row per week, so the work is spread over the customer partitions.
+    """
+    run = Run(spark, source_dir)
+    bg, _ = fitted_probabilistic(run)
+    rfm = pp.calibration_rfm(run)
+    horizons = rfm.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    expected = horizons.groupBy("week").agg(
+        F.sum(probabilistic.expected_purchases(bg, F.col("week") * 7.0)).alias("expected_cumulative")
+    )
+    start = F.date_add(F.lit(CALIBRATION_END_DATE).cast("date"), 1)
+    invoices = (
+        run.holdout()
+        .join(rfm.select("customer_id"), "customer_id", "left_semi")
+        .groupBy("customer_id", "invoice")
+        .agg(F.min("invoice_date").alias("t"))
+        .withColumn("week", (F.floor(F.date_diff(F.to_date("t"), start) / 7) + 1).cast("int"))
+        .groupBy("week")
+        .agg(F.count(F.lit(1)).alias("actual"))
+    )
+    weekly = expected.join(invoices, "week", "left").withColumn("actual", F.coalesce("actual", F.lit(0)))
+    # One row per week: a window over a few dozen rows.
+    upto = Window.orderBy("week").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return weekly.select(
+        F.col("week").cast("int").alias("week"),
+        F.sum("actual").over(upto).cast("bigint").alias("actual_cumulative"),
+        "expected_cumulative",
+    )

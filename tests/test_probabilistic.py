@@ -60,3 +60,16 @@ def test_fit_is_insensitive_to_partitioning(spark):
     m1, _, _ = P.fit_bgnbd(rfm)
     m2, _, _ = P.fit_bgnbd(rfm.repartition(5))
     assert m1.r == pytest.approx(m2.r, rel=1e-6) and m1.b == pytest.approx(m2.b, rel=1e-6)
+
+
+def test_repeat_purchase_curve_ends_at_the_holdout_invoices(spark, small_dir):
+    from pyspark.sql import functions as F
+
+    from patronage.plans import features, models
+
+    curve = models.repeat_purchase_curve(spark, small_dir).orderBy("week").collect()
+    actual = [r["actual_cumulative"] for r in curve]
+    expected = [r["expected_cumulative"] for r in curve]
+    assert actual == sorted(actual) and expected == sorted(expected)
+    total = features.holdout_actuals(spark, small_dir).agg(F.sum("holdout_frequency")).first()[0]
+    assert actual[-1] == total
