@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from patronage.operators import clustering, evaluation, probabilistic, scaling, segments, splits, supervised
 from patronage.plans import probabilistic as pp
 from patronage.plans.context import CALIBRATION_END as CALIBRATION_END_DATE
+from patronage.plans.context import HOLDOUT_END as HOLDOUT_END_DATE
 from patronage.plans.context import Run
 from patronage.plans.features import customer_table
 from patronage.sources.storage import path_exists
@@ -426,20 +427,26 @@ def tune_models(spark: SparkSession, source_dir: str, trials: int = 50, seed: in
     )
 
 
-def repeat_purchase_curve(spark: SparkSession, source_dir: str, weeks: int = 23) -> DataFrame:
+def repeat_purchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly cumulative holdout purchases against the fitted purchase model's expectation.
 
-    For each week w after the calibration cutoff: the calibration customers'
-    actual holdout invoices up to day 7w, and the sum over those customers
-    of the expected purchases in 7w days.  Each customer is expanded to one
-    row per week, so the work is spread over the customer partitions.
+    For each week w of the holdout period: the calibration customers' actual
+    holdout invoices up to the end of that week, and the sum over those
+    customers of the expected purchases over the same days (the last week
+    ends with the holdout period).  Each customer is expanded to one row per
+    week, so the work is spread over the customer partitions.
     """
+    import datetime as dt
+
     run = Run(spark, source_dir)
     bg, _ = fitted_probabilistic(run)
     rfm = pp.calibration_rfm(run)
+    days = (dt.date.fromisoformat(HOLDOUT_END_DATE) - dt.date.fromisoformat(CALIBRATION_END_DATE)).days
+    weeks = -(-days // 7)
     horizons = rfm.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
+    span = F.least(F.col("week") * 7, F.lit(days)).cast("double")
     expected = horizons.groupBy("week").agg(
-        F.sum(probabilistic.expected_purchases(bg, F.col("week") * 7.0)).alias("expected_cumulative")
+        F.sum(probabilistic.expected_purchases(bg, span)).alias("expected_cumulative")
     )
     start = F.date_add(F.lit(CALIBRATION_END_DATE).cast("date"), 1)
     invoices = (
