@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import packing, sharding, simhash, topk
+from patronage.llm import mixing, packing, quality, sharding, simhash, topk
+from patronage.llm.common import count_words, store
+from patronage.llm.crf import ChainModel
+
+# Documents that score less are rejected.
+GOOD_SCORE = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -51,3 +56,35 @@ def top_neighbours(spark: SparkSession, folder: str) -> DataFrame:
         "vec_id", topk.whole_numbers("embedding", 1024).alias("vector")
     )
     return topk.top_inner_products(vectors, F.col("vec_id") % 100 == 0, k=10)
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document, learnt from ``labels`` outside the held-out fifth.
+
+    A document is held out if the CRC-32 of its id, as text, is divisible by 5.
+    """
+    docs = _table(spark, folder, "documents")
+    return quality.score_quality(docs.select("doc_id", "text"), quality_model(spark, folder, docs)).select(
+        "doc_id",
+        held_out("doc_id").alias("held_out"),
+        "score",
+        (F.col("score") >= GOOD_SCORE).cast("int").alias("predicted"),
+    )
+
+
+def quality_model(spark: SparkSession, folder: str, docs: DataFrame) -> ChainModel:
+    """The quality model fitted to the labelled documents that aren't held out."""
+    labels = _table(spark, folder, "labels").where(~held_out("doc_id"))
+    return quality.train_quality_model(docs, labels)
+
+
+def held_out(doc_id: str) -> Column:
+    return F.crc32(F.col(doc_id).cast("string").cast("binary")) % 5 == 0
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that a mix of one and a half times the corpus takes from every document."""
+    sized = _table(spark, folder, "documents").select("doc_id", "source", count_words("text").alias("size"))
+    return mixing.mix_sources(store(sized)).select(
+        "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source"
+    )
