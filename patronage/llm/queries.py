@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import mixing, packing, quality, sharding, simhash, topk
+from patronage.llm import mixing, outliers, packing, quality, sharding, simhash, topk
 from patronage.llm.common import count_words, store
 from patronage.llm.crf import ChainModel
 
@@ -88,3 +88,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return mixing.mix_sources(store(sized)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"), "source"
     )
+
+
+def text_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Text statistics of every document and whether it is kept."""
+    return outliers.judge_documents(_table(spark, folder, "documents")).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
