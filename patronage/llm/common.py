@@ -14,6 +14,8 @@ from patronage.sources.storage import shared_root
 WHITE = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
 
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _MADE: dict[int, tuple[DataFrame, str]] = {}
 
 
@@ -33,7 +35,13 @@ def store(df: DataFrame) -> DataFrame:
     path = posixpath.join(
         shared_root(spark), "patronage", "llm", spark.sparkContext.applicationId, uuid.uuid4().hex
     )
-    df.write.parquet(path)
+    # Shuffle files would otherwise stay until the driver collects its garbage.
+    before = spark.conf.get(CLEANUP)
+    spark.conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(CLEANUP, before)
     out = spark.read.schema(df.schema).parquet(path)
     _MADE[id(out)] = (out, path)
     return out

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import mixing, outliers, packing, quality, sharding, simhash, topk
+from patronage.llm import mixing, outliers, packing, quality, repeats, sharding, simhash, topk
 from patronage.llm.common import count_words, store
 from patronage.llm.crf import ChainModel
 
@@ -95,3 +95,15 @@ def text_outliers(spark: SparkSession, folder: str) -> DataFrame:
     return outliers.judge_documents(_table(spark, folder, "documents")).select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without its repeated 400-byte strings."""
+    cut = repeats.remove_repeats(_table(spark, folder, "documents"), length=400)
+    return cut.select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
