@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import mixing, outliers, packing, quality, repeats, sharding, simhash, topk
+from patronage.llm import mixing, outliers, packing, quality, repeats, sharding, simhash, surrogates, topk
 from patronage.llm.common import count_words, store
 from patronage.llm.crf import ChainModel
 
@@ -107,3 +107,16 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents with made-up values in place of personal data.
+
+    The key comes from the session's ``spark.patronage.surrogateKey``.
+    """
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    return surrogates.replace_personal_data(docs, surrogate_key(spark))
+
+
+def surrogate_key(spark: SparkSession) -> str:
+    return spark.conf.get("spark.patronage.surrogateKey", "patronage")
