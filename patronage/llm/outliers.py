@@ -12,6 +12,8 @@ from patronage.llm.common import WHITE, discard, store
 # Words in a window that counts as repeated.
 WINDOW = 5
 SYMBOLS = "[#*$%&|<>]"
+# Groups whose estimates are broadcast, at about 1 kB each; more are joined.
+MOST_BROADCAST = 10_000
 # Ordinary words, of so many characters, that every text is thought to start with.
 PRIOR_WORDS, PRIOR_CHARS = 20, 5
 
@@ -128,6 +130,8 @@ def robust_distances(
         given.join(sizes, "_key").withColumn("_key", F.when(F.col("_large"), F.col("_key")).otherwise(F.lit(""))).drop("_large")
     )
     complete = points.select("_key", *x).na.drop()
+    # Tables with a row for each group go to every task, unless there are very many.
+    by_group = F.broadcast if points.select("_key").distinct().count() <= MOST_BROADCAST else lambda table: table
 
     def moments(near: DataFrame, *keys: str) -> DataFrame:
         found = near.groupBy(*keys).agg(
@@ -153,9 +157,9 @@ def robust_distances(
     fits = store(_with_cholesky(central.unionByName(plain), d))
     half = F.percentile_approx("_d2", 0.5, 10000)
     for _ in range(steps):
-        measured = _with_distance(complete.join(fits, "_key"), d).select("_key", "_start", *x, "_d2")
+        measured = _with_distance(complete.join(by_group(fits), "_key"), d).select("_key", "_start", *x, "_d2")
         cut = measured.groupBy("_key", "_start").agg(F.percentile_approx("_d2", share, 10000).alias("_cut"))
-        near = measured.join(cut, ["_key", "_start"]).where("_d2 <= _cut")
+        near = measured.join(by_group(cut), ["_key", "_start"]).where("_d2 <= _cut")
         better = store(_with_cholesky(moments(near, "_key", "_start"), d))
         discard(fits)
         fits = better
@@ -164,10 +168,10 @@ def robust_distances(
     best = store(
         fits.groupBy("_key").agg(F.min_by(F.struct(*fit_columns), F.struct(volume, F.col("_start"))).alias("_fit")).select("_key", "_fit.*")
     )
-    middle = _with_distance(complete.join(best, "_key"), d).groupBy("_key").agg(half.alias("_half"))
+    middle = _with_distance(complete.join(by_group(best), "_key"), d).groupBy("_key").agg(half.alias("_half"))
     # Wilson and Hilferty's approximation of the chi-square median.
     scale = d * (1 - 2 / (9 * d)) ** 3
-    return _with_distance(points.join(best.join(middle, "_key"), "_key", "left"), d).select(
+    return _with_distance(points.join(by_group(best.join(middle, "_key")), "_key", "left"), d).select(
         *rows.columns, (F.col("_d2") * scale / F.greatest("_half", F.lit(1e-12))).alias("distance")
     )
 
