@@ -21,7 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     Rounds grow with the logarithm of the component's size, each leaves no
     more links than before, and no node's neighbours are ever collected.
 
-    Returns ``node`` and ``root`` for every node with a link to another one.
+    Returns ``node`` and ``root`` for every linked node but the roots themselves.
     Self-links, repeated links and null ends are ignored; no links, no rows.
     """
     now = store(links.where("u != v").select(F.greatest("u", "v").alias("u"), F.least("u", "v").alias("v")).distinct())
