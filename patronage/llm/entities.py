@@ -78,7 +78,11 @@ def find_entities(text: str) -> Iterator[Entity]:
             yield Entity(f"surname {script}", words[-1].lower(), end - len(words[-1]), end)
         elif kind in ("card", "phone"):
             digits = re.sub(r"\D", "", raw)
-            if kind == "phone" or _is_card(digits):
+            if kind == "phone":
+                # The country code stays, so a number is the same with and without it.
+                own = [m.start() for m in re.finditer(r"\d", raw)][-10]
+                yield Entity(kind, digits[-10:], start + own, end)
+            elif _is_card(digits):
                 yield Entity(kind, digits, start, end)
         else:
             yield Entity(kind, raw.lower(), start, end)
@@ -116,7 +120,7 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
         body += digits(len(value) - len(body) - 1)
         return body + str(-_luhn(body + "0") % 10)
     if kind == "phone":
-        return value[:-10] + str(2 + draw(8)) + digits(9)
+        return str(2 + draw(8)) + digits(9)
     part, script, *gender = kind.split(" ")
     if part == "given":
         names = GIVEN[script, gender[0]]

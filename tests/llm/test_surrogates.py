@@ -28,10 +28,10 @@ def test_stand_ins_are_consistent_and_of_the_same_kind(spark):
         assert not any(secret in (t or "") for t in text.values())
     first = re.fullmatch(r"Ask Mr\. (\w+) (\w+) at (\S+) or \+1 (\(\d{3}\) \d{3}-\d{4})\.", text[1])
     second = re.fullmatch(r"Mr (\w+) paid with (\d{4} \d{4} \d{4} \d{4}) from (\S+); (\S+) knows\.", text[2])
-    third = re.fullmatch(r"Frau (\w+) (\w+) und Госпожа ([А-я]+) ([А-я]+), call (\(.*) or (\d{3}-\d{3}-\d{4})", text[3])
+    third = re.fullmatch(r"Frau (\w+) (\w+) und Госпожа ([А-я]+) ([А-я]+), call (\(.*\d) or (\d{3}-\d{3}-\d{4})\.", text[3])
     assert first[2] == second[1] and first[3].lower() == second[4].lower()
     assert _luhn(second[2].replace(" ", "")) == 0
-    assert third
+    assert third and third[5] == first[4]
     # The long text and the one without an id name the same address.
     mails = [r["text"].split()[-1] for r in found if r["doc_id"] in (None, 7)]
     assert mails[0] == mails[1] != "a@b.example"
