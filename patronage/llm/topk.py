@@ -78,8 +78,11 @@ def top_inner_products(
 
     first = store(wave(queries.withColumnRenamed("home", "shard").withColumn("floor", F.lit(float("-inf")))))
     kth = first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("low"))
-    floors = queries.join(kth, F.col("vec_id") == F.col("query_id"), "left").withColumn(
-        "floor", F.when(F.col("n") >= k, F.col("low").cast("double")).otherwise(F.lit(float("-inf")))
+    floors = store(
+        queries.join(kth, F.col("vec_id") == F.col("query_id"), "left").select(
+            "vec_id", "vector", "_size", "block", "home",
+            F.when(F.col("n") >= k, F.col("low").cast("double")).otherwise(F.lit(float("-inf"))).alias("floor"),
+        )
     )
     others = (
         floors.withColumn("shard", F.explode(_numbers(shards)))
