@@ -24,6 +24,18 @@ def count_words(text: str | Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(WORD)), F.lit(0)).cast("long")
 
 
+def first_by_hash(rows: DataFrame, key: str, n: int, seed: int) -> DataFrame:
+    """The ``n`` rows whose ``key`` has the smallest seeded hashes; null keys are left out.
+
+    Only the part of the hash range that holds about four times as many rows is
+    sorted, so that tasks hand on few rows however large the table is.
+    """
+    usable = rows.where(F.col(key).isNotNull())
+    place = F.shiftrightunsigned(F.xxhash64(key, F.lit(seed)), 11)
+    share = min(1.0, 4 * n / max(1, usable.count()))
+    return usable.where(place <= int(share * (1 << 53))).orderBy(place, key).limit(n)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write a table to the session's shared folder and read it back.
 

@@ -11,6 +11,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from patronage.llm.common import first_by_hash
 from patronage.llm.crf import ChainModel, fit, marginals
 from patronage.sources.storage import ship_package
 
@@ -69,10 +70,8 @@ def train_quality_model(
     Without labelled rows every score will be one half.
     """
     ship_package(docs.sparkSession)
-    sample = (
-        labels.where("quality is not null and doc_id is not null").select("doc_id", "quality")
-        .orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id").limit(documents)
-    )
+    known = labels.where("quality is not null").select("doc_id", "quality")
+    sample = first_by_hash(known, "doc_id", documents, seed)
     # The sample has a fixed number of rows.
     chosen = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(F.broadcast(sample), "doc_id")
 

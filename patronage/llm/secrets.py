@@ -61,14 +61,12 @@ def _triples(word: Column) -> Column:
 
 
 def common_trigrams(texts: DataFrame, most: int = 1500) -> list[str]:
-    """The letter triples that occur in most different words of a bounded sample's texts."""
-    words = F.array_distinct(F.split(F.regexp_replace(F.lower("text"), "[^a-z]+", " "), " "))
-    counted = (
-        texts.select(F.explode(words).alias("w")).where("length(w) > 2").distinct()
-        .select(F.explode(F.array_distinct(_triples(F.col("w")))).alias("g"))
-        .groupBy("g").count().orderBy(F.desc("count"), "g").limit(most)
-    )
-    return [row["g"] for row in counted.collect()]
+    """The triples of letters a to z that occur in most lines of all texts."""
+    lines = texts.select(F.explode(F.split(F.lower("text"), "\n")).alias("line"))
+    # A look-ahead takes up no characters, so triples overlap.
+    triples = F.array_distinct(F.regexp_extract_all("line", F.lit("(?=([a-z]{3}))"), F.lit(1)))
+    counted = lines.select(F.explode(triples).alias("g")).groupBy("g").count()
+    return [row["g"] for row in counted.orderBy(F.desc("count"), "g").limit(most).collect()]
 
 
 def _share(pattern: str) -> Column:
@@ -104,22 +102,20 @@ def train_secret_model(
     return forest.fit(labelled.select("features", "label").cache())
 
 
-def scan_secrets(docs: DataFrame, findings: DataFrame, sample: int = 2_000, accept: float = 0.5) -> DataFrame:
+def scan_secrets(docs: DataFrame, findings: DataFrame, accept: float = 0.5) -> DataFrame:
     """Find credentials in every ``text``.
 
     Candidates are runs of 16 or more key characters with digits or mixed
     case.  A random forest judges their length, changes between kinds of
     characters, cover by common letter triples, paths and the words ahead.  It
-    learns from ``findings``; the triples come from the ``sample`` documents
-    that are first by a hash of their id.
+    learns from ``findings``; the triples are counted over all of ``docs``.
 
     Returns ``doc_id``, ``position`` (the word's place in the text, from 0),
     ``candidate``, ``probability`` and ``is_secret``, one row for each candidate, so
     that what was dropped can be looked into.  Null and empty texts have no
     candidates; repeated rows repeat theirs.
     """
-    first = docs.where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").select("text").limit(sample)
-    trigrams = common_trigrams(first)
+    trigrams = common_trigrams(docs)
     model = train_secret_model(findings, trigrams)
     judged = model.transform(with_features(find_candidates(docs, "doc_id"), trigrams))
     probability = F.get(vector_to_array("probability"), F.lit(1))
