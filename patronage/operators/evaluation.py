@@ -141,7 +141,9 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFr
 def youden_threshold(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Threshold maximising tpr - fpr, compared as exact fractions; highest wins ties."""
     pts = roc_points(df, score, label)
-    j_exact = F.col("tp") * F.col("N") - F.col("fp") * F.col("P")
+    # Products of two counts can exceed a bigint.
+    tp, fp, p, n = (F.col(c).cast("decimal(19,0)") for c in ("tp", "fp", "P", "N"))
+    j_exact = tp * n - fp * p
     best = pts.agg(F.max(F.struct(j_exact.alias("j"), F.col("threshold"), "tp", "fp", "P", "N")).alias("b"))
     tpr = F.when(F.col("b.P") > 0, F.col("b.tp") / F.col("b.P"))
     fpr = F.when(F.col("b.N") > 0, F.col("b.fp") / F.col("b.N"))

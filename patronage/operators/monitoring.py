@@ -156,21 +156,23 @@ def drift_overall(drift: DataFrame) -> DataFrame:
 
 
 def prediction_shift(train: DataFrame, score: DataFrame, columns: list[str], sigma: float = 2.0) -> DataFrame:
-    """z = |score mean - train mean| / train std; ALERT above ``sigma``."""
-    spark = score.sparkSession
-    t = train.agg(
-        *[F.avg(c).alias("tm_" + c) for c in columns], *[F.stddev_pop(c).alias("ts_" + c) for c in columns]
-    )
-    present = [c for c in columns if c in score.columns]
-    s = score.agg(
-        *[F.avg(c).alias("sm_" + c) for c in present], *[F.stddev_pop(c).alias("ss_" + c) for c in present]
-    ) if present else spark.range(1).select()
-    both = with_scalars(t, s)
+    """z = |score mean - train mean| / train std; ALERT above ``sigma``.
+
+    A column that either table lacks has status MISSING_BASELINE.
+    """
+
+    def moments(table: DataFrame, side: str) -> DataFrame:
+        value = lambda c: F.col(c) if c in table.columns else F.lit(None).cast("double")
+        return table.agg(
+            *[F.avg(value(c)).alias(f"{side}m_{c}") for c in columns],
+            *[F.stddev_pop(value(c)).alias(f"{side}s_{c}") for c in columns],
+        )
+
+    both = with_scalars(moments(train, "t"), moments(score, "s"))
     rows = []
     for c in columns:
         tm, ts = F.col("tm_" + c), F.col("ts_" + c)
-        sm = F.col("sm_" + c) if c in present else F.lit(None).cast("double")
-        ss = F.col("ss_" + c) if c in present else F.lit(None).cast("double")
+        sm, ss = F.col("sm_" + c), F.col("ss_" + c)
         diff = F.abs(sm - tm)
         z = F.when(ts > 0, diff / ts).otherwise(F.lit(0.0))
         status = (

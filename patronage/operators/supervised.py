@@ -46,10 +46,10 @@ class BoostParams:
 
 REVENUE_PARAMS = BoostParams(rounds=500, depth=6)
 CHURN_PARAMS = BoostParams(rounds=300, depth=4)
-# The challenger family: leaf-count and leaf-size limits expressed as depth
-# (31 leaves fit in depth 5) and minimum rows per node.
-REVENUE_CHALLENGER = BoostParams(rounds=500, depth=5, min_rows=20)
-CHURN_CHALLENGER = BoostParams(rounds=300, depth=5, min_rows=20)
+# The challenger family: at most 31 leaves a tree, expressed as depth (depth 5
+# could grow 32), and minimum rows per node.
+REVENUE_CHALLENGER = BoostParams(rounds=500, depth=4, min_rows=20)
+CHURN_CHALLENGER = BoostParams(rounds=300, depth=4, min_rows=20)
 
 FIRST_BUDGET = 150
 

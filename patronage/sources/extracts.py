@@ -9,7 +9,7 @@ partitioning of the read.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -59,44 +59,18 @@ SCENARIO_SCHEMA = T.StructType(
     ]
 )
 
-# Bits of the packed line order: extract rank | file rank | row index.
-_ROW_BITS = 40
-_FILE_BITS = 20
-
-
 def _ordered_scan(spark: SparkSession, path: str, schema: T.StructType, rank: int) -> DataFrame:
-    """Scan one extract with its declared schema and a packed input-order key.
+    """Scan one extract with its declared schema and an input-order key.
 
-    The file rank comes from the sorted file listing, which the driver already
-    holds for planning; it is joined back as a broadcast whose size is the
-    number of files, not the number of rows.
+    The key orders lines by extract, then file path, then row.  Scans give
+    all three, so any number of files is ordered without a list of them.
     """
-    df = spark.read.schema(schema).parquet(path)
-    files = sorted(df.inputFiles())
-    if not files:
-        raise FileNotFoundError(f"no data files under {path}")
-    if len(files) >= (1 << _FILE_BITS):
-        raise ValueError(f"{path}: too many files to order ({len(files)})")
-    scanned = df.select(
-        *LINE_COLUMNS,
-        F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"),
-    )
-    if len(files) == 1:
-        file_rank: Column = F.lit(0).cast("long")
-        with_rank = scanned
-    else:
-        ranks = spark.createDataFrame(
-            [(f, i) for i, f in enumerate(files)], "_file string, _file_rank long"
-        )
-        with_rank = scanned.join(F.broadcast(ranks), "_file", "left")
-        file_rank = F.col("_file_rank")
-    order = (
-        F.lit(rank).cast("long") * F.lit(1 << (_ROW_BITS + _FILE_BITS))
-        + file_rank * F.lit(1 << _ROW_BITS)
-        + F.col("_row")
+    order = F.struct(
+        F.lit(rank).alias("extract"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.row_index").alias("row"),
     )
-    return with_rank.select(*LINE_COLUMNS, order.alias("line_order"))
+    return spark.read.schema(schema).parquet(path).select(*LINE_COLUMNS, order.alias("line_order"))
 
 
 def _require(spark: SparkSession, path: str) -> None:

@@ -98,7 +98,12 @@ def clean_batch(batch: DataFrame, batch_id: int, rules: cleaning.CleaningRules,
 
 
 def update_rfm(new_lines: DataFrame, batch_id: int, days_path: str, customers_path: str) -> None:
-    """Append day deltas, then recompute and append the touched customers' figures."""
+    """Append day deltas, then recompute and append the touched customers' figures.
+
+    A batch without clean lines touches no customer and writes nothing.
+    """
+    if new_lines.isEmpty():
+        return
     spark = new_lines.sparkSession
     deltas = rfm.purchase_days(new_lines).withColumn(BATCH, F.lit(batch_id))
     _write_batch(deltas, days_path)

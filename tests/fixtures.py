@@ -1,8 +1,8 @@
 """Small hand-made inputs for unit tests.
 
 The five-customer table is a made-up purchase history built for the tests:
-one regular buyer, a one-time buyer, a Saturday shopper in one category, a
-customer with one long gap and one who speeds up.
+a customer whose first basket is the fullest, a one-time buyer, a Sunday
+shopper, one who returns after almost a year and one who buys ever more often.
 """
 
 from __future__ import annotations
@@ -13,25 +13,26 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 
 # (customer, month-day, stock code, quantity, price) in invoice order; all
-# times are midnight in 2010 and each row is its own invoice except the two
-# lines of customer 10001 on 01-15.
+# times are midnight in 2010 and each row is its own invoice except the three
+# lines of customer 501 on 02-01.
 FIVE_CUSTOMERS = [
-    (10001, "01-15", "85001", 2, 10),
-    (10001, "01-15", "22001", 1, 5),
-    (10001, "03-15", "85002", 3, 8),
-    (10001, "05-15", "30001", 1, 15),
-    (10001, "07-15", "22002", 2, 12),
-    (10001, "09-15", "85003", 1, 30),
-    (10002, "06-01", "85001", 1, 20),
-    (10003, "02-06", "22001", 2, 10),
-    (10003, "04-10", "22002", 1, 15),
-    (10003, "06-05", "22003", 3, 5),
-    (10004, "01-05", "30001", 1, 50),
-    (10004, "11-20", "85001", 2, 25),
-    (10005, "02-01", "85001", 1, 10),
-    (10005, "05-01", "22001", 2, 8),
-    (10005, "06-15", "30001", 1, 20),
-    (10005, "07-01", "85002", 3, 5),
+    (501, "02-01", "11230", 4, 3),
+    (501, "02-01", "47566", 1, 8),
+    (501, "02-01", "11231", 2, 1),
+    (501, "02-22", "47566", 2, 9),
+    (501, "04-05", "90210", 1, 35),
+    (501, "04-24", "11230", 6, 3),
+    (502, "08-11", "62018", 3, 7),
+    (503, "05-02", "21980", 1, 12),
+    (503, "05-09", "21981", 5, 4),
+    (503, "10-03", "62018", 2, 11),
+    (504, "01-04", "90210", 2, 31),
+    (504, "12-30", "47566", 10, 6),
+    (505, "03-03", "33001", 1, 9),
+    (505, "09-03", "47000", 3, 6),
+    (505, "10-18", "33001", 2, 14),
+    (505, "11-08", "11230", 7, 3),
+    (505, "11-15", "33005", 1, 40),
 ]
 
 LINE_SCHEMA = (

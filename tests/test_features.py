@@ -10,31 +10,31 @@ from pyspark.sql import functions as F
 from patronage.operators import behavior, rfm
 from tests.fixtures import five_customer_lines, lines
 
-AS_OF_DATE = "2010-11-20"
-AS_OF = "2010-11-20 00:00:00"
+AS_OF_DATE = "2010-12-31"
+AS_OF = "2010-12-31 00:00:00"
 
-# Expected values at the as-of date, worked out by hand from the fixture.
+# Expected values at the as-of date, worked out apart from the library.
 EXPECTED = {
-    "frequency": {10001: 4, 10002: 0, 10003: 2, 10004: 1, 10005: 3},
-    "recency": {10001: 243, 10002: 0, 10003: 119, 10004: 319, 10005: 150},
-    "T": {10001: 309, 10002: 172, 10003: 287, 10004: 319, 10005: 292},
-    "monetary_value": {10001: 23.25, 10002: 0, 10003: 15, 10004: 50, 10005: 17},
-    "n_orders": {10001: 5, 10002: 1, 10003: 3, 10004: 2, 10005: 4},
-    "avg_basket_size": {10001: 1.2, 10002: 1, 10003: 1, 10004: 1, 10005: 1},
-    "avg_basket_value": {10001: 23.6, 10002: 20, 10003: 16.666667, 10004: 50, 10005: 15.25},
-    "max_single_transaction": {10001: 30, 10002: 20, 10003: 20, 10004: 50, 10005: 20},
-    "days_since_last_purchase": {10001: 66, 10002: 172, 10003: 168, 10004: 0, 10005: 142},
-    "lifecycle_stage": {10001: 0.786408, 10002: 0, 10003: 0.414634, 10004: 1, 10005: 0.513699},
-    "weekend_purchase_ratio": {10001: 0.2, 10002: 0, 10003: 1, 10004: 0.5, 10005: 0.25},
-    "category_breadth": {10001: 3, 10002: 1, 10003: 1, 10004: 2, 10005: 3},
-    "category_concentration": {10001: 0.469836, 10002: 1, 10003: 1, 10004: 0.5, 10005: 0.344262},
-    "inter_purchase_time_mean": {10001: 60.75, 10002: 0, 10003: 59.5, 10004: 319, 10005: 50},
-    "inter_purchase_time_std": {10001: 1.089725, 10002: 0, 10003: 3.5, 10004: 0, 10005: 30.011109},
-    "inter_purchase_time_trend": {10001: 0.9, 10002: 0, 10003: -7, 10004: 0, 10005: -36.5},
-    "monetary_trend": {10001: 1, 10002: 0, 10003: -2.5, 10004: 0, 10005: 1.9},
-    "monetary_cv": {10001: 0.205148, 10002: 0, 10003: 0.141421, 10004: 0, 10005: 0.233571},
-    "basket_size_trend": {10001: -0.2, 10002: 0, 10003: 0, 10004: 0, 10005: 0},
-    "purchase_velocity_recent_vs_early": {10001: 0.666667, 10002: 1, 10003: 2, 10004: 1, 10005: 3},
+    "frequency": {501: 3, 502: 0, 503: 2, 504: 1, 505: 4},
+    "recency": {501: 82, 502: 0, 503: 154, 504: 360, 505: 257},
+    "T": {501: 333, 502: 142, 503: 243, 504: 361, 505: 303},
+    "monetary_value": {501: 23.666667, 502: 0, 503: 21, 504: 60, 505: 26.75},
+    "n_orders": {501: 4, 502: 1, 503: 3, 504: 2, 505: 5},
+    "avg_basket_size": {501: 1.5, 502: 1, 503: 1, 504: 1, 505: 1},
+    "avg_basket_value": {501: 23.25, 502: 21, 503: 18, 504: 61, 505: 23.2},
+    "max_single_transaction": {501: 35, 502: 21, 503: 22, 504: 62, 505: 40},
+    "days_since_last_purchase": {501: 251, 502: 142, 503: 89, 504: 1, 505: 46},
+    "lifecycle_stage": {501: 0.246246, 502: 0, 503: 0.633745, 504: 0.99723, 505: 0.848185},
+    "weekend_purchase_ratio": {501: 0.25, 502: 0, 503: 1, 504: 0, 505: 0},
+    "category_breadth": {501: 3, 502: 1, 503: 2, 504: 2, 505: 3},
+    "category_concentration": {501: 0.338189, 502: 1, 503: 0.517147, 504: 0.500134, 505: 0.497473},
+    "inter_purchase_time_mean": {501: 27.333333, 502: 0, 503: 77, 504: 360, 505: 64.25},
+    "inter_purchase_time_std": {501: 10.402991, 502: 0, 503: 70, 504: 0, 505: 70.460539},
+    "inter_purchase_time_trend": {501: -1, 502: 0, 503: 140, 504: 0, 505: -55.5},
+    "monetary_trend": {501: 0.5, 502: 0, 503: 5, 504: -2, 505: 6.5},
+    "monetary_cv": {501: 0.300114, 502: 0, 503: 0.240027, 504: 0.016393, 505: 0.447446},
+    "basket_size_trend": {501: -0.6, 502: 0, 503: 0, 504: 0, 505: 0},
+    "purchase_velocity_recent_vs_early": {501: 1, 502: 1, 503: 0.5, 504: 1, 505: 4},
 }
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import os
 import tempfile
+from tests.fixtures import lines
 
 
 from patronage.operators import cleaning
@@ -55,3 +56,11 @@ def test_stream_equals_batch_cleaning_of_the_current_extract(spark, small_dir):
     want = cleaning.clean_transactions(extracts.load_current(spark, run.current_path, with_order=True), run.rules())
     assert got.exceptAll(want).count() == 0
     assert want.exceptAll(got).count() == 0
+
+
+def test_batch_without_clean_lines_is_harmless(spark, tmp_path):
+    days, customers = str(tmp_path / "days"), str(tmp_path / "customers")
+    tx = lines(spark, [(1, "A", dt.datetime(2010, 3, 1), "11111", 1, 5), (1, "B", dt.datetime(2010, 3, 9), "11111", 1, 5)])
+    incremental.update_rfm(tx.limit(0), 0, days, customers)
+    incremental.update_rfm(tx, 1, days, customers)
+    assert [(r["customer_id"], r["frequency"]) for r in spark.read.parquet(customers).collect()] == [(1, 1)]
