@@ -34,16 +34,15 @@ AUDIT_STEPS = [
     "out_of_range_date",
 ]
 
-# A lookup table of non-product codes larger than this is refused: it is
-# expanded into an in-list filter on every line.
-MAX_FEE_CODES = 100_000
-
 
 @dataclass(frozen=True)
 class CleaningRules:
-    """Parameters of the cleaning rules."""
+    """Parameters of the cleaning rules.
+
+    ``fee_codes`` is a table whose ``stock_code`` lists the non-product codes.
+    """
 
-    fee_codes: tuple[str, ...] = ()
+    fee_codes: DataFrame | None = None
     cancel_prefix: str = "C"
     min_date: str = "2009-12-01 00:00:00"
     max_date: str = "2011-12-10 00:00:00"
@@ -51,15 +50,6 @@ class CleaningRules:
     extra: dict = field(default_factory=dict)
 
 
-def fee_code_list(fee_codes: DataFrame) -> tuple[str, ...]:
-    """Upper-cased non-product codes from a code table (small, size-checked)."""
-    rows = fee_codes.select(F.upper("stock_code").alias("c")).distinct().limit(MAX_FEE_CODES + 1)
-    codes = tuple(sorted(r["c"] for r in rows.collect() if r["c"] is not None))
-    if len(codes) > MAX_FEE_CODES:
-        raise ValueError("fee code table too large to use as a filter list")
-    return codes
-
-
 def _matches(cond) -> F.Column:
     """True only when ``cond`` is true; null counts as not matching."""
     return F.coalesce(cond, F.lit(False))
@@ -77,12 +67,6 @@ def is_return() -> F.Column:
     return _matches(F.col("quantity") <= 0)
 
 
-def is_non_product(codes: tuple[str, ...]) -> F.Column:
-    if not codes:
-        return F.lit(False)
-    return _matches(F.upper(F.col("stock_code")).isin(list(codes)))
-
-
 def is_bad_price() -> F.Column:
     return _matches(F.col("price") <= 0)
 
@@ -106,9 +90,21 @@ def drop_returns(tx: DataFrame) -> DataFrame:
     return tx.where(~is_return())
 
 
-def drop_non_products(tx: DataFrame, codes: tuple[str, ...]) -> DataFrame:
-    """Drop lines whose upper-cased stock code is a listed non-product code."""
-    return tx.where(~is_non_product(codes))
+def drop_non_products(tx: DataFrame, codes: DataFrame | None) -> DataFrame:
+    """Drop lines whose stock code is listed in ``codes``, whatever its case."""
+    if codes is None:
+        return tx
+    listed = codes.select(F.upper("stock_code").alias("_code"))
+    return tx.join(listed, F.upper(tx["stock_code"]) == listed["_code"], "left_anti")
+
+
+def mark_non_products(tx: DataFrame, codes: DataFrame | None) -> DataFrame:
+    """Add ``non_product``: whether the line's stock code is listed in ``codes``."""
+    if codes is None:
+        return tx.withColumn("non_product", F.lit(False))
+    listed = codes.select(F.upper("stock_code").alias("_code")).distinct()
+    joined = tx.join(listed, F.upper(tx["stock_code"]) == listed["_code"], "left")
+    return joined.withColumn("non_product", F.col("_code").isNotNull()).drop("_code")
 
 
 def drop_bad_prices(tx: DataFrame) -> DataFrame:
@@ -166,16 +162,20 @@ def clean_transactions(tx: DataFrame, rules: CleaningRules) -> DataFrame:
     survivors are the same either way.  The filters are plain predicates, so
     the null-customer test reaches the Parquet scan.
     """
+    deduped = dedupe_lines(passing_lines(tx, rules), rules.order_col)
+    return line_totals(deduped).select(*CLEAN_COLUMNS)
+
+
+def passing_lines(tx: DataFrame, rules: CleaningRules) -> DataFrame:
+    """Lines that no rule on single lines drops; copies are still in."""
     kept = (
         tx.where(~is_anonymous())
         .where(~is_cancellation(rules.cancel_prefix))
         .where(~is_return())
-        .where(~is_non_product(rules.fee_codes))
         .where(~is_bad_price())
         .where(~is_out_of_range(rules.min_date, rules.max_date))
     )
-    deduped = dedupe_lines(kept, rules.order_col)
-    return line_totals(deduped).select(*CLEAN_COLUMNS)
+    return drop_non_products(kept, rules.fee_codes)
 
 
 def cleaning_audit(tx: DataFrame, rules: CleaningRules) -> DataFrame:
@@ -188,13 +188,13 @@ def cleaning_audit(tx: DataFrame, rules: CleaningRules) -> DataFrame:
         F.when(is_anonymous(), "missing_customer")
         .when(is_cancellation(rules.cancel_prefix), "cancellation")
         .when(is_return(), "nonpositive_quantity")
-        .when(is_non_product(rules.fee_codes), "non_product")
+        .when(F.col("non_product"), "non_product")
         .when(is_bad_price(), "nonpositive_price")
     )
     # One scan and one keyed shuffle: rows failing an earlier rule form
     # their own window partition, so duplicates are ranked among passing
     # rows only.
-    tagged = tx.withColumn("_reason", reason).withColumn("_passes", F.col("_reason").isNull())
+    tagged = mark_non_products(tx, rules.fee_codes).withColumn("_reason", reason).withColumn("_passes", F.col("_reason").isNull())
     first = Window.partitionBy(*DUPLICATE_KEY, "_passes").orderBy(rules.order_col)
     ranked = co_locate_lines(tagged).withColumn("_rn", F.row_number().over(first))
     charged = ranked.select(

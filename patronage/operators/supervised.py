@@ -5,8 +5,8 @@ at the model boundary.  Early stopping follows a patience rule: the number
 of rounds is the best validation round, provided 50 further rounds brought
 no gain.  MLlib's own validation stop has no patience, so the round budget
 grows (150, 300, ... up to the maximum) until the rule is decided from
-``evaluateEachIteration``, and the model is then refitted with exactly that
-many rounds.  Models are saved with MLlib persistence and reloaded for
+``evaluateEachIteration``; the model then keeps the trees up to that round,
+so that the measured loss is its own.  Models are saved with MLlib persistence and reloaded for
 scoring.
 """
 
@@ -87,7 +87,7 @@ def best_round(losses: list[float], patience: int) -> tuple[int, bool]:
 
 
 def fit_with_patience(train: DataFrame, valid: DataFrame | None, kind: str, p: BoostParams, weight: str | None = None):
-    """Fit on ``train``; choose the rounds by patience on ``valid``; refit with them.
+    """Fit on ``train`` and keep the rounds that patience on ``valid`` chooses.
 
     Returns the model and the chosen number of rounds.
     """
@@ -103,9 +103,21 @@ def fit_with_patience(train: DataFrame, valid: DataFrame | None, kind: str, p: B
         if decided or budget >= p.rounds:
             break
         budget = min(budget * 2, p.rounds)
-    if k == budget:
-        return model, k
-    return _estimator(kind, p, k, weight).fit(train), k
+    return first_rounds(train.sparkSession, model, k), k
+
+
+def first_rounds(spark: SparkSession, model: GBTRegressionModel | GBTClassificationModel, k: int):
+    """The boosted model as it was after its first ``k`` rounds."""
+    if k >= model.getNumTrees:
+        return model
+    fitted = model._java_obj
+    parts = [model.uid, fitted.trees()[0:k], fitted.treeWeights()[0:k], fitted.numFeatures()]
+    jvm = spark._jvm.org.apache.spark.ml
+    if isinstance(model, GBTClassificationModel):
+        shorter = GBTClassificationModel(jvm.classification.GBTClassificationModel(*parts, fitted.numClasses()))
+    else:
+        shorter = GBTRegressionModel(jvm.regression.GBTRegressionModel(*parts))
+    return model._copyValues(shorter)
 
 
 # Training rows per partition of the cached training vectors: every boosting
@@ -115,9 +127,12 @@ ROWS_PER_TRAINING_PARTITION = 100_000
 
 def cached_for_training(df: DataFrame) -> DataFrame:
     """Persist training rows in as many partitions as their size needs."""
-    n = df.count()
-    parts = max(1, min(df.rdd.getNumPartitions(), -(-n // ROWS_PER_TRAINING_PARTITION)))
-    return df.coalesce(parts).persist()
+    rows = df.persist()
+    parts = -(-rows.count() // ROWS_PER_TRAINING_PARTITION)
+    packed = rows.coalesce(max(1, parts)).persist()
+    packed.count()
+    rows.unpersist()
+    return packed
 
 
 def assemble(df: DataFrame, features: list[str]) -> DataFrame:

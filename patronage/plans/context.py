@@ -5,6 +5,8 @@ A folder holds ``invoice_lines``, ``invoice_lines_archive``, ``fee_codes``,
 through tables in the session's shared folder: the prepared lines are
 written once per input set and every later job reads them, with the period
 as a partition column so calibration-only jobs prune the holdout files.
+What must outlive a change of the inputs (the record of trained models,
+scoring snapshots, stream progress) has a folder of its own.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from pyspark.sql import functions as F
 
 from patronage.operators import cleaning
 from patronage.sources import extracts
-from patronage.sources.storage import Workspace, ship_package
+from patronage.sources.storage import Workspace, lasting_folder, ship_package
 
 # Calendar of the study: calibration ends on this day, holdout runs between
 # the next two (both inclusive, whole days).
@@ -43,6 +45,8 @@ class Run:
         self.workspace = Workspace(
             spark, [self.archive_path, self.current_path, self.fee_codes_path], root
         )
+        # Models, snapshots and stream progress outlive a change of the inputs.
+        self.home = lasting_folder(spark, source_dir, root)
         self._rules: cleaning.CleaningRules | None = None
         ship_package(spark)
 
@@ -54,8 +58,7 @@ class Run:
 
     def rules(self) -> cleaning.CleaningRules:
         if self._rules is None:
-            codes = cleaning.fee_code_list(extracts.read_fee_codes(self.spark, self.fee_codes_path))
-            self._rules = cleaning.CleaningRules(fee_codes=codes)
+            self._rules = cleaning.CleaningRules(extracts.read_fee_codes(self.spark, self.fee_codes_path))
         return self._rules
 
     def segment_names(self) -> DataFrame:

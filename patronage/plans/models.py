@@ -1,8 +1,9 @@
 """Jobs that train, save, reload and evaluate the customer models.
 
 The revenue and churn tree models are trained once per input set on the
-calibration feature matrix (robust-scaled), saved under the shared folder,
-and reloaded by every scoring job.  Splits, folds and class weights depend
+calibration feature matrix (robust-scaled) and saved under the shared folder.
+A finished training run is published: scoring jobs load the models of the
+newest published run, also after the inputs have changed.  Splits, folds and class weights depend
 only on the seed and customer ids.
 """
 
@@ -14,7 +15,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.operators import clustering, evaluation, probabilistic, scaling, segments, splits, supervised
+from patronage.operators import clustering, evaluation, monitoring, probabilistic, scaling, segments, splits, supervised
 from patronage.plans import probabilistic as pp
 from patronage.plans.context import CALIBRATION_END as CALIBRATION_END_DATE
 from patronage.plans.context import HOLDOUT_END as HOLDOUT_END_DATE
@@ -88,6 +89,27 @@ def saved_models(run: Run, name: str = "tree_models", **kwargs) -> supervised.Tr
     return supervised.TreeModels.load(run.spark, path)
 
 
+def publish_models(run: Run) -> None:
+    """Let scoring jobs use the models of this input set from now on."""
+    entry = run.spark.createDataFrame([(run.workspace.root,)], "root string")
+    entry.withColumn("trained_at", F.current_timestamp()).write.mode("append").parquet(_published(run))
+
+
+def _published(run: Run) -> str:
+    return posixpath.join(run.home, "training_runs")
+
+
+def has_published_models(run: Run) -> bool:
+    return path_exists(run.spark, posixpath.join(_published(run), "_SUCCESS"))
+
+
+def published_root(run: Run) -> str:
+    """Folder of the newest published training run; fails when there is none."""
+    if not has_published_models(run):
+        raise FileNotFoundError(f"no models were trained for {run.source_dir}")
+    return run.spark.read.parquet(_published(run)).agg(F.max_by("root", "trained_at")).first()[0]
+
+
 def ml_predictions(run: Run) -> DataFrame:
     models = saved_models(run)
     data = labelled_matrix(run)
@@ -172,8 +194,16 @@ def fitted_probabilistic(run: Run) -> tuple[probabilistic.BgNbd, probabilistic.G
             "overwrite"
         ).parquet(purchase)
         spark.createDataFrame([(gg.p, gg.q, gg.v)], "p double, q double, v double").write.mode("overwrite").parquet(spend)
-    b = spark.read.parquet(purchase).first()
-    g = spark.read.parquet(spend).first()
+    return load_probabilistic(spark, root)
+
+
+def load_probabilistic(spark: SparkSession, root: str) -> tuple[probabilistic.BgNbd, probabilistic.GammaGamma]:
+    """Purchase and spend parameters saved under ``root``; names what is missing."""
+    paths = [posixpath.join(root, name) for name in ("purchase_model", "spend_model")]
+    missing = [path for path in paths if not path_exists(spark, path)]
+    if missing:
+        raise FileNotFoundError("saved models missing: " + ", ".join(missing))
+    b, g = (spark.read.parquet(path).first() for path in paths)
     return probabilistic.BgNbd(b["r"], b["alpha"], b["a"], b["b"]), probabilistic.GammaGamma(g["p"], g["q"], g["v"])
 
 
@@ -189,7 +219,11 @@ def _predictions_frame(run: Run) -> DataFrame:
 
 
 def train_customer_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit and save every model; write and return per-customer predictions."""
+    """Fit, save and publish every model; write and return per-customer predictions.
+
+    Beside the models lie what monitoring compares with: the predictions and
+    the baselines of the training features.
+    """
     run = Run(spark, source_dir)
     preds, bg, gg = _predictions_frame(run)
     out = preds.select("customer_id", "holdout_revenue", "predicted_clv", "p_alive", "predicted_clv_ml", "churn_probability_ml")
@@ -200,7 +234,11 @@ def train_customer_models(spark: SparkSession, source_dir: str) -> DataFrame:
     spark.createDataFrame([(float(cut),)], "threshold double").write.mode("overwrite").parquet(
         posixpath.join(models_root, "churn_threshold")
     )
-    return ws.write(out, "predictions")
+    written = ws.write(out, "predictions")
+    saved_segments(run)
+    ws.table("feature_baselines_table", lambda: monitoring.feature_baselines(pp.feature_matrix_of(run), pp.MODEL_FEATURES))
+    publish_models(run)
+    return written
 
 
 def evaluate_models(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -248,12 +286,13 @@ def _cv(run: Run, kind: str, params: supervised.BoostParams, parallel: int = 5)
     data = labelled_matrix(run)
     folds = splits.assign_folds(data.select("customer_id", "churned"), 5, SEED, label="churned").select("customer_id", "fold")
     feats = pp.MODEL_FEATURES
-    scaler = scaling.fit_robust(pp.feature_matrix_of(run), feats)
-    vec = supervised.prepared_vectors(data.join(folds, "customer_id"), feats, scaler)
     label = F.col("holdout_revenue") if kind == "regression" else F.col("churned").cast("double")
-    vec = supervised.cached_for_training(vec.withColumn("label", label))
+    rows = supervised.cached_for_training(data.join(folds, "customer_id").withColumn("label", label))
 
     def one(f: int):
+        # The held-out fold has no part in the scaling either.
+        scaler = scaling.fit_robust(rows.where(F.col("fold") != f), feats)
+        vec = supervised.prepared_vectors(rows, feats, scaler)
         train = vec.where(F.col("fold") != f)
         # Early stopping watches a seeded 20% of the training folds only.
         inner = splits.validation_split(train.select("customer_id"), SEED + 1 + f).withColumnRenamed("is_validation", "_iv")
@@ -276,7 +315,7 @@ def _cv(run: Run, kind: str, params: supervised.BoostParams, parallel: int = 5)
         with ThreadPoolExecutor(max_workers=parallel) as pool:
             results = sorted(pool.map(one, range(5)))
     finally:
-        vec.unpersist()
+        rows.unpersist()
     vals = [v for _, v in results if v is not None]
     results.append((-1, sum(vals) / len(vals) if vals else None))
     name = "rmse" if kind == "regression" else "auc"

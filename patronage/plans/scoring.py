@@ -1,8 +1,9 @@
 """Explanation, batch scoring, monitoring, dashboard and what-if jobs.
 
-Scoring reloads the saved models of the training run: the fitted purchase
-and spend parameters, the tree models with their scaler, and the k-means
-centroids with theirs.  A scoring run writes one dated snapshot (a rerun for
+Scoring reloads the models of the newest published training run: the fitted
+purchase and spend parameters, the tree models with their scaler, and the
+k-means centroids with theirs.  It never trains: without models, and without
+a snapshot where one is read, a job fails.  A scoring run writes one dated snapshot (a rerun for
 the same date replaces only that date), the features it used, and its
 monitoring report beside it.
 """
@@ -44,16 +45,21 @@ SNAPSHOT_COLUMNS = [
 PREDICTION_COLUMNS = ["predicted_clv_ml", "churn_probability_ml"]
 
 
-def saved_probabilistic(run: Run) -> tuple[probabilistic.BgNbd, probabilistic.GammaGamma]:
-    """Fitted purchase and spend parameters saved by training (fitted on first use)."""
-    return mp.fitted_probabilistic(run)
+def published_trees(run: Run) -> tuple[str, supervised.TreeModels]:
+    """Folder and content of the published revenue and churn models."""
+    path = posixpath.join(mp.published_root(run), "models", "tree_models")
+    return path, supervised.TreeModels.load(run.spark, path)
+
+
+def published_segments(run: Run) -> clustering.Segments:
+    return clustering.Segments.load(run.spark, posixpath.join(mp.published_root(run), "models", "segments"))
 
 
 def attributions(run: Run, features: DataFrame, keys: list[str] | None = None) -> DataFrame:
-    """Tree Shapley values of the saved revenue model for each customer row."""
-    models = mp.saved_models(run)
+    """Tree Shapley values of the published revenue model for each customer row."""
+    path, models = published_trees(run)
     ens = treeshap.load_ensemble(
-        run.spark, posixpath.join(mp.models_path(run), "revenue"), list(models.revenue.treeWeights), len(models.features)
+        run.spark, posixpath.join(path, "revenue"), list(models.revenue.treeWeights), len(models.features)
     )
     filled = features.withColumns({f: F.coalesce(F.col(f).cast("double"), F.lit(0.0)) for f in models.features})
     scaled = models.scaler.apply(filled)
@@ -67,8 +73,7 @@ def explain_revenue_model(spark: SparkSession, source_dir: str) -> DataFrame:
     shap = run.workspace.write(attributions(run, fm), "attributions")
     long = attribution.long_attributions(shap, pp.MODEL_FEATURES)
     run.workspace.write(attribution.shap_importance(long, 15), "shap_importance_table")
-    seg, _ = mp.saved_segments(run)
-    clusters = clustering.assign_segments(fm, seg, out="cluster").select("customer_id", "cluster")
+    clusters = clustering.assign_segments(fm, published_segments(run), out="cluster").select("customer_id", "cluster")
     run.workspace.write(attribution.cluster_drivers(long, clusters, 5), "cluster_drivers_table")
     return shap
 
@@ -77,16 +82,15 @@ def explain_revenue_model(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def score_features(run: Run, features: DataFrame) -> DataFrame:
-    """Score customers from their model features with the saved models."""
-    bg, gg = saved_probabilistic(run)
+    """Score customers from their model features with the published models."""
+    bg, gg = mp.load_probabilistic(run.spark, posixpath.join(mp.published_root(run), "models"))
     rfm_cols = features.select("customer_id", "frequency", "recency", "T", "monetary_value")
     prob = probabilistic.score_probabilistic(rfm_cols, bg, gg, pp.HORIZON_DAYS).select(
         "customer_id", "predicted_clv_probabilistic", "p_alive"
     )
-    models = mp.saved_models(run)
+    _, models = published_trees(run)
     ml = supervised.score_ml(features, models)
-    seg, _ = mp.saved_segments(run)
-    clusters = clustering.assign_segments(features, seg).select("customer_id", "behavioral_cluster")
+    clusters = clustering.assign_segments(features, published_segments(run)).select("customer_id", "behavioral_cluster")
     drivers = attribution.top_drivers(attributions(run, features), models.features, 3)
     joined = prob.join(ml, "customer_id").join(clusters, "customer_id").join(drivers, "customer_id")
     tiers = segments.value_tiers(joined, "predicted_clv_ml").select("customer_id", "clv_tier")
@@ -106,16 +110,15 @@ def score_features(run: Run, features: DataFrame) -> DataFrame:
 
 
 def snapshot_root(run: Run) -> str:
-    return posixpath.join(run.workspace.root, "snapshots")
+    return posixpath.join(run.home, "snapshots")
 
 
 def monitor(run: Run, features: DataFrame, scored: DataFrame, inputs: DataFrame) -> DataFrame:
     """Drift, prediction shift, churn rate, coverage and overall status as rows."""
-    baselines = run.workspace.table(
-        "feature_baselines_table", lambda: monitoring.feature_baselines(pp.feature_matrix_of(run), pp.MODEL_FEATURES)
-    )
+    training = mp.published_root(run)
+    baselines = run.spark.read.parquet(posixpath.join(training, "feature_baselines_table"))
     drift = monitoring.feature_drift(baselines, features, pp.MODEL_FEATURES)
-    train = mp.ml_predictions(run)
+    train = run.spark.read.parquet(posixpath.join(training, "predictions"))
     shift = monitoring.prediction_shift(train, scored, PREDICTION_COLUMNS)
     churn = monitoring.churn_rate_check(scored, "churn_probability_ml")
     coverage = monitoring.coverage_check(inputs, scored)
@@ -136,8 +139,12 @@ def monitor(run: Run, features: DataFrame, scored: DataFrame, inputs: DataFrame)
     return rows
 
 
-def write_scoring_run(run: Run, lines: DataFrame, features: DataFrame | None = None) -> tuple[DataFrame, str]:
-    """Score a line table into the snapshot store under its newest invoice date.
+def write_scoring_run(
+    run: Run, lines: DataFrame, features: DataFrame | None = None, root: str | None = None
+) -> tuple[DataFrame, str]:
+    """Score a line table into a snapshot store under its newest invoice date.
+
+    The store is the one that reports read, unless ``root`` names another.
 
     The run's features are written first and every scoring step reads that
     one copy instead of recomputing them from the lines.  Returns the
@@ -145,7 +152,7 @@ def write_scoring_run(run: Run, lines: DataFrame, features: DataFrame | None = N
     """
     spark = run.spark
     run_date = str(lines.agg(F.max("invoice_date")).first()[0].date())
-    root = snapshot_root(run)
+    root = root or snapshot_root(run)
     features = features if features is not None else pp.scoring_features_of(run, lines)
     storage.write_snapshot(features, posixpath.join(root, "features"), run_date)
     stored = (
@@ -172,14 +179,15 @@ def score_customers(spark: SparkSession, source_dir: str) -> DataFrame:
 def tier_migration(spark: SparkSession, source_dir: str) -> DataFrame:
     """Customers moving between value tiers from the calibration-time snapshot to the newest one.
 
-    Both scoring runs are written to the snapshot store (calibration lines as
-    of their newest invoice, then every line as of the newest invoice); one
+    Both scoring runs (calibration lines as of their newest invoice, then every
+    line as of the newest invoice) are written to a store of this report; one
     row per (from tier, to tier) with the customers moved and their share of
     the from-tier.  Customers seen in only one run have a null tier there.
     """
     run = Run(spark, source_dir)
-    before, d0 = write_scoring_run(run, run.calibration())
-    after, d1 = write_scoring_run(run, run.in_periods(), pp.scoring_features_of(run))
+    own = run.workspace.path("tier_migration")
+    before, d0 = write_scoring_run(run, run.calibration(), root=own)
+    after, d1 = write_scoring_run(run, run.in_periods(), pp.scoring_features_of(run), own)
     moved = before.select("customer_id", F.col("clv_tier").alias("from_tier")).join(
         after.select("customer_id", F.col("clv_tier").alias("to_tier")), "customer_id", "full"
     )
@@ -197,20 +205,14 @@ def tier_migration(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def monitor_scoring(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Monitoring report of the newest scoring run (scoring first when none exists)."""
-    run = Run(spark, source_dir)
-    root = posixpath.join(snapshot_root(run), "monitoring")
-    if not storage.path_exists(spark, root):
-        score_customers(spark, source_dir)
+    """Monitoring report of the newest scoring run."""
+    root = posixpath.join(snapshot_root(Run(spark, source_dir)), "monitoring")
     return storage.latest_snapshot(spark, root).drop("run_date")
 
 
 def latest_snapshot(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Rows of the newest dated snapshot (scoring first when the store is empty)."""
-    run = Run(spark, source_dir)
-    root = posixpath.join(snapshot_root(run), "scores")
-    if not storage.path_exists(spark, root):
-        score_customers(spark, source_dir)
+    """Rows of the newest dated snapshot."""
+    root = posixpath.join(snapshot_root(Run(spark, source_dir)), "scores")
     return storage.latest_snapshot(spark, root).select(*SNAPSHOT_COLUMNS, "run_date")
 
 
@@ -277,7 +279,7 @@ def _scenario_frames(run: Run):
 
 
 def _score_scenarios(run: Run, fm: DataFrame, changed: DataFrame) -> DataFrame:
-    models = mp.saved_models(run)
+    _, models = published_trees(run)
     original = supervised.score_ml(fm, models).select(
         "customer_id",
         F.col("predicted_clv_ml").alias("original_clv"),

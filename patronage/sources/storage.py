@@ -75,6 +75,12 @@ def _fingerprint(spark: SparkSession, paths: list[str]) -> str:
     return digest.hexdigest()[:16]
 
 
+def lasting_folder(spark: SparkSession, source_dir: str, root: str | None = None) -> str:
+    """Folder for what outlives a change of the files in ``source_dir``."""
+    key = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
+    return posixpath.join(root or shared_root(spark), "patronage", "lasting", key)
+
+
 class Workspace:
     """Tables of one input set, under ``<root>/patronage/<fingerprint>``."""
 
@@ -126,8 +132,8 @@ def write_snapshot(scored: DataFrame, root: str, run_date: str) -> None:
 def latest_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Rows of the newest run_date in a snapshot store; fails when there is none.
 
-    Only the partition listing is consulted to find the newest date, then the
-    read is pruned to that one partition.
+    The newest date comes from the folder names, without reading any column;
+    the read is then pruned to that one partition.
     """
     if not path_exists(spark, root):
         raise FileNotFoundError(f"no scoring snapshot under {root}")

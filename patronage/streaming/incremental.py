@@ -73,15 +73,7 @@ def _key_match(left: DataFrame, right: DataFrame) -> F.Column:
 def clean_batch(batch: DataFrame, batch_id: int, rules: cleaning.CleaningRules, table: str) -> DataFrame:
     """Clean one batch and keep only first arrivals of each duplicate key."""
     spark = batch.sparkSession
-    kept = (
-        batch.where(~cleaning.is_anonymous())
-        .where(~cleaning.is_cancellation(rules.cancel_prefix))
-        .where(~cleaning.is_return())
-        .where(~cleaning.is_non_product(rules.fee_codes))
-        .where(~cleaning.is_bad_price())
-        .where(~cleaning.is_out_of_range(rules.min_date, rules.max_date))
-    )
-    first = cleaning.dedupe_lines(kept, "line_order")
+    first = cleaning.dedupe_lines(cleaning.passing_lines(batch, rules), "line_order")
     earlier = _earlier(spark, table, batch_id)
     if earlier is not None:
         # Only dates this batch carries can clash; the range prunes row groups.
@@ -125,13 +117,14 @@ def run_clean_stream(
     fee_codes_path: str,
     out_root: str,
     with_rfm: bool = False,
-    files_per_batch: int = 1,
+    files_per_batch: int = 1000,
 ) -> None:
     """Process every available file of the current extract, then stop.
 
     Progress lives in ``out_root/_checkpoint``; rerunning resumes there.
+    ``files_per_batch`` bounds what one micro-batch reads, not what is read.
     """
-    rules = cleaning.CleaningRules(fee_codes=cleaning.fee_code_list(extracts.read_fee_codes(spark, fee_codes_path)))
+    rules = cleaning.CleaningRules(extracts.read_fee_codes(spark, fee_codes_path))
     table = posixpath.join(out_root, "clean_lines")
     days_path = posixpath.join(out_root, "rfm_days")
     customers_path = posixpath.join(out_root, "rfm_customers")

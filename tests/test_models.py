@@ -74,3 +74,17 @@ def test_segments_assign_the_same_cluster_to_a_subset(spark, planted):
     assert sum(r["cost"] for r in rows) <= min(costs) * (1 + 1e-6)
     with pytest.raises(ValueError, match="f2"):
         clustering.assign_segments(planted.drop("f2"), seg)
+
+
+def test_kept_rounds_have_the_measured_loss(spark, planted):
+    feats = ["f0", "f1", "f2"]
+    vec = supervised.prepared_vectors(planted, feats, scaling.fit_robust(planted, feats)).persist()
+    params = supervised.BoostParams(rounds=20, depth=3, rate=0.3)
+    for kind, label, loss in (("regression", "revenue", ["squared"]), ("classification", "churned", [])):
+        rows = vec.withColumn("label", F.col(label).cast("double"))
+        whole = supervised._estimator(kind, params, params.rounds, None).fit(rows)
+        kept = supervised.first_rounds(spark, whole, 7)
+        assert kept.getNumTrees == 7
+        measured = list(whole.evaluateEachIteration(rows, *loss))[:7]
+        assert list(kept.evaluateEachIteration(rows, *loss)) == pytest.approx(measured, rel=1e-12)
+        assert kept.featureImportances.size == 3

@@ -183,3 +183,15 @@ def test_cleaning_rules_compose_to_clean_transactions(spark, small_dir):
     assert chained.exceptAll(whole).count() == 0 and whole.exceptAll(chained).count() == 0
     cal, hold = cleaning.temporal_split(cleaning.assign_period(whole))
     assert cal.count() + hold.count() <= whole.count()
+
+
+def test_code_tables_of_any_size_are_applied(spark):
+    from patronage.operators import cleaning
+
+    codes = spark.range(150_000).selectExpr("concat('fee', id) as stock_code").union(
+        spark.createDataFrame([(None,), ("FEE7",)], "stock_code string")
+    )
+    tx = spark.createDataFrame([(1, "Fee149999"), (2, "cup"), (3, None), (4, "FEE7")], "line int, stock_code string")
+    assert sorted(r["line"] for r in cleaning.drop_non_products(tx, codes).collect()) == [2, 3]
+    marked = {r["line"]: r["non_product"] for r in cleaning.mark_non_products(tx, codes).collect()}
+    assert marked == {1: True, 2: False, 3: False, 4: True}

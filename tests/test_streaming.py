@@ -30,7 +30,7 @@ def test_stream_keeps_first_arrival_across_batches(spark):
     fees = os.path.join(folder, "fee_codes")
     spark.createDataFrame([("POST", "postage")], extracts.FEE_CODE_SCHEMA).write.parquet(fees)
     out = os.path.join(folder, "out")
-    incremental.run_clean_stream(spark, flat, fees, out, with_rfm=True)
+    incremental.run_clean_stream(spark, flat, fees, out, with_rfm=True, files_per_batch=1)
     got = incremental.clean_table(spark, out).orderBy("invoice").collect()
     assert [r["invoice"] for r in got] == ["1001", "1004"]
     assert float(got[0]["price"]) == 1.5
@@ -40,7 +40,7 @@ def test_stream_keeps_first_arrival_across_batches(spark):
     rfm = {r["customer_id"]: r for r in incremental.current_rfm(spark, out).collect()}
     assert rfm[7]["frequency"] == 0 and 8 not in rfm
     batch = cleaning.clean_transactions(
-        extracts.load_current(spark, flat, with_order=True), cleaning.CleaningRules(fee_codes=("POST",))
+        extracts.load_current(spark, flat, with_order=True), cleaning.CleaningRules(extracts.read_fee_codes(spark, fees))
     )
     assert sorted(r["invoice"] for r in batch.collect()) == ["1001", "1004"]
 
