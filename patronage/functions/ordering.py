@@ -6,38 +6,25 @@ values.  ``ordered_prefix`` gives every row of a table its global position
 and running sums.  A plain window would put a whole group, or the whole
 table, in one task; a wholesale account may hold a third of all invoices.
 
-Both cut the ordering into contiguous slices with a deterministic rule,
-number rows within each slice with a window, and turn local numbers into
-global ones with per-slice offsets (one small row per slice).  The slice of
-a row depends only on its values, so every branch of the plan that
-recomputes it agrees, including after a lost executor.
+Both cut the ordering into contiguous slices, number rows within each slice
+with a window, and turn local numbers into global ones with per-slice offsets
+(one small row per slice).
 
 * Within a group, the slice is a time bucket of the first ordering column
   (an hour by default), so a hot customer spreads over thousands of
   (customer, hour) groups.
-* Globally, slice boundaries are sampled once on the driver (a bounded
-  sample of ordering keys) and applied as a column expression.
+* Globally, the slices are Spark's own range partitions, as many as the
+  session shuffles into.  Rows are checkpointed with their slice, so the input
+  is computed once and a lost executor moves no boundary.
 """
 
 from __future__ import annotations
 
-import functools
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.sources.storage import ensure_checkpoint_dir
 
-# Rows sampled per slice when choosing global slice boundaries, and the
-# largest number of global slices.
-SAMPLE_PER_SLICE = 20
-MAX_SLICES = 256
-
-
-def _partitions(df: DataFrame) -> int:
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), 1)
-
-
 # Lookup tables up to this many rows are broadcast to the large side.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -126,59 +113,6 @@ def sequence_within(
     return out.drop(*drop)
 
 
-def _before(keys: list[str], desc: list[bool], bound: tuple) -> Column:
-    """True when ``bound`` sorts strictly before the row (nulls first ascending)."""
-    result = None
-    for i in range(len(keys) - 1, -1, -1):
-        k, v = F.col(keys[i]), bound[i]
-        if v is None:
-            later = k.isNotNull() if not desc[i] else F.lit(False)
-        else:
-            later = F.coalesce((k < F.lit(v)) if desc[i] else (k > F.lit(v)), F.lit(desc[i]) & k.isNull())
-        same = k.eqNullSafe(F.lit(v))
-        result = later if result is None else (later | (same & result))
-    return result
-
-
-def _compare(desc: list[bool]):
-    def cmp(a, b):
-        for x, y, d in zip(a, b, desc):
-            if x == y:
-                continue
-            if x is None:
-                return 1 if d else -1
-            if y is None:
-                return -1 if d else 1
-            r = -1 if x < y else 1
-            return -r if d else r
-        return 0
-
-    return functools.cmp_to_key(cmp)
-
-
-def _sample_bounds(df: DataFrame, keys: list[str], desc: list[bool], n: int) -> list[tuple]:
-    """Boundaries cutting a bounded sample of the keys into ``n`` equal runs.
-
-    The sample is the ``n * SAMPLE_PER_SLICE`` rows first in hash order of
-    their keys: one distributed top-k job, deterministic, and no count.
-    """
-    if n <= 1:
-        return []
-    want = n * SAMPLE_PER_SLICE
-    hashed = df.select(*keys).withColumn("_r", F.xxhash64(*[F.col(k) for k in keys]))
-    rows = hashed.orderBy("_r").limit(want).drop("_r").collect()
-    if len(rows) < want:
-        return []
-    ordered = sorted((tuple(r) for r in rows), key=_compare(desc))
-    step = len(ordered) / n
-    bounds: list[tuple] = []
-    for i in range(1, n):
-        b = ordered[min(int(i * step), len(ordered) - 1)]
-        if not bounds or b != bounds[-1]:
-            bounds.append(b)
-    return bounds
-
-
 def ordered_prefix(
     df: DataFrame,
     keys: list[str],
@@ -196,13 +130,9 @@ def ordered_prefix(
     sums = sums or {}
     desc = descending or [False] * len(keys)
     staged = df.withColumns({"_v_" + k: (F.col(v) if isinstance(v, str) else v) for k, v in sums.items()})
-    n = min(_partitions(df) * 4, MAX_SLICES)
-    bounds = _sample_bounds(staged, keys, desc, n)
-    slice_no = F.lit(0)
-    for b in bounds:
-        slice_no = slice_no + F.when(_before(keys, desc, b), 1).otherwise(0)
-    sliced = staged.withColumn("_slice", slice_no)
     sort = [F.col(k).desc_nulls_last() if d else F.col(k).asc_nulls_first() for k, d in zip(keys, desc)]
+    ensure_checkpoint_dir(df.sparkSession)
+    sliced = staged.repartitionByRange(*sort).withColumn("_slice", F.spark_partition_id()).checkpoint()
     local = Window.partitionBy("_slice").orderBy(*sort)
     upto = local.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     numbered = sliced.withColumn("_pos", F.row_number().over(local))

@@ -47,6 +47,12 @@ def exact_quantiles(
     return _ranked_quantiles(values, by, probs)
 
 
+def median(df: DataFrame, value: str, out: str) -> DataFrame:
+    """One row with the exact median of a column; null without values."""
+    middle = exact_quantiles(df, value, [0.5]).select(F.get("q", F.lit(0)).alias(out))
+    return middle.groupBy().agg(F.max(out).alias(out))
+
+
 def _ranked_quantiles(values: DataFrame, by: list[str], probs: list[float]) -> DataFrame:
     counts = values.groupBy(*by, "_v").agg(F.count(F.lit(1)).alias("cnt"))
     ranked = ordered_prefix(counts, [*by, "_v"], sums={"_upto": "cnt"})

@@ -200,12 +200,16 @@ def classification_report(df: DataFrame, cut, score: str = "score", label: str =
     return c.select(F.inline(rows))
 
 
-def churn_metrics(df: DataFrame, score: str, label: str = "churned") -> dict:
-    """AUC, Youden threshold, churn F1 and accuracy of one score (driver-side numbers)."""
+def churn_metrics(df: DataFrame, score: str, label: str = "churned", cut: float | None = None) -> dict:
+    """AUC, threshold, and churn figures at that threshold, for one score.
+
+    The threshold is ``cut``, or else the Youden threshold of these rows.
+    """
     scored = df.select(F.col(score).alias("score"), F.col(label).alias("label"))
     auc = roc_auc(scored).first()["auc"]
-    youden = youden_threshold(scored).first()
-    cut = youden["threshold"] if youden is not None else None
+    if cut is None:
+        youden = youden_threshold(scored).first()
+        cut = youden["threshold"] if youden is not None else None
     report = {r["row"]: r for r in classification_report(scored, F.lit(cut)).collect()}
     return {
         "auc": auc,

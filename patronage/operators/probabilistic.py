@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from patronage.sources.storage import ship_package
 from patronage.functions.columns import safe_div
 from patronage.functions.ordering import with_scalars
+from patronage.functions.quantiles import median
 
 # Annual discount rate and the monthly rate it implies.
 ANNUAL_DISCOUNT = 0.10
@@ -394,14 +395,15 @@ def decile_calibration(df: DataFrame, pred: str, actual: str, q: int = 10) -> Da
 def alive_summary(df: DataFrame, threshold: float = 0.5) -> DataFrame:
     alive = F.col("p_alive") > threshold
     hf = F.col("holdout_frequency").cast("double")
-    return df.agg(
+    stats = df.agg(
         F.avg("p_alive").alias("mean_p_alive"),
-        F.median("p_alive").alias("median_p_alive"),
         F.count_if(alive).cast("bigint").alias("alive_customers"),
         F.avg(F.when(alive, hf)).alias("alive_mean_holdout"),
         F.count_if(~alive).cast("bigint").alias("dead_customers"),
         F.avg(F.when(~alive, hf)).alias("dead_mean_holdout"),
     )
+    mean, *others = stats.columns
+    return with_scalars(stats, median(df, "p_alive", "median_p_alive")).select(mean, "median_p_alive", *others)
 
 
 def independence_check(rfm: DataFrame, limit: float = 0.3) -> DataFrame:

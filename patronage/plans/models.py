@@ -247,6 +247,8 @@ def evaluate_models(spark: SparkSession, source_dir: str) -> DataFrame:
     preds, _, _ = _predictions_frame(run)
     preds = preds.persist()
     rows = []
+    # Each score's threshold, chosen on all customers, also judges the validation customers.
+    cuts: dict[str, float] = {}
     try:
         for subset, rev_cond, churn_cond in [
             ("all", F.lit(True), F.lit(True)),
@@ -261,12 +263,11 @@ def evaluate_models(spark: SparkSession, source_dir: str) -> DataFrame:
             cv = preds.where(churn_cond)
             aucs = {}
             for model, score in [("baseline_churn", F.round(1 - F.col("p_alive"), 10)), ("ml_churn", F.round("churn_probability_ml", 10))]:
-                m = evaluation.churn_metrics(cv.withColumn("s", score), "s")
+                m = evaluation.churn_metrics(cv.withColumn("s", score), "s", cut=cuts.get(model))
+                cuts[model] = m["threshold"]
                 aucs[model] = m["auc"]
-                rows += [
-                    (model, subset, k, None if m[k] is None else float(m[k]))
-                    for k in ("auc", "threshold", "precision", "recall", "f1_churn", "accuracy")
-                ]
+                named = {"auc": "auc", "precision": "precision", "recall": "recall", "f1": "f1_churn", "accuracy": "accuracy"}
+                rows += [(model, subset, k, None if m[v] is None else float(m[v])) for k, v in named.items()]
             for metric in ("mae", "rmse"):
                 b, c = reg["probabilistic"][metric], reg["ml_revenue"][metric]
                 rows.append(("comparison", subset, metric + "_gain_pct", (b - c) / b * 100 if b else None))

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import finite_or_zero
+from patronage.functions.ordering import with_scalars
+from patronage.functions.quantiles import median
 from patronage.operators import behavior, evaluation, probabilistic, rfm
 from patronage.plans.context import Run
 from patronage.plans.features import customer_table
@@ -111,11 +113,11 @@ def probabilistic_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
         F.avg(F.when(rev > 0, F.abs(clv - rev) / rev)).alias("clv_mape"),
         F.avg(clv).alias("clv_mean_predicted"),
         F.avg(rev).alias("clv_mean_actual"),
-        F.median(clv).alias("clv_median_predicted"),
-        F.median(rev).alias("clv_median_actual"),
         F.sum(clv).alias("clv_total_predicted"),
         F.sum(rev).alias("clv_total_actual"),
     )
+    stats = with_scalars(stats, median(df, "predicted_clv", "clv_median_predicted"))
+    stats = with_scalars(stats, median(df, "holdout_revenue", "clv_median_actual"))
     names = stats.columns
     rows = F.array(*[F.struct(F.lit(n).alias("metric"), F.col(n).cast("double").alias("value")) for n in names])
     return stats.select(F.inline(rows))
