@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -98,40 +98,14 @@ def _with_distance(rows: DataFrame, d: int) -> DataFrame:
     return rows.withColumn("_d2", sum((F.col(f"_z{i}") * F.col(f"_z{i}") for i in range(1, d)), F.col("_z0") * F.col("_z0")))
 
 
-def robust_distances(
-    rows: DataFrame,
-    group: Column,
-    values: Sequence[Column],
-    spread: Sequence[float],
-    share: float = 0.75,
-    steps: int = 4,
-    least: int = 200,
-) -> DataFrame:
-    """Add ``distance``: each row's squared Mahalanobis distance in its group.
-
-    Centre and covariance of a group are minimum-covariance-determinant
-    estimates.  From two fixed starts (medians with quartile ranges, and plain
-    moments) each step keeps the ``share`` of rows that lie nearest and takes
-    their moments; the start that ends with the smaller determinant counts.
-    ``spread`` is the least standard deviation of each value, which keeps the
-    covariance regular where most rows agree.  Distances are scaled so that
-    their median is that of a chi-square variable.
+def _estimates(points: DataFrame, spread: Sequence[float], share: float, steps: int) -> DataFrame:
+    """Centre ``_m``, covariance ``_c`` and number of rows ``_n`` for each ``_key``.
 
-    Groups of fewer than ``least`` rows are estimated together.  Rows with a null
-    value get a null distance.  Cut-offs come from quantile sketches and moments
-    from partial sums, so a group of any size spreads over all tasks.
+    ``points`` holds the key and the values ``_x``, none of them null.
     """
-    d = len(values)
+    d = len(spread)
     x, triangle = [f"_x{i}" for i in range(d)], [(i, j) for i in range(d) for j in range(i + 1)]
-    # JSON leaves nulls out, so every group has a key of its own that joins.
-    given = rows.withColumns({"_key": F.to_json(F.struct(group)), **dict(zip(x, values))})
-    sizes = given.groupBy("_key").agg((F.count("*") >= least).alias("_large"))
-    points = store(
-        given.join(sizes, "_key").withColumn("_key", F.when(F.col("_large"), F.col("_key")).otherwise(F.lit(""))).drop("_large")
-    )
-    complete = points.select("_key", *x).na.drop()
-    # Tables with a row for each group go to every task, unless there are very many.
-    by_group = F.broadcast if points.select("_key").distinct().count() <= MOST_BROADCAST else lambda table: table
+    by_group = _handed_out(points.select("_key").distinct())
 
     def moments(near: DataFrame, *keys: str) -> DataFrame:
         found = near.groupBy(*keys).agg(
@@ -140,7 +114,7 @@ def robust_distances(
         )
         return found.withColumns({f"_c{i}{i}": F.col(f"_c{i}{i}") + spread[i] ** 2 for i in range(d)})
 
-    quartiles = complete.groupBy("_key").agg(
+    quartiles = points.groupBy("_key").agg(
         *[F.percentile_approx(x[i], [0.25, 0.5, 0.75], 1000).alias(f"_q{i}") for i in range(d)]
     )
     central = quartiles.select(
@@ -153,11 +127,10 @@ def robust_distances(
             for i, j in triangle
         ],
     )
-    plain = moments(complete, "_key").withColumn("_start", F.lit(1))
+    plain = moments(points, "_key").withColumn("_start", F.lit(1))
     fits = store(_with_cholesky(central.unionByName(plain), d))
-    half = F.percentile_approx("_d2", 0.5, 10000)
     for _ in range(steps):
-        measured = _with_distance(complete.join(by_group(fits), "_key"), d).select("_key", "_start", *x, "_d2")
+        measured = _with_distance(points.join(by_group(fits), "_key"), d).select("_key", "_start", *x, "_d2")
         cut = measured.groupBy("_key", "_start").agg(F.percentile_approx("_d2", share, 10000).alias("_cut"))
         near = measured.join(by_group(cut), ["_key", "_start"]).where("_d2 <= _cut")
         better = store(_with_cholesky(moments(near, "_key", "_start"), d))
@@ -168,11 +141,72 @@ def robust_distances(
     best = store(
         fits.groupBy("_key").agg(F.min_by(F.struct(*fit_columns), F.struct(volume, F.col("_start"))).alias("_fit")).select("_key", "_fit.*")
     )
-    middle = _with_distance(complete.join(by_group(best), "_key"), d).groupBy("_key").agg(half.alias("_half"))
+    middle = _with_distance(points.join(by_group(best), "_key"), d).groupBy("_key").agg(
+        F.percentile_approx("_d2", 0.5, 10000).alias("_half"), F.count("*").alias("_n")
+    )
     # Wilson and Hilferty's approximation of the chi-square median.
-    scale = d * (1 - 2 / (9 * d)) ** 3
-    return _with_distance(points.join(by_group(best.join(middle, "_key")), "_key", "left"), d).select(
-        *rows.columns, (F.col("_d2") * scale / F.greatest("_half", F.lit(1e-12))).alias("distance")
+    scale = F.greatest("_half", F.lit(1e-12)) / (d * (1 - 2 / (9 * d)) ** 3)
+    return best.join(middle, "_key").select(
+        "_key", "_n", *[f"_m{i}" for i in range(d)], *[(F.col(f"_c{i}{j}") * scale).alias(f"_c{i}{j}") for i, j in triangle]
+    )
+
+
+def _handed_out(groups: DataFrame) -> Callable[[DataFrame], DataFrame]:
+    """Send tables with a row for each group to every task, unless there are very many."""
+    return F.broadcast if groups.count() <= MOST_BROADCAST else lambda table: table
+
+
+def robust_distances(
+    rows: DataFrame,
+    groups: Sequence[str],
+    values: Sequence[Column],
+    spread: Sequence[float],
+    share: float = 0.75,
+    steps: int = 4,
+    prior: float = 20.0,
+) -> DataFrame:
+    """Add ``distance``: each row's squared Mahalanobis distance in its group.
+
+    ``groups`` are columns from wide to narrow; each one divides the groups of those
+    before it.  Centre and covariance of a group are minimum-covariance-determinant
+    estimates.  From two fixed starts (medians with quartile ranges, and plain
+    moments) each step keeps the ``share`` of rows that lie nearest and takes
+    their moments; the start that ends with the smaller determinant counts.
+    ``spread`` is the least standard deviation of each value, which keeps the
+    covariance regular where most rows agree.  Covariances are scaled so that
+    the median distance is that of a chi-square variable.
+
+    An estimate from n rows is mixed with that of the next wider group, and the
+    widest with that of all rows.  Its own weight is n^2 / (n^2 + ``prior``^2):
+    a few rows lean on the wider group, whose scatter between groups fades
+    before it can hide what is odd in a larger one.
+
+    Rows with a null value get a null distance.  Cut-offs come from quantile
+    sketches and moments from partial sums, so a group of any size spreads over
+    all tasks.
+    """
+    d = len(values)
+    x = [f"_x{i}" for i in range(d)]
+    fit_columns = [*[f"_m{i}" for i in range(d)], *[f"_c{i}{j}" for i in range(d) for j in range(i + 1)]]
+    # JSON leaves nulls out, so every group has a key of its own that joins.
+    keys = {f"_k{k}": F.to_json(F.struct(*groups[:k])) if k else F.lit("") for k in range(len(groups) + 1)}
+    points = store(rows.withColumns({**keys, **dict(zip(x, values))}))
+    complete = points.select(*keys, *x).na.drop()
+    fits, wider = None, ""
+    for key in keys:
+        own = _estimates(complete.select(F.col(key).alias("_key"), *x), spread, share, steps).withColumnRenamed("_key", key)
+        if fits is not None:
+            weight = F.col("_n") ** 2 / (F.col("_n") ** 2 + prior**2)
+            around = complete.select(key, wider).distinct().join(by_group(fits), wider).select(
+                key, *[F.col(c).alias(f"_w{c}") for c in fit_columns]
+            )
+            own = own.join(around, key).select(
+                key, *[(weight * F.col(c) + (1 - weight) * F.col(f"_w{c}")).alias(c) for c in fit_columns]
+            )
+        fits, wider = store(own.select(key, *fit_columns)), key
+        by_group = _handed_out(fits)
+    return _with_distance(points.join(by_group(_with_cholesky(fits, d)), wider, "left"), d).select(
+        *rows.columns, F.col("_d2").alias("distance")
     )
 
 
@@ -182,8 +216,9 @@ def judge_documents(docs: DataFrame, limit: float = 100.0) -> DataFrame:
     Adds the statistics of ``with_text_statistics``, ``base_failed`` (fewer
     than 10 words, or over a fifth of them in repeated windows), ``distance``
     and ``kept``.  Robust estimates come from the documents that pass the base
-    rule; of these, a distance above ``limit`` rejects.  Null languages and
-    sources form groups of their own.  All rows and columns stay; input
+    rule; of these, a distance above ``limit`` rejects.  Sources with few documents
+    are judged more by their language.  Null languages and sources form groups of
+    their own.  All rows and columns stay; input
     columns with the added names are replaced.
     """
     # Averages of short texts vary most; PRIOR_WORDS ordinary words are added to each.
@@ -205,7 +240,7 @@ def judge_documents(docs: DataFrame, limit: float = 100.0) -> DataFrame:
     ]
     measured = robust_distances(
         described,
-        F.struct("lang", "source"),
+        ("lang", "source"),
         [F.when(passed, value) for value in values],
         spread=(0.5, 0.05, 0.1, 0.1, 0.1),
     )

@@ -49,3 +49,15 @@ def test_equal_rows_are_kept(spark):
 
 def test_empty_table(spark):
     assert judge_documents(as_documents(spark, [])).count() == 0
+
+
+def test_small_sources_are_judged_by_their_own_rows(spark):
+    marked = lambda i: re.sub(r"(\w) ", r"\1$$%% ", prose(i, 100))
+    plain = [(i, prose(i, 60 + i % 90), "en", "prose", 0) for i in range(180)]
+    tables = [(1000 + i, marked(i), "en", "tables", 0) for i in range(180)]
+    # Ordinary among tables, but not where it stands.
+    odd = [(2000 + i, marked(500 + i), "en", "prose", 0) for i in range(3)]
+    found = judge_documents(spark.createDataFrame([*plain, *tables, *odd], SCHEMA)).collect()
+    kept = {r["doc_id"] for r in found if r["kept"]}
+    assert not kept & set(range(2000, 2003))
+    assert len(kept) >= 355
