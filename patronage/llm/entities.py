@@ -9,27 +9,35 @@ from typing import NamedTuple
 
 # Titles that announce a person's name, by gender.
 TITLES = {
-    "m": ("Mr", "Herr", "Monsieur", "Señor", "Sr", "Господин", "г-н"),
+    "m": ("Mr", "Herr", "Herrn", "Monsieur", "Señor", "Sr", "Господин", "г-н"),
     "f": ("Mrs", "Ms", "Miss", "Frau", "Madame", "Mme", "Señora", "Sra", "Госпожа", "г-жа"),
+    "n": ("Dr", "Prof", "Doctor", "Professor", "Доктор", "Профессор"),
 }
 # Given names by script and gender.
 GIVEN = {
     ("latin", "m"): ("Adam", "Bruno", "David", "Emil", "Felix", "Hugo", "Leon", "Martin", "Oscar", "Paul"),
     ("latin", "f"): ("Alma", "Clara", "Diana", "Elena", "Emma", "Irene", "Julia", "Laura", "Nora", "Sara"),
+    ("latin", "n"): ("Alex", "Charlie", "Jamie", "Jordan", "Kim", "Noel", "Robin", "Sam", "Sascha", "Toni"),
     ("cyrillic", "m"): ("Антон", "Борис", "Денис", "Егор", "Иван", "Максим", "Олег", "Павел"),
     ("cyrillic", "f"): ("Алина", "Вера", "Дарья", "Елена", "Ирина", "Мария", "Ольга", "Софья"),
+    ("cyrillic", "n"): ("Валя", "Женя", "Саша", "Слава", "Шура"),
 }
 # Consonants and vowels that made-up surnames alternate.
 SOUNDS = {"latin": ("bdfgklmnprstv", "aeiou"), "cyrillic": ("бвгдклмнпрст", "аеиоу")}
 
 _TITLE = "|".join(sorted((re.escape(t) for ts in TITLES.values() for t in ts), key=len, reverse=True))
+_LOWER = "".join(c for c in map(chr, range(0x61, 0x530)) if c.islower())
+# Initials, or a capitalised word with its hyphens and apostrophes but no possessive s.
+_WORD = rf"(?:(?:[^\W\d_{_LOWER}]\.-?)+|[^\W\d_{_LOWER}][^\W\d_]*(?:['’-](?!s\b)[^\W\d_]+)*)"
+_PARTICLE = "(?:van|von|vom|zu|zur|der|den|de|del|la|las|los|du|des|le|di|da|dos|y|bin|al) "
+NAME_WORD = re.compile(rf"(?<!\S){_WORD}")
 # Groups are named for what they hold.
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})"
     r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
     r"|(?<![\w-])(?P<card>[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?![\w-]*\d)"
     r"|(?<![\w+.])(?P<phone>\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4})(?!\d|[.-]\d)"
-    rf"|(?<!\w)(?P<title>{_TITLE})\.? (?P<name>[^\W\d_a-zа-я][^\W\d_]+(?: [^\W\d_a-zа-я][^\W\d_]+)?)",
+    rf"|(?<!\w)(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )*(?P<name>(?:{_PARTICLE})*{_WORD}(?: (?:{_PARTICLE})*{_WORD})*)",
 )
 # What Spark can look for first: every text with an entity has one of these.
 HINT = rf"@|[0-9]{{3}}|[0-9]\.[0-9]|(?:{_TITLE})\.? "
@@ -59,23 +67,48 @@ def _luhn(digits: str) -> int:
 
 
 def find_entities(text: str) -> Iterator[Entity]:
-    """E-mail and IPv4 addresses, card and phone numbers, and names after a title, in order.
+    """E-mail and IPv4 addresses, card and phone numbers, and names, in order.
 
-    ``value`` is the same however an entity is written: digits without
+    A name is found after a title, and then wherever the text has one of its words
+    again.  ``value`` is the same however an entity is written: digits without
     punctuation, addresses in lower case.  Each word of a name is an entity of
     its own, so a surname keeps its stand-in with and without a given name.
     """
+    found = list(_announced(text))
+    names: dict[str, Entity] = {}
+    for e in found:
+        if e.kind.startswith(("given", "surname")) and e.end - e.start > 1 and not e.value.endswith("."):
+            for written in (text[e.start : e.end], e.value.upper(), e.value.title()):
+                names.setdefault(written, e)
+    if not names:
+        yield from found
+        return
+    again = re.compile(rf"(?<!\w)(?:{'|'.join(map(re.escape, sorted(names, key=len, reverse=True)))})(?!\w)")
+    at = 0
+    for e in [*found, None]:
+        for m in again.finditer(text, at, e.start if e else len(text)):
+            yield Entity(names[m[0]].kind, names[m[0]].value, *m.span())
+        if e:
+            yield e
+            at = e.end
+
+
+def _announced(text: str) -> Iterator[Entity]:
+    """What shows by its form or by a title ahead."""
     for found in PATTERN.finditer(text):
         kind = found.lastgroup
         start, end = found.span(kind)
         raw = found[kind]
         if kind == "name":
             gender = next(g for g, titles in TITLES.items() if found["title"] in titles)
-            script = "cyrillic" if "а" <= raw[-1].lower() <= "я" else "latin"
-            words = raw.split(" ")
-            if len(words) == 2:
-                yield Entity(f"given {script} {gender}", words[0].lower(), start, start + len(words[0]))
-            yield Entity(f"surname {script}", words[-1].lower(), end - len(words[-1]), end)
+            script = "cyrillic" if re.search("[а-яё]", raw.lower()) else "latin"
+            words = list(NAME_WORD.finditer(raw))
+            for i, word in enumerate(words):
+                given = word[0].endswith(".") or i == 0 and len(words) > 1
+                yield Entity(
+                    f"given {script} {gender}" if given else f"surname {script}",
+                    word[0].lower(), start + word.start(), start + word.end(),
+                )
         elif kind in ("card", "phone"):
             digits = re.sub(r"\D", "", raw)
             if kind == "phone":

@@ -58,5 +58,20 @@ def test_entity_positions():
     ]
 
 
+def test_whole_names_and_later_mentions():
+    # All names are made up for the test.
+    texts = {
+        "Mr John Smith came. Smith said so, and SMITH's dog": ["John", "Smith", "Smith", "SMITH"],
+        "Señora María García López vive": ["María", "García", "López"],
+        "Mr Smith-Jones and Mr O'Brien": ["Smith-Jones", "O'Brien"],
+        "Mr J. Smith, Dr Weber, Herr Prof. Dr. Emil von Kurz": ["J.", "Smith", "Weber", "Emil", "Kurz"],
+        "Herr über allem": [],
+    }
+    for text, names in texts.items():
+        assert [text[e.start : e.end] for e in find_entities(text)] == names
+    first, again = [e for e in find_entities("Mr John Smith came. Smith said") if e.value == "smith"]
+    assert first.kind == again.kind
+
+
 def test_empty_table(spark):
     assert replace_personal_data(as_documents(spark, []), "key").count() == 0
