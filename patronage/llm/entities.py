@@ -31,16 +31,24 @@ _LOWER = "".join(c for c in map(chr, range(0x61, 0x530)) if c.islower())
 _WORD = rf"(?:(?:[^\W\d_{_LOWER}]\.-?)+|[^\W\d_{_LOWER}][^\W\d_]*(?:['’-](?!s\b)[^\W\d_]+)*)"
 _PARTICLE = "(?:van|von|vom|zu|zur|der|den|de|del|la|las|los|du|des|le|di|da|dos|y|bin|al) "
 NAME_WORD = re.compile(rf"(?<!\S){_WORD}")
+# Country codes of two digits; 1 and 7 have one, all others three.
+TWO_DIGIT_CODES = frozenset(
+    "20 27 30 31 32 33 34 36 39 40 41 43 44 45 46 47 48 49 51 52 53 54 55 56 57 58 60 61 62 63 64 65 66 81 82 84 86 90 91 92 93 94 95 98".split()
+)
 # Groups are named for what they hold.
 PATTERN = re.compile(
     r"(?P<email>[\w.+-]+@[\w-]+(?:\.[\w-]+)*\.[^\W\d_]{2,})"
     r"|(?<![\w.])(?P<ip>(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d))(?![\w]|\.\d)"
-    r"|(?<![\w-])(?P<card>[3-6]\d{3}(?:[ -]?\d{4}){2}[ -]?\d{1,7})(?![\w-]*\d)"
-    r"|(?<![\w+.])(?P<phone>\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4})(?!\d|[.-]\d)"
+    r"|(?<![\w+-])(?P<card>[2-68]\d{3}(?:[ -]?\d{6}[ -]?\d{4,5}|[ -]\d{13}|(?:[ -]?\d{4}){2}[ -]?(?:\d{4}[ -]\d{3}|\d{1,7})))(?![\w-]*\d)"
+    # North American numbers, others after a plus sign, then French, Spanish and German groupings.
+    r"|(?<![\w+.])(?P<phone>\+?(?:\d{1,3}[ .-]?)?(?:\(\d{3}\)|\d{3})[ .-]?\d{3}[ .-]\d{4}(?!\d|[.-]\d)"
+    r"|\+1(?:[ .-]?\(?\d\)?){10}(?!\d|[.-]\d)|\+(?=[2-9])(?:[ ./-]?\(?\d\)?){8,15}(?!\d)"
+    r"|0\d(?:[ .-]\d{2}){4}(?!\d|[.-]\d)|[6-9]\d{2}(?:[ .-]\d{3}[ .-]\d{3}|(?:[ .-]\d{2}){3})(?!\d|[.-]\d| \d{3})|[89]\d \d{3} \d{2} \d{2}(?!\d|[.-]\d| \d{3})"
+    r"|(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{4,8}(?:[ -]\d{2,4})?(?!\d|[.-]\d))"
     rf"|(?<!\w)(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )*(?P<name>(?:{_PARTICLE})*{_WORD}(?: (?:{_PARTICLE})*{_WORD})*)",
 )
 # What Spark can look for first: every text with an entity has one of these.
-HINT = rf"@|[0-9]{{3}}|[0-9]\.[0-9]|(?:{_TITLE})\.? "
+HINT = rf"@|[0-9]{{3}}|\+[0-9]|[0-9]{{2}}[ .-][0-9]{{2}}|[0-9]\.[0-9]|(?:{_TITLE})\.? "
 
 
 class Entity(NamedTuple):
@@ -51,16 +59,31 @@ class Entity(NamedTuple):
 
 
 def _is_card(digits: str) -> bool:
-    """Issuer ranges of the large card schemes, and the Luhn check digit."""
+    """Issuer ranges of the card schemes with their lengths, and the Luhn check digit."""
+    four = int(digits[:4])
     lengths = (
         (13, 16, 19) if digits[0] == "4"
         else (15,) if digits[:2] in ("34", "37")
-        else (16,) if "51" <= digits[:2] <= "55" or digits[:2] == "65" or digits[:4] == "6011"
+        else (16,) if 5100 <= four <= 5599 or 2221 <= four <= 2720
+        else range(14, 20) if 3000 <= four <= 3059 or four == 3095 or digits[:2] in ("36", "38", "39")
+        else range(16, 20) if 3528 <= four <= 3589 or four == 6011 or 6440 <= four <= 6599 or digits[:2] in ("62", "81")
         else ()
     )
     return len(digits) in lengths and _luhn(digits) == 0
 
 
+def _own_digits(raw: str) -> int:
+    """How many last digits of a phone number are left without country code and trunk zero."""
+    digits = re.sub(r"\D", "", raw)
+    # North American area codes have no trunk zero to leave out.
+    if raw.startswith("+1") or re.search(r"\d{3}\)?[ .-]?\d{3}[ .-]\d{4}$", raw):
+        return 10
+    if not raw.startswith("+"):
+        return len(digits) - (digits[0] == "0")
+    code = 1 if digits[0] == "7" else 2 if digits[:2] in TWO_DIGIT_CODES else 3
+    return len(digits) - code - (digits[code] == "0" and digits[:2] != "39")
+
+
 def _luhn(digits: str) -> int:
     total = sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits)))
     return total % 10
@@ -113,10 +136,14 @@ def _announced(text: str) -> Iterator[Entity]:
             digits = re.sub(r"\D", "", raw)
             if kind == "phone":
                 # The country code stays, so a number is the same with and without it.
-                own = [m.start() for m in re.finditer(r"\d", raw)][-10]
-                yield Entity(kind, digits[-10:], start + own, end)
+                n = _own_digits(raw)
+                own = [m.start() for m in re.finditer(r"\d", raw)][-n]
+                yield Entity(kind, digits[-n:], start + own, end)
             elif _is_card(digits):
                 yield Entity(kind, digits, start, end)
+            elif raw[-4] in " -" and _is_card(digits[:-3]):
+                # The last three digits are a number of their own.
+                yield Entity(kind, digits[:-3], start, end - 4)
         else:
             yield Entity(kind, raw.lower(), start, end)
 
@@ -149,11 +176,11 @@ def surrogate(key: bytes, kind: str, value: str, attempt: int) -> str:
     if kind == "ip":
         return ".".join(str(n) for n in (11 + draw(89), draw(256), draw(256), 1 + draw(254)))
     if kind == "card":
-        body = value[:2 if value[0] != "6" else 4]
+        body = value[: 2 if value[0] in "45" or value[:2] in ("34", "37") else 4]
         body += digits(len(value) - len(body) - 1)
         return body + str(-_luhn(body + "0") % 10)
     if kind == "phone":
-        return str(2 + draw(8)) + digits(9)
+        return str(2 + draw(8)) + digits(len(value) - 1)
     part, script, *gender = kind.split(" ")
     if part == "given":
         names = GIVEN[script, gender[0]]

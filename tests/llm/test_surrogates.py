@@ -5,7 +5,7 @@ import re
 from conftest import as_documents
 from pyspark.sql import functions as F
 
-from patronage.llm.entities import _luhn, find_entities
+from patronage.llm.entities import HINT, _is_card, _luhn, find_entities, surrogate
 from patronage.llm.surrogates import assign_surrogates, replace_personal_data
 
 # All names, addresses and numbers here are made up for the tests.
@@ -73,5 +73,26 @@ def test_whole_names_and_later_mentions():
     assert first.kind == again.kind
 
 
+def test_phone_and_card_forms():
+    # All numbers are made up for the test or come from the schemes' public test cards.
+    phones = {
+        "+12125550147": "2125550147", "(212) 555-0147": "2125550147", "+49 30 1234567": "301234567", "030 1234567": "301234567",
+        "+49 (0)30 1234567": "301234567", "+33 1 23 45 67 89": "123456789", "01 23 45 67 89": "123456789",
+        "+34 912 345 678": "912345678", "912 34 56 78": "912345678",
+    }
+    for written, value in phones.items():
+        assert [(e.kind, e.value) for e in find_entities(f"call {written}, please")] == [("phone", value)], written
+        assert re.search(HINT, written)
+    cards = (
+        "2223 0031 2200 3222", "3782 822463 10005", "3056 930902 5904", "3530 1113 3330 0000", "6200 0000 0000 0005", "4111111111111111",
+    )
+    for written in cards:
+        assert [(e.kind, e.value) for e in find_entities(f"paid {written}.")] == [("card", written.replace(" ", ""))], written
+        value = written.replace(" ", "")
+        assert _is_card(surrogate(b"key", "card", value, 0))
+    assert [e.value for e in find_entities("4111 1111 1111 1111 200 items")] == ["4111111111111111"]
+    assert not list(find_entities("1234 5678 9012 3456, 2024-01-15, 10 000 and 1.2.3"))
+
+
 def test_empty_table(spark):
     assert replace_personal_data(as_documents(spark, []), "key").count() == 0
