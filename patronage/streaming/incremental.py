@@ -26,6 +26,7 @@ import posixpath
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from patronage.functions.ordering import with_scalars
 from patronage.operators import cleaning, rfm
@@ -62,6 +63,16 @@ def _is_file(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath) and fs.getFileStatus(hpath).isFile())
 
 
+def file_stream(spark: SparkSession, path: str, schema: StructType | str, files_per_batch: int) -> DataFrame:
+    """Stream the Parquet files of a folder, or a single file, in the order of their arrival."""
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    if _is_file(spark, path):
+        # Streams watch folders: take the file's folder and that file name only.
+        folder, name = posixpath.split(path.rstrip("/"))
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
 def _key_match(left: DataFrame, right: DataFrame) -> F.Column:
     cond = None
     for k in cleaning.DUPLICATE_KEY:
@@ -128,13 +139,7 @@ def run_clean_stream(
     table = posixpath.join(out_root, "clean_lines")
     days_path = posixpath.join(out_root, "rfm_days")
     customers_path = posixpath.join(out_root, "rfm_customers")
-    reader = spark.readStream.schema(extracts.CURRENT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
-    if _is_file(spark, current_path):
-        # A single-file extract: watch its folder for that file name only.
-        folder, name = posixpath.split(current_path.rstrip("/"))
-        source = reader.option("pathGlobFilter", name).parquet(folder)
-    else:
-        source = reader.parquet(current_path)
+    source = file_stream(spark, current_path, extracts.CURRENT_SCHEMA, files_per_batch)
     stream = (
         source.select(
             *extracts.LINE_COLUMNS,
