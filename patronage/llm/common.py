@@ -36,17 +36,23 @@ def first_by_hash(rows: DataFrame, key: str, n: int, seed: int) -> DataFrame:
     return usable.where(place <= int(share * (1 << 53))).orderBy(place, key).limit(n)
 
 
+def fresh_folder(spark: SparkSession) -> str:
+    """A new path in the session's shared folder.
+
+    It lies in a folder named for the application, which can go when the
+    application has ended.
+    """
+    return posixpath.join(shared_root(spark), "patronage", "llm", spark.sparkContext.applicationId, uuid.uuid4().hex)
+
+
 def store(df: DataFrame) -> DataFrame:
     """Write a table to the session's shared folder and read it back.
 
     This cuts the lineage: the rows are computed once, and a lost executor
-    costs no more than reading them again.  Tables lie in a folder named for
-    the application, which can go when the application has ended.
+    costs no more than reading them again.
     """
     spark = df.sparkSession
-    path = posixpath.join(
-        shared_root(spark), "patronage", "llm", spark.sparkContext.applicationId, uuid.uuid4().hex
-    )
+    path = fresh_folder(spark)
     # Shuffle files would otherwise stay until the driver collects its garbage.
     before = spark.conf.get(CLEANUP)
     spark.conf.set(CLEANUP, "true")

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm import mixing, outliers, packing, quality, repeats, sharding, simhash, surrogates, topk
-from patronage.llm.common import count_words, store
+from patronage.llm import exact, lexical, merkle, mixing, outliers, packing, quality, repeats, sharding, simhash, surrogates, topk
+from patronage.llm.common import count_words, fresh_folder, store
 from patronage.llm.crf import ChainModel
 
 # Documents that score less are rejected.
@@ -120,3 +120,42 @@ def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
 
 def surrogate_key(spark: SparkSession) -> str:
     return spark.conf.get("spark.patronage.surrogateKey", "patronage")
+
+
+def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:
+    """A Merkle proof for every document, and what a changed text does to it.
+
+    Documents whose id has a CRC-32 divisible by 5, as text, are checked with A-Z
+    in lower case: ``folded_root`` then differs from ``root`` unless the text had none.
+    """
+    others = ["doc_id", "source", "lang", "n_chars"]
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    lowered = F.when(F.col("text").isNotNull(), exact.normalised("text"))
+    leaves = _table(spark, folder, "documents").select(
+        "doc_id", "source",
+        merkle.row_digest([*others, "text"]).alias("leaf"),
+        F.when(changed, merkle.row_digest([*others, lowered])).alias("changed_leaf"),
+    )
+    proven = merkle.build_manifest(leaves, group="source", order="doc_id", digest="leaf")
+    return proven.select(
+        "doc_id", "leaf", "subroot", "root",
+        F.sha2(merkle.siblings("proof").cast("binary"), 256).alias("proof_sha256"),
+        merkle.fold(F.coalesce("changed_leaf", "leaf"), "proof").alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of equal texts among all documents; A-Z counts as a-z.
+
+    Each call starts anew, as the folder's files may have been replaced.
+    """
+    found = exact.ExactDeduplicator(spark, f"{folder}/documents.parquet", fresh_folder(spark))
+    found.update()
+    return found.decisions().withColumnRenamed("digest", "text_sha256")
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 documents that rank highest for each ``benchmark`` item."""
+    index = lexical.build_index(_table(spark, folder, "documents").select("doc_id", "text"))
+    items = _table(spark, folder, "benchmark").select(F.col("item_id").alias("query_id"), "text")
+    return lexical.search(index, items, k=20).withColumnRenamed("query_id", "item_id")
