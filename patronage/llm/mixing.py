@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark import TaskContext
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.common import store
@@ -68,6 +70,46 @@ def round_pivotally(part: np.ndarray, size: np.ndarray, random: np.random.Genera
     return np.array(p), held
 
 
+def _plan(rows: DataFrame, weights: Sequence[float], share: float, most: float) -> DataFrame:
+    """One row for each source: its size, its target and how often a document is taken on average."""
+    sizes = {r["source"]: r["total"] for r in rows.groupBy("source").agg(F.sum("size").alias("total")).collect()}
+    targets = source_targets(sizes, weights, share, most)
+    return rows.sparkSession.createDataFrame(
+        [(name, sizes[name], float(targets[name]), targets[name] / (sizes[name] or 1)) for name in sizes],
+        "source string, source_size long, target double, _mean double",
+    )
+
+
+def _round_by_tree(open_rows: DataFrame, buckets: int, seed: int) -> DataFrame:
+    """Round ``_part`` of all rows, bucket by bucket, then what each bucket leaves open, until all are 0 or 1."""
+
+    def level(depth: int, last: bool):
+        def decide(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
+            group = group.sort_values(["doc_id", "size"], kind="stable")
+            source = [] if key[0] is None else list(key[0].encode())
+            random = np.random.default_rng([seed, depth, key[1], *source])
+            part, held = round_pivotally(group["_part"].to_numpy(), group["_mass"].to_numpy(float), random)
+            if held >= 0 and last:
+                part[held] = float(random.random() < part[held])
+            return group.assign(_part=part)
+
+        return decide
+
+    decided, depth = [], 0
+    while True:
+        last = buckets == 1
+        done = store(open_rows.groupBy("source", "_bucket").applyInPandas(level(depth, last), open_rows.schema))
+        decided.append(done.where("_part in (0, 1)"))
+        if last:
+            break
+        buckets, depth = -(-buckets // FAN_IN), depth + 1
+        open_rows = done.where("_part not in (0, 1)").withColumn("_bucket", F.pmod("_bucket", F.lit(buckets)).cast("long"))
+    out = decided[0]
+    for more in decided[1:]:
+        out = out.unionByName(more)
+    return out
+
+
 def mix_sources(
     rows: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 11
 ) -> DataFrame:
@@ -91,16 +133,7 @@ def mix_sources(
         "size", F.greatest(F.coalesce("size", F.lit(0)), F.lit(0)).cast("long")
     )
     items = store(rows.groupBy("doc_id", "source", "size").agg(F.count("*").alias("_rows")))
-    # One row for each source.
-    sizes = {
-        r["source"]: r["total"]
-        for r in items.groupBy("source").agg(F.sum(F.col("size") * F.col("_rows")).alias("total")).collect()
-    }
-    targets = source_targets(sizes, weights, share, most)
-    plan = rows.sparkSession.createDataFrame(
-        [(name, sizes[name], float(targets[name]), targets[name] / (sizes[name] or 1)) for name in sizes],
-        "source string, source_size long, target double, _mean double",
-    )
+    plan = _plan(items.select("source", (F.col("size") * F.col("_rows")).alias("size")), weights, share, most)
     buckets = -(-items.count() // BUCKET_ROWS) or 1
     # The plan has one row for each source.
     open_rows = (
@@ -113,34 +146,66 @@ def mix_sources(
             F.pmod(F.xxhash64("doc_id", "size", F.lit(seed)), F.lit(buckets)).cast("long").alias("_bucket"),
         )
     )
-
-    def level(depth: int, last: bool):
-        def decide(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-            group = group.sort_values(["doc_id", "size"], kind="stable")
-            source = [] if key[0] is None else list(key[0].encode())
-            random = np.random.default_rng([seed, depth, key[1], *source])
-            part, held = round_pivotally(group["_part"].to_numpy(), group["_mass"].to_numpy(float), random)
-            if held >= 0 and last:
-                part[held] = float(random.random() < part[held])
-            return group.assign(_part=part)
-
-        return decide
-
-    decided, depth = [], 0
-    while True:
-        last = buckets == 1
-        done = store(open_rows.groupBy("source", "_bucket").applyInPandas(level(depth, last), open_rows.schema))
-        decided.append(done.where("_part in (0, 1)"))
-        if last:
-            break
-        buckets, depth = -(-buckets // FAN_IN), depth + 1
-        open_rows = done.where("_part not in (0, 1)").withColumn("_bucket", F.pmod("_bucket", F.lit(buckets)).cast("long"))
-    copies = decided[0]
-    for more in decided[1:]:
-        copies = copies.unionByName(more)
+    copies = _round_by_tree(open_rows, buckets, seed)
     copies = copies.select(
         F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), F.col("size").alias("_size"),
         "source_size", "target", (F.col("_whole") + F.col("_part")).cast("long").alias("copies"),
     )
     same = rows["doc_id"].eqNullSafe(copies["_doc"]) & rows["source"].eqNullSafe(copies["_source"])
     return rows.join(copies, same & (rows["size"] == copies["_size"])).drop("_doc", "_source", "_size")
+
+
+def take_documents(
+    docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0, seed: int = 11
+) -> DataFrame:
+    """Mix documents like :func:`mix_sources`, without moving their texts.
+
+    Each task rounds the documents that it reads, source by source, and passes
+    them on; only the one that a source leaves open at its end waits for
+    others.  These few are combined by the tree.  Returns the documents'
+    columns, each row as often as it is taken.
+
+    Null and negative sizes count as 0, and a null source is a source.  Every row is
+    decided for itself, also where ids repeat.  What is taken depends on the
+    rows, the seed and how the table's files are split among tasks.
+    """
+    ship_package(docs.sparkSession)
+    columns = docs.columns
+    sized = docs.withColumn("_mass", F.greatest(F.coalesce(size, F.lit(0)), F.lit(0)).cast("double"))
+    plan = _plan(sized.select("source", F.col("_mass").cast("long").alias("size")), weights, share, most)
+    plan = plan.select(F.col("source").alias("_source"), F.floor("_mean").alias("_whole"), (F.col("_mean") % 1).alias("_part"))
+    planned = (
+        # One row for each source.
+        sized.join(F.broadcast(plan), sized["source"].eqNullSafe(plan["_source"])).drop("_source")
+        .withColumn("_row", F.monotonically_increasing_id())
+    )
+
+    def decide(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, random = None, np.random.default_rng([seed, TaskContext.get().partitionId()])
+        for batch in batches:
+            rows = pa.Table.from_batches([batch])
+            rows = rows if held is None else pa.concat_tables([held, rows]).combine_chunks()
+            part, mass = rows["_part"].to_numpy().copy(), rows["_mass"].to_numpy()
+            names, _ = pd.factorize(rows["source"].to_pandas(), use_na_sentinel=False)
+            is_open = np.zeros(len(rows), dtype=bool)
+            for name in range(names.max(initial=-1) + 1):
+                at = np.flatnonzero(names == name)
+                part[at], left = round_pivotally(part[at], mass[at], random)
+                if left >= 0:
+                    is_open[at[left]] = True
+            rows = rows.set_column(rows.schema.get_field_index("_part"), "_part", pa.array(part))
+            held = rows.filter(pa.array(is_open))
+            yield from rows.filter(pa.array(~is_open & (rows["_whole"].to_numpy() + part > 0))).to_batches()
+        if held is not None:
+            yield from held.to_batches()
+
+    decided = store(planned.mapInArrow(decide, planned.schema))
+    is_open = ~F.col("_part").isin(0.0, 1.0)
+    waiting = decided.where(is_open)
+    last = _round_by_tree(
+        waiting.select(F.col("_row").alias("doc_id"), "source", F.lit(0).alias("size"), "_mass", "_part", F.lit(0).cast("long").alias("_bucket")),
+        1, seed,
+    ).select(F.col("doc_id").alias("_row"), F.col("_part").alias("_last"))
+    rounded = waiting.join(last, "_row").withColumn("_part", F.col("_last")).select(decided.columns)
+    times = F.array_repeat(F.lit(0), (F.col("_whole") + F.col("_part")).cast("int"))
+    return decided.where(~is_open).unionByName(rounded).select(*columns, F.explode(times).alias("_time")).select(*columns)

@@ -67,3 +67,22 @@ def test_partitions_do_not_matter(rows):
 
 def test_empty_table(rows):
     assert mix_sources(rows.where("false")).count() == 0
+
+
+def test_documents_are_taken_without_losing_any_column(spark):
+    rows = spark.range(0, 6000, 1, 7).select(
+        (F.col("id") + 2**60).alias("doc_id"),
+        F.when(F.col("id") % 2 == 0, "big").when(F.col("id") % 3 == 0, F.lit(None)).otherwise("small").alias("source"),
+        F.repeat(F.lit("x"), F.pmod(F.xxhash64("id"), F.lit(300)).cast("int")).alias("text"),
+        F.lit(5).alias("part"),
+    )
+    odd = spark.createDataFrame([(None, "big", None, 1), (None, None, "", 2)], "doc_id long, source string, text string, part int")
+    docs = rows.unionByName(odd)
+    taken = mixing.take_documents(docs, F.length("text")).persist()
+    assert taken.columns == docs.columns
+    size = lambda table: {r[0]: r[1] or 0 for r in table.groupBy("source").agg(F.sum(F.length("text"))).collect()}
+    for source, target in source_targets(size(docs), (3, 1, 2), 1.5, 2).items():
+        assert abs(size(taken)[source] - target) < 300
+    times = taken.join(docs.where("doc_id is not null"), ["doc_id", "text"], "left_semi").groupBy("doc_id").count()
+    assert times.agg(F.max("count")).first()[0] == 2 and times.count() > 4000
+    assert mixing.take_documents(docs.where("false"), F.length("text")).isEmpty()
