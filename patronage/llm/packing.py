@@ -10,7 +10,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.tokens import BytePairTokenizer, default_ranks
+from patronage.llm.tokens import BytePairTokenizer, default_vocabulary
 from patronage.sources.storage import ship_package
 
 PIECES = (
@@ -88,7 +88,7 @@ def pack_documents(
     capacity: int = 2048,
     end_id: int = 1,
     waste: float = 0.01,
-    ranks: str | None = None,
+    vocabulary: str | None = None,
 ) -> DataFrame:
     """Tokenise ``doc_id`` and ``text`` and pack all tokens into sequences.
 
@@ -104,7 +104,7 @@ def pack_documents(
     A null or empty text is its end token alone.  Repeated rows are packed
     as often as they occur; other columns are ignored; no rows, no pieces.
     """
-    path = ranks or default_ranks()
+    path = vocabulary or default_vocabulary()
     ship_package(docs.sparkSession)
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

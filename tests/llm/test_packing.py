@@ -14,7 +14,6 @@ from patronage.llm.packing import cut_lengths, pack_documents
 @pytest.fixture(scope="module")
 def encode():
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     return lambda text: tokenizer.encode(text, add_special_tokens=False).ids
 
 
