@@ -98,7 +98,10 @@ def text_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
-    """What is left of every document without its repeated 400-byte strings."""
+    """What is left of every document without its repeated 400-byte strings.
+
+    ``text`` is the rest as text; a character that a cut has split shows as U+FFFD.
+    """
     cut = repeats.remove_repeats(_table(spark, folder, "documents"), length=400)
     return cut.select(
         "doc_id",
@@ -106,6 +109,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
         (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
