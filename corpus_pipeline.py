@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm.common import count_words, store
-from patronage.llm.mixing import mix_sources
+from patronage.llm.mixing import take_documents
 from patronage.llm.packing import pack_documents
 from patronage.llm.quality import score_quality
 from patronage.llm.queries import GOOD_SCORE, quality_model, surrogate_key
@@ -33,11 +33,11 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def keep_distinct(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document, that with the smallest id, of each near-duplicate group.
 
-    Of rows that repeat an id one stays.  Rows without an id have none to be
-    chosen by, so all of them stay.
+    Of rows that repeat an id and text one stays; other texts under a repeated
+    id stay too.  Rows without an id have none to be chosen by, so all of them stay.
     """
     first = near_duplicates(docs, shingle=3, distance=2).where("doc_id = component_id").select("doc_id").distinct()
-    chosen = docs.select(*COLUMNS).join(first, "doc_id").dropDuplicates(["doc_id"]).select(*COLUMNS)
+    chosen = docs.select(*COLUMNS).join(first, "doc_id").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
     return chosen.unionByName(docs.where("doc_id is null").select(*COLUMNS))
 
 
@@ -48,10 +48,11 @@ def replace_private(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop, keep or repeat documents so that sources meet their target sizes in words."""
-    mixed = mix_sources(docs.select(*COLUMNS).withColumn("size", count_words("text")))
-    times = F.explode(F.array_repeat(F.lit(1), F.col("copies").cast("int")))
-    return mixed.where("copies > 0").select(*COLUMNS, times.alias("_time")).select(*COLUMNS)
+    """Drop, keep or repeat documents so that sources meet their target sizes in words.
+
+    Null and empty texts have no words: they are drawn singly and change no total.
+    """
+    return take_documents(docs.select(*COLUMNS), count_words("text"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
