@@ -138,6 +138,23 @@ def roc_auc(df: DataFrame, score: str = "score", label: str = "label") -> DataFr
     )
 
 
+def auc_by(scores: DataFrame, group: str) -> DataFrame:
+    """Area under the ROC curve of every ``group``, ties counted half; null with one class only.
+
+    From the ranks of the positives.  Groups are ranked in one global order, so
+    neither many groups nor large ones meet in one task.
+    """
+    points = scores.groupBy(group, "score").agg(F.count_if(F.col("label") == 1).alias("p"), F.count(F.lit(1)).alias("n"))
+    ranked = ordered_prefix(points, [group, "score"], sums={"upto": "n"})
+    middle = F.col("upto") - (F.col("n") - 1) / 2
+    sums = ranked.groupBy(group).agg(
+        F.sum(F.col("p") * middle).alias("_ranks"), F.min(F.col("upto") - F.col("n")).alias("_before"),
+        F.sum("p").alias("_p"), F.sum(F.col("n") - F.col("p")).alias("_q"),
+    )
+    above = F.col("_ranks") - F.col("_p") * F.col("_before") - F.col("_p") * (F.col("_p") + 1) / 2
+    return sums.select(group, F.when((F.col("_p") > 0) & (F.col("_q") > 0), above / (F.col("_p") * F.col("_q"))).alias("auc"))
+
+
 def youden_threshold(df: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
     """Threshold maximising tpr - fpr, compared as exact fractions; highest wins ties."""
     pts = roc_points(df, score, label)

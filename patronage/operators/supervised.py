@@ -23,6 +23,7 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.operators.boosting import Fit
 from patronage.operators.scaling import Scaler
 
 
@@ -40,16 +41,18 @@ class BoostParams:
     patience: int = 50
     seed: int = 42
 
+    def as_fit(self, kind: str, label: str, split: str, held: float, **more) -> Fit:
+        """These settings for :mod:`patronage.operators.boosting`."""
+        own = asdict(self)
+        own.pop("min_gain")
+        return Fit(kind, label, split, held, **own, **more)
+
     def as_map(self) -> dict[str, float]:
         return {k: float(v) for k, v in asdict(self).items()}
 
 
 REVENUE_PARAMS = BoostParams(rounds=500, depth=6)
 CHURN_PARAMS = BoostParams(rounds=300, depth=4)
-# The challenger family: at most 31 leaves a tree, expressed as depth (depth 5
-# could grow 32), and minimum rows per node.
-REVENUE_CHALLENGER = BoostParams(rounds=500, depth=4, min_rows=20)
-CHURN_CHALLENGER = BoostParams(rounds=300, depth=4, min_rows=20)
 
 FIRST_BUDGET = 150
 
@@ -141,7 +144,10 @@ def assemble(df: DataFrame, features: list[str]) -> DataFrame:
 
 @dataclass
 class TreeModels:
-    """Scaler, feature order and the fitted revenue and churn models."""
+    """Scaler, feature order and the fitted revenue and churn models.
+
+    ``churn_scaler`` is set if the churn model was trained apart from the other.
+    """
 
     features: list[str]
     scaler: Scaler
@@ -150,6 +156,7 @@ class TreeModels:
     revenue_rounds: int = 0
     churn_rounds: int = 0
     clip_revenue: bool = True
+    churn_scaler: Scaler | None = None
 
     def save(self, path: str) -> None:
         spark = SparkSession.getActiveSession()
@@ -162,6 +169,9 @@ class TreeModels:
             "churn_rounds": self.churn_rounds,
             "clip_revenue": self.clip_revenue,
         }
+        if self.churn_scaler:
+            own = self.churn_scaler
+            meta["churn_scaler"] = [list(own.features), list(own.centre), list(own.scale)]
         spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.mode("overwrite").json(
             posixpath.join(path, "meta")
         )
@@ -183,6 +193,7 @@ class TreeModels:
             revenue_rounds=int(meta["revenue_rounds"]),
             churn_rounds=int(meta["churn_rounds"]),
             clip_revenue=bool(meta["clip_revenue"]),
+            churn_scaler=Scaler(*map(tuple, meta["churn_scaler"])) if "churn_scaler" in meta else None,
         )
 
 
@@ -215,6 +226,11 @@ def score_ml(df: DataFrame, models: TreeModels, key: str = "customer_id") -> Dat
     require_features(df, models.features)
     vectors = prepared_vectors(df.select(key, *models.features), models.features, models.scaler)
     rev = revenue_prediction(models.revenue, vectors, models.clip_revenue)
+    if models.churn_scaler:
+        raw = df.select(F.col(key).alias("_key"), *models.features)
+        own = churn_prediction(models.churn, prepared_vectors(raw, models.features, models.churn_scaler))
+        same = rev[key].eqNullSafe(own["_key"])
+        return rev.join(own.select("_key", "churn_probability_ml"), same).select(key, "predicted_clv_ml", "churn_probability_ml")
     both = churn_prediction(models.churn, rev)
     return both.select(key, "predicted_clv_ml", "churn_probability_ml")
 
