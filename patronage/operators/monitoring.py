@@ -155,20 +155,40 @@ def drift_overall(drift: DataFrame) -> DataFrame:
     )
 
 
+def prediction_baselines(predictions: DataFrame, columns: list[str]) -> DataFrame:
+    """Number, mean, population std, min and max of each prediction's non-null values.
+
+    Columns that are missing or hold no value have no row.
+    """
+    known = [F.col(c) if c in predictions.columns else F.lit(None).cast("double").alias(c) for c in columns]
+    long = unpivot_features(predictions.select(known), columns)
+    return long.groupBy(F.col("feature").alias("prediction")).agg(
+        F.count("value").alias("n"),
+        F.avg("value").alias("mean"),
+        F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_pop("value")).alias("std"),
+        F.min("value").alias("min"),
+        F.max("value").alias("max"),
+    )
+
+
 def prediction_shift(train: DataFrame, score: DataFrame, columns: list[str], sigma: float = 2.0) -> DataFrame:
+    """Compare a scoring run's predictions with those of training; see :func:`shift_from_baselines`."""
+    return shift_from_baselines(prediction_baselines(train, columns), score, columns, sigma)
+
+
+def shift_from_baselines(baselines: DataFrame, score: DataFrame, columns: list[str], sigma: float = 2.0) -> DataFrame:
     """z = |score mean - train mean| / train std; ALERT above ``sigma``.
 
-    A column that either table lacks has status MISSING_BASELINE.
+    A column without a baseline or a score has status MISSING_BASELINE.
     """
 
-    def moments(table: DataFrame, side: str) -> DataFrame:
-        value = lambda c: F.col(c) if c in table.columns else F.lit(None).cast("double")
+    def pick(table: DataFrame, side: str) -> DataFrame:
+        own = lambda c, v: F.max(F.when(F.col("prediction") == c, F.col(v)))
         return table.agg(
-            *[F.avg(value(c)).alias(f"{side}m_{c}") for c in columns],
-            *[F.stddev_pop(value(c)).alias(f"{side}s_{c}") for c in columns],
+            *[own(c, "mean").alias(f"{side}m_{c}") for c in columns], *[own(c, "std").alias(f"{side}s_{c}") for c in columns]
         )
 
-    both = with_scalars(moments(train, "t"), moments(score, "s"))
+    both = with_scalars(pick(baselines, "t"), pick(prediction_baselines(score, columns), "s"))
     rows = []
     for c in columns:
         tm, ts = F.col("tm_" + c), F.col("ts_" + c)

@@ -64,9 +64,9 @@ def validation_report(tx: DataFrame, bounds: Bounds = Bounds()) -> DataFrame:
         F.count_if(F.col("invoice_date").isNull()).alias("null_invoice_date"),
         F.count_if(nan_or_null("quantity")).alias("null_quantity"),
         F.count_if(nan_or_null("price")).alias("null_price"),
-        F.count_if(F.col("quantity") <= 0).alias("nonpositive_quantity"),
-        F.count_if(F.col("price") <= 0).alias("nonpositive_price"),
-        F.count_if(F.col("total_amount") <= 0).alias("nonpositive_total_amount"),
+        F.count_if(F.col("quantity").try_cast("double") <= 0).alias("nonpositive_quantity"),
+        F.count_if(F.col("price").try_cast("double") <= 0).alias("nonpositive_price"),
+        F.count_if(F.col("total_amount").try_cast("double") <= 0).alias("nonpositive_total_amount"),
         F.min("invoice_date").alias("min_date"),
         F.max("invoice_date").alias("max_date"),
         F.count_distinct("customer_id").alias("customer_count"),

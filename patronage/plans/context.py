@@ -11,7 +11,9 @@ scoring snapshots, stream progress) has a folder of its own.
 
 from __future__ import annotations
 
+import datetime as dt
 import posixpath
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,21 +22,40 @@ from patronage.operators import cleaning
 from patronage.sources import extracts
 from patronage.sources.storage import Workspace, lasting_folder, ship_package
 
-# Calendar of the study: calibration ends on this day, holdout runs between
-# the next two (both inclusive, whole days).
-CALIBRATION_END = "2011-06-30"
-HOLDOUT_START = "2011-07-01"
-HOLDOUT_END = "2011-12-09"
-# Instant used for whole-day timing features: the end of the calibration day.
-CALIBRATION_AS_OF = "2011-07-01 00:00:00"
+
+@dataclass(frozen=True)
+class Dates:
+    """Calibration ends on one day, holdout runs from the next one to another; all days are whole."""
+
+    calibration_end: str
+    holdout_end: str
+
+    @property
+    def holdout_start(self) -> str:
+        return str(dt.date.fromisoformat(self.calibration_end) + dt.timedelta(days=1))
+
+    @property
+    def as_of(self) -> str:
+        """The end of the last calibration day, from which whole days are counted."""
+        return f"{self.holdout_start} 00:00:00"
+
+
+STUDY = Dates("2011-06-30", "2011-12-09")
 
 PREPARED_COLUMNS = [*cleaning.CLEAN_COLUMNS, "period"]
 
 
 class Run:
-    """Paths, cleaning rules and stage tables for one folder of inputs."""
+    """Paths, cleaning rules and stage tables for one folder of inputs.
 
-    def __init__(self, spark: SparkSession, source_dir: str, root: str | None = None):
+    ``dates`` split the lines into calibration and holdout; other dates than the
+    usual ones have features and models of their own.  ``line`` names a line of
+    published models and their snapshots, apart from those in daily use.
+    """
+
+    def __init__(
+        self, spark: SparkSession, source_dir: str, root: str | None = None, dates: Dates = STUDY, line: str | None = None
+    ):
         self.spark = spark
         self.source_dir = source_dir
         self.current_path = posixpath.join(source_dir, "invoice_lines.parquet")
@@ -42,11 +63,13 @@ class Run:
         self.fee_codes_path = posixpath.join(source_dir, "fee_codes.parquet")
         self.segment_names_path = posixpath.join(source_dir, "segment_names.parquet")
         self.scenarios_path = posixpath.join(source_dir, "what_if_scenarios.parquet")
-        self.workspace = Workspace(
+        self.dates = dates
+        self.lines = Workspace(
             spark, [self.archive_path, self.current_path, self.fee_codes_path], root
         )
+        self.workspace = self.lines if dates == STUDY else self.lines.part(f"until_{dates.calibration_end}_{dates.holdout_end}")
         # Models, snapshots and stream progress outlive a change of the inputs.
-        self.home = lasting_folder(spark, source_dir, root)
+        self.home = posixpath.join(lasting_folder(spark, source_dir, root), line or "")
         self._rules: cleaning.CleaningRules | None = None
         ship_package(spark)
 
@@ -70,11 +93,17 @@ class Run:
     # stages -------------------------------------------------------------
     def build_prepared(self) -> DataFrame:
         clean = cleaning.clean_transactions(self.raw_lines(with_order=True), self.rules())
-        return cleaning.assign_period(clean, CALIBRATION_END, HOLDOUT_START, HOLDOUT_END)
+        return self.with_period(clean, STUDY)
+
+    @staticmethod
+    def with_period(clean: DataFrame, dates: Dates) -> DataFrame:
+        return cleaning.assign_period(clean, dates.calibration_end, dates.holdout_start, dates.holdout_end)
 
     def prepared(self) -> DataFrame:
         """Clean lines with their period, from the stage table."""
-        table = self.workspace.table("prepared", self.build_prepared, partition_by=["period"])
+        table = self.lines.table("prepared", self.build_prepared, partition_by=["period"])
+        if self.dates != STUDY:
+            table = self.with_period(table.drop("period"), self.dates)
         return table.select(*PREPARED_COLUMNS)
 
     def calibration(self) -> DataFrame:

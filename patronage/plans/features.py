@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import behavior, rfm, segments
-from patronage.plans.context import CALIBRATION_AS_OF, CALIBRATION_END, Run
+from patronage.plans.context import Run
 
 CUSTOMER_FEATURE_COLUMNS = [
     "customer_id",
@@ -24,16 +24,16 @@ CUSTOMER_FEATURE_COLUMNS = [
 
 
 def _rfm(run: Run) -> DataFrame:
-    return rfm.rfm_summary(run.calibration(), CALIBRATION_END)
+    return rfm.rfm_summary(run.calibration(), run.dates.calibration_end)
 
 
 def _behavior(run: Run) -> DataFrame:
-    return behavior.behavioral_features(run.calibration(), CALIBRATION_AS_OF)
+    return behavior.behavioral_features(run.calibration(), run.dates.as_of)
 
 
 def _invoice_features(run: Run) -> DataFrame:
     seq = behavior.sequenced_invoices(behavior.invoice_totals(run.calibration()))
-    return behavior.invoice_features(seq, F.lit(CALIBRATION_AS_OF).cast("timestamp_ntz"))
+    return behavior.invoice_features(seq, F.lit(run.dates.as_of).cast("timestamp_ntz"))
 
 
 def build_customer_table(run: Run) -> DataFrame:
@@ -115,8 +115,8 @@ def best_repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     run = Run(spark, source_dir)
     calibration = run.calibration()
-    rfm_t = rfm.rfm_summary(calibration, CALIBRATION_END).where(F.col("frequency") >= 1)
-    beh = behavior.behavioral_features(calibration, CALIBRATION_AS_OF)
+    rfm_t = rfm.rfm_summary(calibration, run.dates.calibration_end).where(F.col("frequency") >= 1)
+    beh = behavior.behavioral_features(calibration, run.dates.as_of)
     joined = rfm_t.join(beh, "customer_id").withColumn(
         "value", F.col("frequency").cast("double") * F.col("monetary_value")
     )

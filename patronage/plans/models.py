@@ -10,15 +10,12 @@ only on the seed and customer ids.
 from __future__ import annotations
 
 import posixpath
-from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
-from patronage.operators import clustering, evaluation, monitoring, probabilistic, scaling, segments, splits, supervised
+from patronage.operators import boosting, clustering, evaluation, monitoring, probabilistic, scaling, segments, splits, supervised
 from patronage.plans import probabilistic as pp
-from patronage.plans.context import CALIBRATION_END as CALIBRATION_END_DATE
-from patronage.plans.context import HOLDOUT_END as HOLDOUT_END_DATE
 from patronage.plans.context import Run
 from patronage.plans.features import customer_table
 from patronage.sources.storage import path_exists
@@ -46,35 +43,40 @@ def _labelled(run: Run) -> DataFrame:
     return df.join(rev, "customer_id").join(chu, "customer_id")
 
 
-def _weights(df: DataFrame, label: str = "churned") -> DataFrame:
-    """Positive rows weigh retained / max(churned, 1) of ``df``; others 1."""
-    w = splits.class_weights(df, label).where(F.col(label) == 1).first()["weight"]
-    return df.withColumn("weight", F.when(F.col(label) == 1, F.lit(float(w))).otherwise(F.lit(1.0)))
+def churn_weight(df: DataFrame) -> float:
+    """What a churned customer counts in training: retained / max(churned, 1) of ``df``."""
+    return float(splits.class_weights(df, "churned").where("churned = 1").first()["weight"])
 
 
 def train_tree_models(
     run: Run,
     revenue_params: supervised.BoostParams = supervised.REVENUE_PARAMS,
     churn_params: supervised.BoostParams = supervised.CHURN_PARAMS,
-    standardize: bool = False,
+    hold_back: bool = False,
 ) -> supervised.TreeModels:
+    """Fit both tree models; the validation customers decide when to stop.
+
+    With ``hold_back`` they have no part in scaling or stopping either, so that
+    they can judge the models afterwards; a fifth of the others stops the fits.
+    """
     data = labelled_matrix(run)
     feats = pp.MODEL_FEATURES
-    fm = pp.feature_matrix_of(run)
-    scaler = scaling.fit_standard(fm, feats) if standardize else scaling.fit_robust(fm, feats)
-    vec = supervised.cached_for_training(supervised.prepared_vectors(data, feats, scaler))
-    try:
-        rev = vec.withColumn("label", F.col("holdout_revenue"))
-        rev_model, rev_k = supervised.fit_with_patience(
-            rev.where(~F.col("rev_val")), rev.where(F.col("rev_val")), "regression", revenue_params
-        )
-        ch = _weights(vec.withColumn("label", F.col("churned").cast("double")), "label")
-        churn_model, churn_k = supervised.fit_with_patience(
-            ch.where(~F.col("churn_val")), ch.where(F.col("churn_val")), "classification", churn_params, "weight"
-        )
-    finally:
-        vec.unpersist()
-    return supervised.TreeModels(feats, scaler, rev_model, churn_model, rev_k, churn_k)
+    if hold_back:
+        data = data.where(~F.col("rev_val") & ~F.col("churn_val")).drop("rev_val", "churn_val")
+        inner = splits.validation_split(data.select("customer_id"), SEED + 1)
+        stops = inner.select("customer_id", F.col("is_validation").alias("rev_val"), F.col("is_validation").alias("churn_val"))
+        data = data.join(stops, "customer_id")
+    scaler = scaling.fit_robust(data, feats)
+    booster = boosting.Booster(scaler.apply(data), feats, ["holdout_revenue", "churned", "rev_val", "churn_val"])
+    revenue, churn = booster.run([
+        revenue_params.as_fit("regression", "holdout_revenue", "rev_val", 1.0),
+        churn_params.as_fit("classification", "churned", "churn_val", 1.0, positive_weight=churn_weight(data)),
+    ])
+    path = models_path(run, f"fitted_{'held_back' if hold_back else 'all'}")
+    return supervised.TreeModels(
+        feats, scaler, booster.to_mllib(revenue, posixpath.join(path, "revenue")),
+        booster.to_mllib(churn, posixpath.join(path, "churn")), revenue.best_round, churn.best_round,
+    )
 
 
 def models_path(run: Run, name: str = "tree_models") -> str:
@@ -89,9 +91,17 @@ def saved_models(run: Run, name: str = "tree_models", **kwargs) -> supervised.Tr
     return supervised.TreeModels.load(run.spark, path)
 
 
-def publish_models(run: Run) -> None:
-    """Let scoring jobs use the models of this input set from now on."""
-    entry = run.spark.createDataFrame([(run.workspace.root,)], "root string")
+PUBLISHED = "root string, trees string, trained_at timestamp"
+
+
+def publish_models(run: Run, trees: str | None = None) -> None:
+    """Let scoring jobs use the models of this input set from now on.
+
+    ``trees`` names saved tree models other than those of the training job.  The
+    switch is one new row, so a scoring job sees either the old set or the new one.
+    """
+    trees = trees or models_path(run)
+    entry = run.spark.createDataFrame([(run.workspace.root, trees)], "root string, trees string")
     entry.withColumn("trained_at", F.current_timestamp()).write.mode("append").parquet(_published(run))
 
 
@@ -103,11 +113,46 @@ def has_published_models(run: Run) -> bool:
     return path_exists(run.spark, posixpath.join(_published(run), "_SUCCESS"))
 
 
-def published_root(run: Run) -> str:
-    """Folder of the newest published training run; fails when there is none."""
+def _newest(run: Run) -> Row:
     if not has_published_models(run):
         raise FileNotFoundError(f"no models were trained for {run.source_dir}")
-    return run.spark.read.parquet(_published(run)).agg(F.max_by("root", "trained_at")).first()[0]
+    runs = run.spark.read.schema(PUBLISHED).parquet(_published(run))
+    return runs.agg(F.max_by(F.struct("root", "trees"), "trained_at")).first()[0]
+
+
+def published_root(run: Run) -> str:
+    """Folder of the newest published training run; fails when there is none."""
+    return _newest(run)["root"]
+
+
+def published_trees(run: Run) -> str:
+    """Folder of the tree models in use, with their prediction baselines."""
+    newest = _newest(run)
+    return newest["trees"] or posixpath.join(newest["root"], "models", "tree_models")
+
+
+def training_baselines(run: Run) -> DataFrame:
+    """What drift checks compare later features with."""
+    return monitoring.feature_baselines(pp.feature_matrix_of(run), pp.MODEL_FEATURES)
+
+
+PREDICTIONS = ["predicted_clv_ml", "churn_probability_ml"]
+
+
+def save_prediction_baselines(predictions: DataFrame, trees: str) -> DataFrame:
+    """Keep the training predictions' mean, spread and range beside the models that made them."""
+    path = posixpath.join(trees, "prediction_baselines")
+    monitoring.prediction_baselines(predictions, PREDICTIONS).coalesce(1).write.mode("overwrite").parquet(path)
+    return predictions.sparkSession.read.parquet(path)
+
+
+def prediction_baselines(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Number, mean, spread and range of the trained models' predictions, as saved with them."""
+    run = Run(spark, source_dir)
+    path = posixpath.join(models_path(run), "prediction_baselines")
+    if not path_exists(spark, posixpath.join(path, "_SUCCESS")):
+        train(run)
+    return spark.read.parquet(path)
 
 
 def ml_predictions(run: Run) -> DataFrame:
@@ -129,16 +174,32 @@ def fit_churn_classifier(spark: SparkSession, source_dir: str) -> DataFrame:
     return df.select("customer_id", F.col("churn_val").alias("is_validation"), "churned", "churn_probability_ml")
 
 
+# The challenger family grows leaf by leaf: up to 31 leaves a tree, 20 customers in each.
+CHALLENGER = dict(leaves=31, depth=12, min_rows=20, rate=0.05, l2=0.0)
+
+
+def _challengers(run: Run) -> supervised.TreeModels:
+    data, feats = labelled_matrix(run), pp.MODEL_FEATURES
+    scaler = scaling.fit_standard(pp.feature_matrix_of(run), feats)
+    booster = boosting.Booster(scaler.apply(data), feats, ["holdout_revenue", "churned", "rev_val", "churn_val"])
+    revenue, churn = booster.run([
+        boosting.Fit("regression", "holdout_revenue", "rev_val", 1.0, rounds=500, **CHALLENGER),
+        boosting.Fit("classification", "churned", "churn_val", 1.0, positive_weight=churn_weight(data), rounds=300, **CHALLENGER),
+    ])
+    path = models_path(run, "challenger_trees")
+    return supervised.TreeModels(
+        feats, scaler, booster.to_mllib(revenue, posixpath.join(path, "revenue")),
+        booster.to_mllib(churn, posixpath.join(path, "churn")), revenue.best_round, churn.best_round,
+    )
+
+
 def fit_challenger_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The challenger tree family on standardised features."""
+    """The challenger tree family, grown leaf by leaf on standardised features."""
     run = Run(spark, source_dir)
-    models = saved_models(
-        run,
-        "challenger_models",
-        revenue_params=supervised.REVENUE_CHALLENGER,
-        churn_params=supervised.CHURN_CHALLENGER,
-        standardize=True,
-    )
+    path = models_path(run, "challenger_models")
+    if not path_exists(spark, posixpath.join(path, "meta", "_SUCCESS")):
+        _challengers(run).save(path)
+    models = supervised.TreeModels.load(spark, path)
     data = labelled_matrix(run)
     scored = supervised.score_ml(data, models)
     return data.join(scored, "customer_id").select(
@@ -219,12 +280,17 @@ def _predictions_frame(run: Run) -> DataFrame:
 
 
 def train_customer_models(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Fit, save and publish every model; write and return per-customer predictions.
+    """Fit, save and publish every model; write and return per-customer predictions."""
+    return train(Run(spark, source_dir))
 
-    Beside the models lie what monitoring compares with: the predictions and
-    the baselines of the training features.
+
+def train(run: Run) -> DataFrame:
+    """Train on the run's own calibration and holdout dates.
+
+    Beside the models lie what monitoring compares with: the baselines of the
+    training features and of the predictions.
     """
-    run = Run(spark, source_dir)
+    spark = run.spark
     preds, bg, gg = _predictions_frame(run)
     out = preds.select("customer_id", "holdout_revenue", "predicted_clv", "p_alive", "predicted_clv_ml", "churn_probability_ml")
     ws = run.workspace
@@ -235,8 +301,9 @@ def train_customer_models(spark: SparkSession, source_dir: str) -> DataFrame:
         posixpath.join(models_root, "churn_threshold")
     )
     written = ws.write(out, "predictions")
+    save_prediction_baselines(written, models_path(run))
     saved_segments(run)
-    ws.table("feature_baselines_table", lambda: monitoring.feature_baselines(pp.feature_matrix_of(run), pp.MODEL_FEATURES))
+    ws.table("feature_baselines_table", lambda: training_baselines(run))
     publish_models(run)
     return written
 
@@ -282,45 +349,29 @@ def evaluate_models(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- cross-validation
 
 
-def _cv(run: Run, kind: str, params: supervised.BoostParams, parallel: int = 5) -> DataFrame:
-    spark = run.spark
-    data = labelled_matrix(run)
-    folds = splits.assign_folds(data.select("customer_id", "churned"), 5, SEED, label="churned").select("customer_id", "fold")
-    feats = pp.MODEL_FEATURES
-    label = F.col("holdout_revenue") if kind == "regression" else F.col("churned").cast("double")
-    rows = supervised.cached_for_training(data.join(folds, "customer_id").withColumn("label", label))
-
-    def one(f: int):
-        # The held-out fold has no part in the scaling either.
-        scaler = scaling.fit_robust(rows.where(F.col("fold") != f), feats)
-        vec = supervised.prepared_vectors(rows, feats, scaler)
-        train = vec.where(F.col("fold") != f)
-        # Early stopping watches a seeded 20% of the training folds only.
-        inner = splits.validation_split(train.select("customer_id"), SEED + 1 + f).withColumnRenamed("is_validation", "_iv")
-        train = train.join(inner, "customer_id")
-        held = vec.where(F.col("fold") == f)
-        if kind == "regression":
-            model, _ = supervised.fit_with_patience(train.where(~F.col("_iv")), train.where(F.col("_iv")), kind, params)
-            pred = model.transform(held)
-            rmse = pred.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2))).first()[0]
-            return f, float(rmse)
-        weighted = _weights(train)
-        w = weighted.select("customer_id", "weight")
-        tr = train.join(w, "customer_id")
-        model, _ = supervised.fit_with_patience(tr.where(~F.col("_iv")), tr.where(F.col("_iv")), kind, params, "weight")
-        pred = supervised.churn_prediction(model, held).select(F.col("churn_probability_ml").alias("score"), "label")
-        auc = evaluation.roc_auc(pred).first()["auc"]
-        return f, None if auc is None else float(auc)
-
-    try:
-        with ThreadPoolExecutor(max_workers=parallel) as pool:
-            results = sorted(pool.map(one, range(5)))
-    finally:
-        rows.unpersist()
-    vals = [v for _, v in results if v is not None]
-    results.append((-1, sum(vals) / len(vals) if vals else None))
-    name = "rmse" if kind == "regression" else "auc"
-    return spark.createDataFrame(results, f"fold int, {name} double")
+def _cv(run: Run, kind: str, params: supervised.BoostParams, k: int = 5) -> DataFrame:
+    """Fit all folds at once; a seeded fifth of each fold's training customers decides when to stop."""
+    data, feats = labelled_matrix(run), pp.MODEL_FEATURES
+    data = splits.assign_folds(data, k, SEED, label="churned").persist()
+    label = "holdout_revenue" if kind == "regression" else "churned"
+    role, fits = {}, []
+    for fold in range(k):
+        train = data.where(F.col("fold") != fold)
+        stops = F.pmod(splits.seeded_hash(SEED + 1 + fold), F.lit(5)) == 0
+        role[f"role_{fold}"] = F.when(F.col("fold") == fold, 2.0).when(stops, 1.0).otherwise(0.0)
+        weight = churn_weight(train) if kind == "classification" else 1.0
+        fits.append(params.as_fit(kind, label, f"role_{fold}", 1.0, unseen=2.0, positive_weight=weight))
+    booster = boosting.Booster(data.withColumns(role), feats, [label, *role])
+    data.unpersist()
+    scores = booster.held_out_scores(booster.run(fits), unseen=True)
+    if kind == "regression":
+        name, found = "rmse", scores.groupBy("fit").agg(F.sqrt(F.avg((F.col("score") - F.col("label")) ** 2)).alias("value"))
+    else:
+        name, found = "auc", evaluation.auc_by(scores, "fit").withColumnRenamed("auc", "value")
+    by_fold = {r["fit"]: r["value"] for r in found.collect()}
+    values = [v for v in by_fold.values() if v is not None]
+    rows = [(-1, sum(values) / len(values) if values else None), *[(fold, by_fold.get(fold)) for fold in range(k)]]
+    return run.spark.createDataFrame(rows, f"fold int, {name} double")
 
 
 def cross_validate_clv(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -377,7 +428,7 @@ def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """K-means cluster, ML value tier and churn override per calibration customer."""
     run = Run(spark, source_dir)
     seg, _ = saved_segments(run)
-    preds = train_customer_models(spark, source_dir)
+    preds = run.workspace.read("predictions") if run.workspace.has("predictions") else train(run)
     table = customer_table(run)
     clustered = clustering.assign_segments(table, seg, out="cluster").select("customer_id", "cluster")
     tiers = segments.value_tiers(preds, "predicted_clv_ml").select("customer_id", "clv_tier")
@@ -396,77 +447,6 @@ def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return saved
 
 
-# ---------------------------------------------------------------- search
-
-# Search ranges: integer, uniform or log-uniform draws per trial.
-SEARCH_SPACE = {
-    "rounds": ("int", 100, 500),
-    "depth": ("int", 3, 8),
-    "rate": ("log", 0.01, 0.3),
-    "subsample": ("uniform", 0.6, 1.0),
-    "colsample": ("uniform", 0.6, 1.0),
-    "min_rows": ("int", 1, 50),
-}
-
-
-def draw_trials(trials: int, seed: int = SEED) -> list[dict[str, float]]:
-    """Seeded random parameter settings within ``SEARCH_SPACE``."""
-    import numpy as np
-
-    rng = np.random.default_rng(seed)
-    out = []
-    for _ in range(trials):
-        p = {}
-        for name, (kind, lo, hi) in SEARCH_SPACE.items():
-            if kind == "int":
-                p[name] = float(rng.integers(lo, hi + 1))
-            elif kind == "log":
-                p[name] = float(np.exp(rng.uniform(np.log(lo), np.log(hi))))
-            else:
-                p[name] = float(rng.uniform(lo, hi))
-        out.append(p)
-    return out
-
-
-def select_champion(trials: DataFrame) -> DataFrame:
-    """Best trial per target: lowest RMSE for 'clv', highest AUC for 'churn'; ties to the lower trial."""
-    key = F.when(F.col("target") == "clv", F.col("score")).otherwise(-F.col("score"))
-    best = (
-        trials.where(F.col("score").isNotNull() & ~F.isnan("score"))
-        .groupBy("target")
-        .agg(F.min_by(F.struct("trial", "params", "score"), F.struct(key.alias("k"), F.col("trial"))).alias("b"))
-    )
-    return best.select("target", F.col("b.trial").alias("trial"), F.col("b.params").alias("params"), F.col("b.score").alias("score"))
-
-
-def tune_models(spark: SparkSession, source_dir: str, trials: int = 50, seed: int = SEED) -> DataFrame:
-    """Seeded search by 5-fold cross-validation; refits and saves each target's champion."""
-    run = Run(spark, source_dir)
-    rows = []
-    for target, kind, base in [
-        ("clv", "regression", supervised.REVENUE_PARAMS),
-        ("churn", "classification", supervised.CHURN_PARAMS),
-    ]:
-        for i, values in enumerate(draw_trials(trials, seed)):
-            params = supervised.with_params(base, values)
-            cv = _cv(run, kind, params).where(F.col("fold") == -1).first()
-            rows.append((target, i, values, cv[1]))
-    table = spark.createDataFrame(rows, "target string, trial int, params map<string,double>, score double")
-    champs = select_champion(table)
-    best = {r["target"]: dict(r["params"]) for r in champs.collect()}
-    if best:
-        saved_models(
-            run,
-            "tuned_models",
-            revenue_params=supervised.with_params(supervised.REVENUE_PARAMS, best.get("clv", {})),
-            churn_params=supervised.with_params(supervised.CHURN_PARAMS, best.get("churn", {})),
-        )
-    flagged = table.join(champs.select("target", F.col("trial").alias("_win")), "target", "left")
-    return flagged.select(
-        "target", "trial", "params", "score", F.coalesce(F.col("trial") == F.col("_win"), F.lit(False)).alias("is_champion")
-    )
-
-
 def repeat_purchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     """Weekly cumulative holdout purchases against the fitted purchase model's expectation.
 
@@ -481,14 +461,14 @@ def repeat_purchase_curve(spark: SparkSession, source_dir: str) -> DataFrame:
     run = Run(spark, source_dir)
     bg, _ = fitted_probabilistic(run)
     rfm = pp.calibration_rfm(run)
-    days = (dt.date.fromisoformat(HOLDOUT_END_DATE) - dt.date.fromisoformat(CALIBRATION_END_DATE)).days
+    days = (dt.date.fromisoformat(run.dates.holdout_end) - dt.date.fromisoformat(run.dates.calibration_end)).days
     weeks = -(-days // 7)
     horizons = rfm.withColumn("week", F.explode(F.sequence(F.lit(1), F.lit(weeks))))
     span = F.least(F.col("week") * 7, F.lit(days)).cast("double")
     expected = horizons.groupBy("week").agg(
         F.sum(probabilistic.expected_purchases(bg, span)).alias("expected_cumulative")
     )
-    start = F.date_add(F.lit(CALIBRATION_END_DATE).cast("date"), 1)
+    start = F.lit(run.dates.holdout_start).cast("date")
     invoices = (
         run.holdout()
         .join(rfm.select("customer_id"), "customer_id", "left_semi")

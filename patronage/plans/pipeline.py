@@ -1,17 +1,14 @@
 """The whole refresh chain, resumable stage by stage.
 
-Stages run in order: prepare, validate, features, train, segment, score,
-monitor, dashboard.  Each completed stage leaves a one-row marker table;
-a rerun skips stages whose marker exists and starts at the first missing
-one, so a failed stage is retried without redoing the stages before it.
-The validation gate stops the chain when a check fails; its report is saved
-first, and the returned table says where the chain stopped and why.
+Each finished stage leaves a one-row marker table in the workspace of its
+inputs.  A run that starts again takes these rows as they are and goes on
+with the first stage that has none; changed inputs have a workspace of their
+own, so every stage runs again.
 """
 
 from __future__ import annotations
 
 import posixpath
-import time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,36 +27,38 @@ STAGES = [
     ("monitor", scoring.monitor_scoring),
     ("dashboard", scoring.dashboard_refresh),
 ]
+ROWS = "stage_number int, stage string, status string, row_count bigint"
 
 
-def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Run or resume the chain; one row per stage with its status, rows and seconds."""
-    run = Run(spark, source_dir)
-    markers = posixpath.join(run.workspace.root, "stages")
-    rows = []
-    stopped = False
-    for name, job in STAGES:
-        marker = posixpath.join(markers, name)
-        if stopped:
-            rows.append((name, "not_run", None, None, None))
-            continue
-        if path_exists(spark, posixpath.join(marker, "_SUCCESS")):
-            done = spark.read.parquet(marker).first()
-            rows.append((name, "done_before", done["rows"], done["seconds"], None))
-            continue
-        t0 = time.time()
-        try:
-            out = job(spark, source_dir)
-            n = out.count()
-        except quality.ValidationError as exc:
-            rows.append((name, "failed", None, round(time.time() - t0, 3), str(exc)))
-            stopped = True
+def refresh(spark: SparkSession, source_dir: str, report_only: bool = False) -> DataFrame:
+    """Run or resume the chain; one row a stage: done, failed or not run.
+
+    A failed check stops the chain after the validation stage, unless
+    ``report_only`` is set.  An error in a stage fails the job.
+    """
+    markers = posixpath.join(Run(spark, source_dir).workspace.root, "stages")
+    rows, open_gate = [], True
+    for number, (name, job) in enumerate(STAGES, start=1):
+        if not open_gate:
+            rows.append((number, name, "not run", None))
             continue
-        seconds = round(time.time() - t0, 3)
-        spark.createDataFrame([(name, n, seconds)], "stage string, rows bigint, seconds double").write.mode(
-            "overwrite"
-        ).parquet(marker)
-        rows.append((name, "done", n, seconds, None))
-    return spark.createDataFrame(
-        rows, "stage string, status string, rows bigint, seconds double, message string"
-    )
+        marker = posixpath.join(markers, name)
+        if not path_exists(spark, posixpath.join(marker, "_SUCCESS")):
+            result = job(spark, source_dir)
+            status = "done"
+            if name == "validate":
+                try:
+                    quality.raise_on_failure(result)
+                except quality.ValidationError:
+                    status = "failed"
+            done = spark.createDataFrame([(number, name, status, result.count())], ROWS)
+            done.coalesce(1).write.mode("overwrite").parquet(marker)
+        row = spark.read.schema(ROWS).parquet(marker).first()
+        rows.append(tuple(row))
+        open_gate = report_only or row["status"] == "done"
+    return spark.createDataFrame(rows, ROWS)
+
+
+def end_to_end_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole chain, with failed checks reported only."""
+    return refresh(spark, source_dir, report_only=True)

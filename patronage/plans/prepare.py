@@ -11,7 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.operators import cleaning, quality
-from patronage.plans.context import PREPARED_COLUMNS, Run
+from patronage.plans.context import PREPARED_COLUMNS, STUDY, Run
+from patronage.sources import extracts
+from patronage.sources.storage import write_table
 
 
 def load_extracts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,6 +62,18 @@ def prepare_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
     return prepared.select(*PREPARED_COLUMNS)
 
 
+def prepare_csv_extracts(spark: SparkSession, archive_path: str, current_path: str, fee_codes_path: str, out: str) -> DataFrame:
+    """Clean both extracts from their CSV exports, label periods and write the lines to ``out``.
+
+    Like :func:`prepare_transactions`: one table, whose ``period=calibration`` and
+    ``period=holdout`` folders are the tables of the periods.  Earlier output is replaced.
+    """
+    lines = extracts.load_csv_extracts(spark, archive_path, current_path)
+    rules = cleaning.CleaningRules(extracts.read_fee_codes(spark, fee_codes_path))
+    write_table(Run.with_period(cleaning.clean_transactions(lines, rules), STUDY), out, partition_by=["period"])
+    return spark.read.parquet(out).select(*PREPARED_COLUMNS)
+
+
 def dataset_summary(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lines, customers, date span and revenue overall and per period."""
     return cleaning.dataset_summary(Run(spark, source_dir).prepared())
@@ -81,11 +95,13 @@ def approx_numeric_profile(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def validate_transactions(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The 19 data-quality checks; report and profile are saved before failing."""
+    """The 19 data-quality checks, saved with a numeric profile.
+
+    Failed checks are rows like others; ``quality.raise_on_failure`` is the gate.
+    """
     run = Run(spark, source_dir)
     prepared = run.prepared()
     report = quality.validation_report(prepared)
     saved = run.workspace.write(report, "validation_report")
     run.workspace.write(quality.numeric_profile(prepared), "numeric_profile")
-    quality.raise_on_failure(saved)
     return saved

@@ -42,12 +42,11 @@ SNAPSHOT_COLUMNS = [
     "clv_tier",
     "top_3_shap_drivers",
 ]
-PREDICTION_COLUMNS = ["predicted_clv_ml", "churn_probability_ml"]
 
 
 def published_trees(run: Run) -> tuple[str, supervised.TreeModels]:
     """Folder and content of the published revenue and churn models."""
-    path = posixpath.join(mp.published_root(run), "models", "tree_models")
+    path = mp.published_trees(run)
     return path, supervised.TreeModels.load(run.spark, path)
 
 
@@ -115,11 +114,10 @@ def snapshot_root(run: Run) -> str:
 
 def monitor(run: Run, features: DataFrame, scored: DataFrame, inputs: DataFrame) -> DataFrame:
     """Drift, prediction shift, churn rate, coverage and overall status as rows."""
-    training = mp.published_root(run)
-    baselines = run.spark.read.parquet(posixpath.join(training, "feature_baselines_table"))
+    baselines = run.spark.read.parquet(posixpath.join(mp.published_root(run), "feature_baselines_table"))
     drift = monitoring.feature_drift(baselines, features, pp.MODEL_FEATURES)
-    train = run.spark.read.parquet(posixpath.join(training, "predictions"))
-    shift = monitoring.prediction_shift(train, scored, PREDICTION_COLUMNS)
+    trained = run.spark.read.parquet(posixpath.join(mp.published_trees(run), "prediction_baselines"))
+    shift = monitoring.shift_from_baselines(trained, scored, mp.PREDICTIONS)
     churn = monitoring.churn_rate_check(scored, "churn_probability_ml")
     coverage = monitoring.coverage_check(inputs, scored)
     status = monitoring.monitoring_status(drift, shift, churn, coverage)
@@ -140,9 +138,9 @@ def monitor(run: Run, features: DataFrame, scored: DataFrame, inputs: DataFrame)
 
 
 def write_scoring_run(
-    run: Run, lines: DataFrame, features: DataFrame | None = None, root: str | None = None
+    run: Run, lines: DataFrame, features: DataFrame | None = None, root: str | None = None, run_date: str | None = None
 ) -> tuple[DataFrame, str]:
-    """Score a line table into a snapshot store under its newest invoice date.
+    """Score a line table into a snapshot store, under its newest invoice date unless one is given.
 
     The store is the one that reports read, unless ``root`` names another.
 
@@ -151,7 +149,7 @@ def write_scoring_run(
     written rows and the run date.
     """
     spark = run.spark
-    run_date = str(lines.agg(F.max("invoice_date")).first()[0].date())
+    run_date = run_date or str(lines.agg(F.max("invoice_date")).first()[0].date())
     root = root or snapshot_root(run)
     features = features if features is not None else pp.scoring_features_of(run, lines)
     storage.write_snapshot(features, posixpath.join(root, "features"), run_date)

@@ -9,7 +9,7 @@ partitioning of the read.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -180,3 +180,65 @@ def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet", date
         raw = spark.read.option("header", True).option("escape", '"').option("inferSchema", False).csv(path)
         return coerce_types(normalize_columns(raw), date_format).select(*LINE_COLUMNS)
     return spark.read.schema(CURRENT_SCHEMA).parquet(path).select(*LINE_COLUMNS)
+
+
+def _fitting(text: Column, name: str, kind: str) -> Column:
+    """``text`` as ``kind``; a value that doesn't fit fails the job instead of turning null."""
+    value = F.trim(text)
+    typed = value.try_cast(kind)
+    if name == "customer_id":
+        # Exports write ids as 12345 or 12345.0, and nothing else after the point.
+        typed = F.regexp_replace(value, r"\.0+$", "").try_cast(kind)
+    problem = F.concat(F.lit(f"{name} does not fit {kind}: "), text)
+    return F.when(text.isNotNull() & typed.isNull(), F.raise_error(problem).cast(kind)).otherwise(typed)
+
+
+def read_csv_extract(spark: SparkSession, path: str, rank: int = 0) -> DataFrame:
+    """Read an extract exported to CSV files, in the layout of :func:`load_extracts` with ``line_order``.
+
+    Every file starts with a header; its names match whatever their case, order
+    and outer spaces.  Text comes back exactly, with line breaks inside quotes,
+    and an empty text (in quotes) differs from a missing one.  Lines are ordered
+    by file name, then by their place in the file.  Since a line break may lie
+    inside quotes, each file is read by one task: export large tables into many
+    files.  A missing path, file header or column and a value that doesn't fit
+    its type fail the job.
+    """
+    _require(spark, path)
+    # No text holds the mark for nulls, so that "" stays an empty text.
+    cells = (
+        spark.read.option("multiLine", True).option("escape", '"').option("nullValue", "\u0000")
+        .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)
+    )
+    rows = cells.select(
+        F.array(*cells.columns).alias("cells"),
+        F.col("_metadata.file_path").alias("file"),
+        F.monotonically_increasing_id().alias("row"),
+    )
+    first = rows.groupBy("file").agg(F.min("row").alias("row"), F.min_by("cells", "row").alias("header"))
+    plain = lambda name: F.regexp_replace(F.lower(F.trim(name)), r"[\s_]+", "")
+    headers = first.select("file", F.col("row").alias("_first"), F.transform("header", plain).alias("header"))
+    wanted = {name: name.replace("_", "") for name in LINE_COLUMNS}
+    lacks = F.array_except(F.array(*map(F.lit, wanted.values())), "header")
+    if (bad := headers.where(F.size(lacks) > 0).select("file", lacks.alias("lacks")).first()) is not None:
+        names = [name for name, short in wanted.items() if short in bad["lacks"]]
+        raise ValueError(f"columns missing in {bad['file']}: {', '.join(names)}")
+    # One row for each file; Spark broadcasts it if it is small.
+    lines = rows.join(headers, "file").where(F.col("row") > F.col("_first"))
+    # Null on header rows, so that their names are never taken for values.
+    cell = lambda name: F.when(
+        F.col("row") > F.col("_first"), F.get("cells", F.array_position("header", wanted[name]).cast("int") - 1)
+    )
+    typed = {
+        f.name: cell(f.name) if isinstance(f.dataType, T.StringType) else _fitting(cell(f.name), f.name, f.dataType.simpleString())
+        for f in CURRENT_SCHEMA
+    }
+    order = F.struct(F.lit(rank).alias("extract"), "file", "row").alias("line_order")
+    return lines.select(*[value.alias(name) for name, value in typed.items()], order)
+
+
+def load_csv_extracts(spark: SparkSession, archive_path: str, current_path: str) -> DataFrame:
+    """Both extracts from CSV files, the archive's lines first."""
+    archive = read_csv_extract(spark, archive_path, 0).withColumn("source", F.lit("archive"))
+    current = read_csv_extract(spark, current_path, 1).withColumn("source", F.lit("current"))
+    return archive.unionByName(current).select("source", *LINE_COLUMNS, "line_order")

@@ -8,6 +8,7 @@ a stage that died half-way is simply run again.
 
 from __future__ import annotations
 
+import copy
 import functools
 import hashlib
 import posixpath
@@ -89,6 +90,12 @@ class Workspace:
         base = root or shared_root(spark)
         self.root = posixpath.join(base, "patronage", _fingerprint(spark, inputs))
 
+    def part(self, name: str) -> Workspace:
+        """A workspace of its own inside this one."""
+        inner = copy.copy(self)
+        inner.root = self.path(name)
+        return inner
+
     def path(self, name: str) -> str:
         return posixpath.join(self.root, name)
 
