@@ -25,6 +25,19 @@ GIVEN = {
 # Consonants and vowels that made-up surnames alternate.
 SOUNDS = {"latin": ("bdfgklmnprstv", "aeiou"), "cyrillic": ("бвгдклмнпрст", "аеиоу")}
 
+# Names that are everyday words as well; at the start of a sentence they are taken for the word.
+EVERYDAY = frozenset(
+    "art baker bill bishop black brown carpenter chance christian cook dale dean drew faith fisher frank gene grace grant "
+    "green hope hunter joy king lane law long major mark mason may miles miller page pat penny price reed rich rob rose "
+    "ruby rusty sandy short sky smart star stone summer taylor thomas violet wade ward white will winter wood woods young "
+    "bauer becker fischer klein kurz lang neu richter schneider schwarz stark weber wolf winter zimmermann "
+    "blanc bon grand leblanc legrand petit roy blanco bueno cruz delgado flores guerra moreno reyes rico rojas".split()
+)
+# German offices, which follow a name without a comma.
+OFFICES = frozenset(
+    "arzt chef direktor gründer kanzler lehrer leiter minister mitglied präsident professor sprecher vorsitzender".split()
+)
+
 _TITLE = "|".join(sorted((re.escape(t) for ts in TITLES.values() for t in ts), key=len, reverse=True))
 _LOWER = "".join(c for c in map(chr, range(0x61, 0x530)) if c.islower())
 # Initials, or a capitalised word with its hyphens and apostrophes but no possessive s.
@@ -47,6 +60,9 @@ PATTERN = re.compile(
     r"|(?:\(0\d{2,4}\) ?|0\d{2,4}[ /-])\d{4,8}(?:[ -]\d{2,4})?(?!\d|[.-]\d))"
     rf"|(?<!\w)(?P<title>{_TITLE})\.? (?:(?:{_TITLE})\.? )*(?P<name>(?:{_PARTICLE})*{_WORD}(?: (?:{_PARTICLE})*{_WORD})*)",
 )
+GERMAN = ("Herr", "Herrn", "Frau")
+_ARTICLE = "der|die|das|den|dem|des|ein|eine|einen|einem|einer|eines"
+SENTENCE_START = re.compile(r"(?:^|[.!?:…\n\"“„«»¿¡(]\s*)$")
 # What Spark can look for first: every text with an entity has one of these.
 HINT = rf"@|[0-9]{{3}}|\+[0-9]|[0-9]{{2}}[ .-][0-9]{{2}}|[0-9]\.[0-9]|(?:{_TITLE})\.? "
 
@@ -93,7 +109,8 @@ def find_entities(text: str) -> Iterator[Entity]:
     """E-mail and IPv4 addresses, card and phone numbers, and names, in order.
 
     A name is found after a title, and then wherever the text has one of its words
-    again.  ``value`` is the same however an entity is written: digits without
+    again, unless a sentence starts with it and it is an everyday word too.
+    ``value`` is the same however an entity is written: digits without
     punctuation, addresses in lower case.  Each word of a name is an entity of
     its own, so a surname keeps its stand-in with and without a given name.
     """
@@ -110,7 +127,8 @@ def find_entities(text: str) -> Iterator[Entity]:
     at = 0
     for e in [*found, None]:
         for m in again.finditer(text, at, e.start if e else len(text)):
-            yield Entity(names[m[0]].kind, names[m[0]].value, *m.span())
+            if names[m[0]].value not in EVERYDAY or not (m[0].isupper() or SENTENCE_START.search(text[max(0, m.start() - 8) : m.start()])):
+                yield Entity(names[m[0]].kind, names[m[0]].value, *m.span())
         if e:
             yield e
             at = e.end
@@ -126,6 +144,10 @@ def _announced(text: str) -> Iterator[Entity]:
             gender = next(g for g, titles in TITLES.items() if found["title"] in titles)
             script = "cyrillic" if re.search("[а-яё]", raw.lower()) else "latin"
             words = list(NAME_WORD.finditer(raw))
+            if found["title"] in GERMAN:
+                # Nouns are capitalised too: the name ends before an office or what has an article elsewhere.
+                noun = lambda w: w.lower() in OFFICES or re.search(rf"\b(?:{_ARTICLE}) (?:[a-zäöüß]+e[mnrs]? )?{re.escape(w)}\b", text)
+                words = words[: next((i for i, w in enumerate(words) if i and noun(w[0])), None)]
             for i, word in enumerate(words):
                 given = word[0].endswith(".") or i == 0 and len(words) > 1
                 yield Entity(
@@ -194,6 +216,10 @@ def written_like(raw: str, new: str, kind: str) -> str:
     if kind in ("card", "phone"):
         digits = iter(new)
         return re.sub(r"\d", lambda _: next(digits), raw)
+    if raw.endswith("."):
+        # An initial stays one.
+        letters = iter(new * len(raw))
+        return re.sub(r"[^\W\d_]", lambda _: next(letters).upper(), raw)
     if kind.startswith(("given", "surname")):
         return new.upper() if raw.isupper() else new.title()
     return new.upper() if raw.isupper() else new

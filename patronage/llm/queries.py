@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import posixpath
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import exact, lexical, merkle, mixing, outliers, packing, quality, repeats, sharding, simhash, surrogates, topk
 from patronage.llm.common import count_words, fresh_folder, store
 from patronage.llm.crf import ChainModel
+from patronage.sources.storage import path_exists, shared_root
 
 # Documents that score less are rejected.
 GOOD_SCORE = 0.3
@@ -116,14 +120,24 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def pseudonymised_texts(spark: SparkSession, folder: str) -> DataFrame:
     """All documents with made-up values in place of personal data.
 
-    The key comes from the session's ``spark.patronage.surrogateKey``.
+    See :func:`surrogate_key` for the key.
     """
     docs = _table(spark, folder, "documents").select("doc_id", "text")
     return surrogates.replace_personal_data(docs, surrogate_key(spark))
 
 
 def surrogate_key(spark: SparkSession) -> str:
-    return spark.conf.get("spark.patronage.surrogateKey", "patronage")
+    """The session's ``spark.patronage.surrogateKey``, or else a random key.
+
+    The random key is drawn once and stays in the shared folder.
+    """
+    if key := spark.conf.get("spark.patronage.surrogateKey", None):
+        return key
+    path = posixpath.join(shared_root(spark), "patronage", "surrogate_key")
+    if not path_exists(spark, posixpath.join(path, "_SUCCESS")):
+        drawn = spark.createDataFrame([(secrets.token_hex(32),)], "key string")
+        drawn.coalesce(1).write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path).first()["key"]
 
 
 def dataset_manifest(spark: SparkSession, folder: str) -> DataFrame:

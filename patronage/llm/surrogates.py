@@ -45,17 +45,26 @@ def assign_surrogates(entities: DataFrame, key: str) -> DataFrame:
         taken, attempt = taken.unionByName(winners.select("kind", "surrogate")), attempt + 1
 
 
+def slot(kind: str) -> str:
+    """What a stand-in belongs to: all roles that a name has are one."""
+    part, *more = kind.split(" ")
+    return f"name {more[0]}" if part in ("given", "surname") else kind
+
+
 def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
     """Put a made-up value in place of each piece of personal data in ``text``.
 
     Found are e-mail and IPv4 addresses, card and phone numbers, and names
     after a title.  The same entity gets the same stand-in in all texts,
     different ones get different stand-ins, of the same type, gender, script
-    and way of writing.  Who has the key can repeat the mapping.
+    and way of writing.  A name keeps its stand-in under any title, with and
+    without a given name; if it is a given name anywhere, it gets one.  Who has
+    the key can repeat the mapping.
 
     All rows and columns stay, with ``n_replaced`` (long) added; an input
     column of that name is replaced.  Null texts stay null.  Texts without
-    anything that looks like an entity are never moved.
+    anything that looks like an entity are never moved.  Long texts are searched
+    whole; repeated rows are replaced alike; no rows give no rows.
     """
     ship_package(docs.sparkSession)
     docs = docs.drop("n_replaced")
@@ -64,17 +73,19 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
 
     def mentions(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = {(k, e.kind, e.value) for k, t in zip(batch["_key"], batch["text"]) for e in find_entities(t)}
-            yield pd.DataFrame(sorted(rows), columns=["_key", "kind", "value"])
+            rows = {(k, slot(e.kind), e.kind, e.value) for k, t in zip(batch["_key"], batch["text"]) for e in find_entities(t)}
+            yield pd.DataFrame(sorted(rows), columns=["_key", "slot", "kind", "value"])
 
     found = store(
         keyed.where(hinted).select("_key", "text")
-        .mapInPandas(mentions, "_key long, kind string, value string").distinct()
+        .mapInPandas(mentions, "_key long, slot string, kind string, value string").distinct()
     )
-    stand_ins = store(assign_surrogates(found.select("kind", "value"), key))
+    # Given names come before surnames in the alphabet.
+    entities = store(found.groupBy("slot", "value").agg(F.min("kind").alias("kind")))
+    stand_ins = store(entities.join(assign_surrogates(entities.select("kind", "value"), key), ["kind", "value"]))
     by_text = store(
-        found.join(stand_ins, ["kind", "value"]).groupBy("_key")
-        .agg(F.collect_list(F.struct("kind", "value", "surrogate")).alias("_new"))
+        found.select("_key", "slot", "value").distinct().join(stand_ins, ["slot", "value"]).groupBy("_key")
+        .agg(F.collect_list(F.struct("slot", "value", "surrogate")).alias("_new"))
     )
     discard(found)
 
@@ -84,9 +95,9 @@ def replace_personal_data(docs: DataFrame, key: str) -> DataFrame:
             for text, new in zip(batch["text"], batch["_new"]):
                 parts, at, n = [], 0, 0
                 if new is not None:
-                    known = {(e["kind"], e["value"]): e["surrogate"] for e in new}
+                    known = {(e["slot"], e["value"]): e["surrogate"] for e in new}
                     for e in find_entities(text):
-                        stand_in = written_like(text[e.start : e.end], known[e.kind, e.value], e.kind)
+                        stand_in = written_like(text[e.start : e.end], known[slot(e.kind), e.value], e.kind)
                         parts += [text[at : e.start], stand_in]
                         at, n = e.end, n + 1
                 texts.append("".join(parts) + text[at:])

@@ -96,3 +96,22 @@ def test_phone_and_card_forms():
 
 def test_empty_table(spark):
     assert replace_personal_data(as_documents(spark, []), "key").count() == 0
+
+
+def test_ordinary_words_stay(spark):
+    # All names are made up for the test.
+    texts = [
+        (1, "Mr Will Young said: wait for Will. Will you come? Young people do."),
+        (2, "Als Herr Weber Chef wurde, kam der neue Chef. Da lachte Weber."),
+        (3, "Mr J. Smith and Mr J.-P. Smith"),
+        (4, "Mr John, Mr John Smith, Dr John Smith and Mrs Smith"),
+    ]
+    text = {r["doc_id"]: r["text"] for r in replace_personal_data(as_documents(spark, texts), "key").collect()}
+    young = re.fullmatch(r"Mr ([\w-]+) ([\w-]+) said: wait for ([\w-]+)\. Will you come\? Young people do\.", text[1])
+    assert young and young[1] == young[3] != "Will" and young[2] != "Young"
+    weber = re.fullmatch(r"Als Herr ([\w-]+) Chef wurde, kam der neue Chef\. Da lachte ([\w-]+)\.", text[2])
+    assert weber and weber[1] == weber[2] != "Weber"
+    smith = re.fullmatch(r"Mr [A-Z]\. ([\w-]+) and Mr [A-Z]\.-[A-Z]\. ([\w-]+)", text[3])
+    assert smith and smith[1] == smith[2] != "Smith"
+    john = re.fullmatch(r"Mr ([\w-]+), Mr ([\w-]+) ([\w-]+), Dr ([\w-]+) ([\w-]+) and Mrs ([\w-]+)", text[4])
+    assert john[1] == john[2] == john[4] != john[3] == john[5] == john[6] == smith[1]
