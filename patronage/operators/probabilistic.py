@@ -5,7 +5,8 @@ probability a customer is still active, and the conditional expected number
 of purchases in the next ``h`` days (their equation 10).  The hypergeometric
 function there is evaluated in its Euler-transformed form, whose series
 stays finite for customers with thousands of repeat purchases, with a
-per-row number of terms chosen from the series' convergence rate.
+per-row number of terms chosen from the series' convergence rate and
+Taylor series where horizons are long against a customer's history.
 
 Scores are plain column expressions of (frequency, recency, T) with the
 parameters as literals, so scoring is a projection inside whole-stage
@@ -13,7 +14,7 @@ codegen.  Fits minimise a penalised mean negative log-likelihood over the
 distinct (x, tx, T) triples, weighted by their counts and cached on the
 cluster; each optimiser step is one ``mapInArrow`` job returning per-task
 partial sums, and only the parameters, objective and gradient reach the
-driver.
+driver.  Fits of several data sets share these jobs.
 """
 
 from __future__ import annotations
@@ -69,23 +70,68 @@ def p_alive(m: BgNbd, x="frequency", tx="recency", T="T") -> Column:
     return F.when(x > 0, F.lit(1.0) / (F.lit(1.0) + F.exp(log_odds))).otherwise(F.lit(1.0))
 
 
-def _series_terms(z: Column, tol: float = 1e-16, cap: int = 20000) -> Column:
-    """Terms needed for a series shrinking like z**j, plus a margin."""
-    need = F.ceil(F.lit(math.log(tol)) / F.log(z)) + 60
-    return F.least(F.greatest(need, F.lit(60)), F.lit(cap)).cast("int")
+# Up to here the power series around 0 is summed; beyond, Taylor series carry the function on.
+SERIES_END = 0.9
+TAYLOR_TERMS = 80
 
 
-def hyp2f1(A: Column, B: Column, C: Column, z: Column) -> Column:
-    """Gauss hypergeometric series sum for 0 <= z < 1, evaluated per row."""
-    n = F.when(z <= 0, F.lit(1)).otherwise(_series_terms(z))
-    start = F.struct(F.lit(1.0).alias("u"), F.lit(0.0).alias("s"))
+def _power_series(A: Column, B: Column, C: Column, z: Column) -> Column:
+    """The hypergeometric function ``w`` and its slope ``dw`` at ``z`` by the series around 0."""
+    tiny = -math.log(1e-16)
+    by_argument = F.ceil(F.lit(tiny) / -F.log(z)) + 60
+    # With a large C - A - B the terms fall fast whatever the argument.
+    by_excess = F.ceil(C * F.expm1(F.lit(tiny) / (C - A - B))) + 60
+    n = (
+        F.when(z <= 0, F.lit(1))
+        .when(z <= SERIES_END, by_argument)
+        .otherwise(F.least(by_argument, by_excess))
+        .cast("int")
+    )
+    start = F.struct(F.lit(1.0).alias("u"), F.lit(0.0).alias("w"), F.lit(0.0).alias("dw"))
 
     def step(acc, j):
         jd = j.cast("double")
         ratio = z * (A + jd) * (B + jd) / ((C + jd) * (jd + 1.0))
-        return F.struct((acc["u"] * ratio).alias("u"), (acc["s"] + acc["u"]).alias("s"))
+        return F.struct(
+            (acc["u"] * ratio).alias("u"), (acc["w"] + acc["u"]).alias("w"), (acc["dw"] + jd * acc["u"]).alias("dw")
+        )
+
+    slope = lambda acc: F.when(z > 0, acc["dw"] / z).otherwise(A * B / C)
+    return F.aggregate(
+        F.sequence(F.lit(0), n - 1), start, step, lambda acc: F.struct(z.alias("z"), acc["w"].alias("w"), slope(acc).alias("dw"))
+    )
+
+
+def hyp2f1(A: Column, B: Column, C: Column, z: Column) -> Column:
+    """Gauss hypergeometric function for 0 <= z < 1, evaluated per row.
+
+    The series around 0 needs ever more terms as ``z`` nears 1.  Beyond 0.9 the
+    value and slope there are therefore carried on by Taylor series of the
+    function's differential equation, each half of the way that is left to 1: the
+    terms grow with the logarithm of 1 / (1 - z) only.
+    """
+    series_only = (z <= SERIES_END) | (C - A - B > 100)
+    halvings = F.ceil(F.log2(F.lit(1.0 - SERIES_END) / (F.lit(1.0) - z))).cast("int")
+    steps = F.when(series_only, F.array().cast("array<int>")).otherwise(F.sequence(F.lit(1), F.greatest(halvings, F.lit(1))))
+
+    def carry_on(at, _):
+        z0 = at["z"]
+        t = F.least((F.lit(1.0) - z0) / 2, z - z0)
+        first = at["dw"] * t
+        # u and v are two neighbouring terms, w and dw the sums of terms and of terms times their power.
+        start = F.struct(at["w"].alias("u"), first.alias("v"), (at["w"] + first).alias("w"), first.alias("dw"))
 
-    return F.aggregate(F.sequence(F.lit(0), n - 1), start, step, lambda acc: acc["s"])
+        def term(acc, j):
+            n = j.cast("double")
+            back = (n + 1) * ((F.lit(1.0) - z0 * 2) * n + C - (A + B + 1) * z0)
+            new = ((n + A) * (n + B) * t * t * acc["u"] - back * t * acc["v"]) / (z0 * (F.lit(1.0) - z0) * (n + 2) * (n + 1))
+            return F.struct(acc["v"].alias("u"), new.alias("v"), (acc["w"] + new).alias("w"), (acc["dw"] + (n + 2) * new).alias("dw"))
+
+        reached = lambda acc: F.struct((z0 + t).alias("z"), acc["w"].alias("w"), F.try_divide(acc["dw"], t).alias("dw"))
+        return F.aggregate(F.sequence(F.lit(0), F.lit(TAYLOR_TERMS)), start, term, reached)
+
+    begin = _power_series(A, B, C, F.when(series_only, z).otherwise(F.lit(SERIES_END)))
+    return F.aggregate(steps, begin, carry_on, lambda at: at["w"])
 
 
 def expected_purchases(m: BgNbd, horizon, x="frequency", tx="recency", T="T") -> Column:
@@ -191,8 +237,13 @@ def _gg_loglik(cols: dict, params) -> tuple:
     return ll, [d_p, d_q, d_v]
 
 
-def _evaluate(stats: DataFrame, loglik, weight: str, points: list[np.ndarray]) -> list[tuple[float, np.ndarray]]:
-    """Mean log-likelihood and gradient at several parameter points in one job.
+# Data sets fitted together are told apart by this column of their statistics.
+SET = "_set"
+Points = dict[int, list[np.ndarray]]
+
+
+def _evaluate(stats: DataFrame, loglik, weight: str, points: Points) -> dict[int, list[tuple[float, np.ndarray]]]:
+    """Mean log-likelihood and gradient of each data set at its own parameter points, in one job.
 
     Every task returns its partial sums; only those few numbers are
     collected.  The function shipped to the tasks is the same at every
@@ -200,30 +251,32 @@ def _evaluate(stats: DataFrame, loglik, weight: str, points: list[np.ndarray]) -
     """
     import pyarrow as pa
 
-    pts = [np.asarray(p, dtype=float) for p in points]
     ship_package(stats.sparkSession)
-    dim = len(pts[0])
-    names = [c for c in stats.columns if c != weight]
+    names = [c for c in stats.columns if c not in (weight, SET)]
+    schema = pa.schema([("set", pa.int32()), ("s", pa.list_(pa.float64()))])
 
     def partial_sums(batches):
-        acc_w = 0.0
-        acc = np.zeros((len(pts), 1 + dim))
+        sums = {}
         for batch in batches:
-            cols = {n: batch.column(n).to_numpy(zero_copy_only=False).astype(float) for n in names}
-            w = batch.column(weight).to_numpy(zero_copy_only=False).astype(float)
-            acc_w += float(w.sum())
-            for k, params in enumerate(pts):
-                with np.errstate(all="ignore"):
-                    ll, grads = loglik(cols, params)
-                acc[k, 0] += float(np.sum(w * ll))
-                for i, g in enumerate(grads):
-                    acc[k, 1 + i] += float(np.sum(w * g))
-        yield pa.RecordBatch.from_pydict({"w": [acc_w], "s": [acc.ravel().tolist()]})
-
-    rows = stats.mapInArrow(partial_sums, "w double, s array<double>").collect()
-    total_w = sum(r["w"] for r in rows)
-    sums = np.sum([np.array(r["s"]) for r in rows], axis=0).reshape(len(pts), 1 + dim)
-    return [(sums[k, 0] / total_w, sums[k, 1:] / total_w) for k in range(len(pts))]
+            cols = {n: batch.column(n).to_numpy(zero_copy_only=False).astype(float) for n in [*names, weight]}
+            sets = batch.column(SET).to_numpy(zero_copy_only=False)
+            for key in set(sets.tolist()) & points.keys():
+                mine = {n: values[sets == key] for n, values in cols.items()}
+                w = mine.pop(weight)
+                found = []
+                for params in points[key]:
+                    with np.errstate(all="ignore"):
+                        ll, grads = loglik(mine, params)
+                    found += [float(np.sum(w * part)) for part in (ll, *grads)]
+                sums[key] = sums.get(key, 0.0) + np.array([float(w.sum()), *found])
+        if sums:
+            yield pa.RecordBatch.from_pydict({"set": list(sums), "s": [s.tolist() for s in sums.values()]}, schema)
+
+    totals: dict[int, np.ndarray] = {}
+    for row in stats.mapInArrow(partial_sums, "set int, s array<double>").collect():
+        totals[row["set"]] = totals.get(row["set"], 0.0) + np.array(row["s"])
+    means = {key: (s[1:] / s[0]).reshape(len(points[key]), -1) for key, s in totals.items()}
+    return {key: [(row[0], row[1:]) for row in rows] for key, rows in means.items()}
 
 
 @dataclass
@@ -235,8 +288,13 @@ class FitReport:
     converged: bool
 
 
-def _minimise(stats, terms, weight, start: np.ndarray, penalizer: float, max_iter: int = 200) -> FitReport:
-    """BFGS over log-parameters; each step scores several step sizes in one job."""
+def _search(start: np.ndarray, penalizer: float, max_iter: int = 200):
+    """BFGS over log-parameters, trying several step sizes at once.
+
+    A generator: it yields the parameter points that it wants to know about, is
+    sent the mean log-likelihood and gradient at each, and returns a FitReport.
+    Many searches can so share one job per step.
+    """
 
     def objective(results, params_list):
         vals = []
@@ -248,7 +306,7 @@ def _minimise(stats, terms, weight, start: np.ndarray, penalizer: float, max_ite
 
     theta = np.log(start)
     params = np.exp(theta)
-    f, g = objective(_evaluate(stats, terms, weight, [params]), [params])[0]
+    f, g = objective((yield [params]), [params])[0]
     H = np.eye(len(theta))
     converged = False
     it = 0
@@ -262,7 +320,7 @@ def _minimise(stats, terms, weight, start: np.ndarray, penalizer: float, max_ite
         steps = [scale * s for s in (1.0, 0.5, 0.2, 0.05)]
         cands = [theta + s * d for s in steps]
         cparams = [np.exp(c) for c in cands]
-        res = objective(_evaluate(stats, terms, weight, cparams), cparams)
+        res = objective((yield cparams), cparams)
         best = None
         for s, c, (fc, gc) in zip(steps, cands, res):
             if np.isfinite(fc) and fc <= f + 1e-4 * s * (g @ d):
@@ -309,63 +367,100 @@ def _compact(counts: DataFrame) -> DataFrame:
     return counts.coalesce(parts).persist()
 
 
-def _best_of(stats, terms, weight, starts, penalizer) -> FitReport:
-    best = None
-    for s in starts:
-        rep = _minimise(stats, terms, weight, np.array(s, dtype=float), penalizer)
-        if np.isfinite(rep.objective) and (best is None or rep.objective < best.objective):
-            best = rep
-    if best is None:
+def _best_of(stats: DataFrame, loglik, weight: str, sets: list[int], starts, penalizer: float) -> dict[int, FitReport]:
+    """The best fit of each data set from any of the starts; all searches advance together, one job a step."""
+    searches = {(key, i): _search(np.array(s, dtype=float), penalizer) for key in sets for i, s in enumerate(starts)}
+    wanted = {name: next(search) for name, search in searches.items()}
+    best: dict[int, FitReport] = {}
+    while wanted:
+        points: Points = {}
+        for (key, _), asked in wanted.items():
+            points.setdefault(key, []).extend(asked)
+        answers = {key: iter(found) for key, found in _evaluate(stats, loglik, weight, points).items()}
+        going = {}
+        for (key, i), asked in wanted.items():
+            try:
+                going[key, i] = searches[key, i].send([next(answers[key]) for _ in asked])
+            except StopIteration as end:
+                report = end.value
+                if np.isfinite(report.objective) and (key not in best or report.objective < best[key].objective):
+                    best[key] = report
+        wanted = going
+    if best.keys() != set(sets):
         raise RuntimeError("likelihood fit failed from every start")
     return best
 
 
-def fit_bgnbd(rfm: DataFrame, penalizer: float = 0.001, starts=None) -> tuple[BgNbd, float, FitReport]:
-    """Penalised maximum likelihood BG/NBD on all customers.
-
-    Times are divided by max(T) for the fit (alpha rescaled afterwards).
-    Returns the model, mean log-likelihood in days, and the fit report.
-    """
+def fit_bgnbd_sets(rfm: DataFrame, key: str, penalizer: float = 0.001, starts=None) -> dict[int, tuple[BgNbd, float, FitReport]]:
+    """:func:`fit_bgnbd` for each value of the integer column ``key``, all in the same jobs."""
     counts = rfm.groupBy(
+        F.col(key).cast("int").alias(SET),
         F.col("frequency").cast("double").alias("x"),
         F.col("recency").cast("double").alias("tx"),
         F.col("T").cast("double").alias("T"),
     ).agg(F.count(F.lit(1)).cast("double").alias("w"))
     counts = _compact(counts)
     try:
-        scale = float(counts.agg(F.max("T")).first()[0] or 1.0) or 1.0
-        scaled = counts.select("x", (F.col("tx") / scale).alias("tx"), (F.col("T") / scale).alias("T"), "w")
+        scale = {row[SET]: float(row["t"] or 1.0) or 1.0 for row in counts.groupBy(SET).agg(F.max("T").alias("t")).collect()}
+        if not scale:
+            raise ValueError("no customers to fit the purchase model")
+        unit = F.create_map(*[F.lit(v) for pair in scale.items() for v in pair])[F.col(SET)]
+        scaled = counts.select(SET, "x", (F.col("tx") / unit).alias("tx"), (F.col("T") / unit).alias("T"), "w")
         starts = starts or [(1.0, 1.0, 1.0, 1.0), (0.5, 0.2, 0.5, 2.0)]
-        rep = _best_of(scaled, _bgnbd_loglik, "w", starts, penalizer)
-        r, al, a, b = rep.params
-        model = BgNbd(float(r), float(al * scale), float(a), float(b))
-        day_params = np.array([model.r, model.alpha, model.a, model.b])
-        ll_days = _evaluate(counts, _bgnbd_loglik, "w", [day_params])[0][0]
-        return model, float(ll_days), rep
+        reports = _best_of(scaled, _bgnbd_loglik, "w", sorted(scale), starts, penalizer)
+        fitted = {}
+        for name, report in reports.items():
+            r, al, a, b = report.params
+            fitted[name] = BgNbd(float(r), float(al * scale[name]), float(a), float(b))
+        in_days = _evaluate(counts, _bgnbd_loglik, "w", {n: [np.array([m.r, m.alpha, m.a, m.b])] for n, m in fitted.items()})
+        return {name: (model, float(in_days[name][0][0]), reports[name]) for name, model in fitted.items()}
     finally:
         counts.unpersist()
 
 
-def fit_gamma_gamma(rfm: DataFrame, penalizer: float = 0.001, starts=None) -> tuple[GammaGamma, int, float, FitReport]:
-    """Penalised maximum likelihood Gamma-Gamma on repeat customers (m > 0)."""
+def fit_bgnbd(rfm: DataFrame, penalizer: float = 0.001, starts=None) -> tuple[BgNbd, float, FitReport]:
+    """Penalised maximum likelihood BG/NBD on all customers.
+
+    Times are divided by max(T) for the fit (alpha rescaled afterwards).
+    Returns the model, mean log-likelihood in days, and the fit report.
+    """
+    return fit_bgnbd_sets(rfm.withColumn(SET, F.lit(0)), SET, penalizer, starts)[0]
+
+
+def fit_gamma_gamma_sets(
+    rfm: DataFrame, key: str, penalizer: float = 0.001, starts=None
+) -> dict[int, tuple[GammaGamma, int, float, FitReport]]:
+    """:func:`fit_gamma_gamma` for each value of the integer column ``key``, all in the same jobs.
+
+    Values without a repeat customer are left out.
+    """
     repeat = rfm.where((F.col("frequency") >= 1) & (F.col("monetary_value") > 0))
     counts = repeat.groupBy(
-        F.col("frequency").cast("double").alias("x"), F.col("monetary_value").cast("double").alias("m")
+        F.col(key).cast("int").alias(SET),
+        F.col("frequency").cast("double").alias("x"),
+        F.col("monetary_value").cast("double").alias("m"),
     ).agg(F.count(F.lit(1)).cast("double").alias("w"))
     counts = _compact(counts)
     try:
-        n = int(counts.agg(F.sum("w")).first()[0] or 0)
-        if n == 0:
-            raise ValueError("no repeat customers to fit the spend model")
-
+        customers = {row[SET]: int(row["n"]) for row in counts.groupBy(SET).agg(F.sum("w").alias("n")).collect()}
         starts = starts or [(1.0, 1.0, 1.0), (5.0, 2.0, 50.0)]
-        rep = _best_of(counts, _gg_loglik, "w", starts, penalizer)
-        p, q, v = rep.params
-        return GammaGamma(float(p), float(q), float(v)), n, rep.mean_log_likelihood, rep
+        reports = _best_of(counts, _gg_loglik, "w", sorted(customers), starts, penalizer)
+        return {
+            name: (GammaGamma(*map(float, report.params)), customers[name], report.mean_log_likelihood, report)
+            for name, report in reports.items()
+        }
     finally:
         counts.unpersist()
 
 
+def fit_gamma_gamma(rfm: DataFrame, penalizer: float = 0.001, starts=None) -> tuple[GammaGamma, int, float, FitReport]:
+    """Penalised maximum likelihood Gamma-Gamma on repeat customers (m > 0)."""
+    fitted = fit_gamma_gamma_sets(rfm.withColumn(SET, F.lit(0)), SET, penalizer, starts)
+    if not fitted:
+        raise ValueError("no repeat customers to fit the spend model")
+    return fitted[0]
+
+
 # ---------------------------------------------------------------- checks
 
 

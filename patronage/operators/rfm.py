@@ -29,9 +29,13 @@ def purchase_days(tx: DataFrame) -> DataFrame:
     )
 
 
-def rfm_from_days(days: DataFrame, as_of: Column) -> DataFrame:
-    """RFM per customer from its purchase days, ``T`` counted to ``as_of`` (a date)."""
-    per_customer = days.groupBy("customer_id").agg(
+def rfm_from_days(days: DataFrame, as_of: Column, by: tuple[str, ...] = ()) -> DataFrame:
+    """RFM per customer from its purchase days, ``T`` counted to ``as_of`` (a date).
+
+    With ``by`` there is one row for each of those columns' values and customer,
+    and ``as_of`` may be one of them.
+    """
+    per_customer = days.groupBy(*by, "customer_id").agg(
         F.count(F.lit(1)).alias("_days"),
         F.min("day").alias("first_day"),
         F.max("day").alias("last_day"),
@@ -41,6 +45,7 @@ def rfm_from_days(days: DataFrame, as_of: Column) -> DataFrame:
     freq = F.col("_days") - 1
     repeat_spend = F.col("_spend") - F.col("_first_spend")
     return per_customer.select(
+        *by,
         "customer_id",
         freq.cast("bigint").alias("frequency"),
         F.date_diff("last_day", "first_day").cast("bigint").alias("recency"),

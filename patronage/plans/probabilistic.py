@@ -7,13 +7,15 @@ Gamma-Gamma p = 6, q = 4, v = 600, over a 180-day horizon.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.columns import finite_or_zero
 from patronage.functions.ordering import with_scalars
 from patronage.functions.quantiles import median
-from patronage.operators import behavior, evaluation, probabilistic, rfm
+from patronage.operators import backtest, behavior, evaluation, probabilistic, rfm
 from patronage.plans.context import Run
 from patronage.plans.features import customer_table
 
@@ -22,6 +24,10 @@ PINNED_PURCHASE_MODEL = probabilistic.BgNbd(r=0.5, alpha=60.0, a=0.8, b=2.5)
 PINNED_SPEND_MODEL = probabilistic.GammaGamma(p=6.0, q=4.0, v=600.0)
 HORIZON_DAYS = 180
 
+# Quarter ends at which past forecasts are made again, and how far they look ahead.
+CUTOFFS = [dt.date(2010, 6, 30), dt.date(2010, 9, 30), dt.date(2010, 12, 31), dt.date(2011, 3, 31), dt.date(2011, 6, 30)]
+HORIZONS = [90, 180, 360]
+
 MODEL_FEATURES = [
     "frequency",
     "recency",
@@ -123,6 +129,12 @@ def probabilistic_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
     return stats.select(F.inline(rows))
 
 
+def rolling_backtest(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Forecasts of purchases and revenue, refitted at five quarter ends, against what followed."""
+    run = Run(spark, source_dir)
+    return backtest.rolling_backtest(run.prepared(), CUTOFFS, HORIZONS, dt.date.fromisoformat(run.dates.holdout_end))
+
+
 def regression_metrics(spark: SparkSession, source_dir: str) -> DataFrame:
     df = _clv_frame(Run(spark, source_dir))
     return evaluation.regression_metrics(df, "predicted_clv", "holdout_revenue")

@@ -73,3 +73,33 @@ def test_repeat_purchase_curve_ends_at_the_holdout_invoices(spark, small_dir):
     assert actual == sorted(actual) and expected == sorted(expected)
     total = features.holdout_actuals(spark, small_dir).agg(F.sum("holdout_frequency")).first()[0]
     assert actual[-1] == total
+
+
+def long_series(A, B, C, z, terms=4_000_000):
+    """The hypergeometric series summed term by term, as far as it takes."""
+    j = np.arange(terms, dtype=float)
+    return 1.0 + np.cumprod(z * (A + j) * (B + j) / ((C + j) * (j + 1))).sum()
+
+
+def test_hypergeometric_function_near_one(spark):
+    cases = [
+        (A, a - 1, A + r + x, z)
+        for A, a, r, x in [(2.2, 0.8, 0.5, 0), (0.1, 0.3, 1.0, 1), (3.0, 2.0, 1.0, 3), (40.0, 1.5, 0.7, 0), (2.2, 0.8, 0.5, 150), (-0.4, 0.2, 0.9, 12)]
+        for z in (0.0, 0.3, 0.9, 0.93, 0.999, 0.99999)
+    ]
+    df = spark.createDataFrame(cases, "A double, B double, C double, z double")
+    for row in df.select("*", P.hyp2f1(P.F.col("A"), P.F.col("B"), P.F.col("C"), P.F.col("z")).alias("w")).collect():
+        assert row["w"] == pytest.approx(long_series(*row[:4]), rel=1e-9), row
+
+
+def test_fits_in_shared_jobs_equal_single_fits(spark):
+    rows = [(k, i % (5 + k), float(i % (5 + k)) * 3, 60.0 + 9 * k + i % 11, 10.0 + i % 17 + k) for k in range(3) for i in range(200)]
+    rfm = spark.createDataFrame(rows, "fold int, frequency long, recency double, T double, monetary_value double")
+    purchases, spends = P.fit_bgnbd_sets(rfm, "fold"), P.fit_gamma_gamma_sets(rfm, "fold")
+    assert purchases.keys() == spends.keys() == {0, 1, 2}
+    for k in range(3):
+        alone = rfm.where(P.F.col("fold") == k)
+        model, ll, _ = P.fit_bgnbd(alone)
+        assert [*vars(purchases[k][0]).values(), purchases[k][1]] == pytest.approx([*vars(model).values(), ll], rel=1e-6)
+        spend, n, _, _ = P.fit_gamma_gamma(alone)
+        assert [*vars(spends[k][0]).values(), spends[k][1]] == pytest.approx([*vars(spend).values(), n], rel=1e-6)
