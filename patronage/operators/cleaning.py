@@ -43,7 +43,7 @@ class CleaningRules:
     """
 
     fee_codes: DataFrame | None = None
-    cancel_prefix: str = "C"
+    cancel_prefix: str | None = "C"
     min_date: str = "2009-12-01 00:00:00"
     max_date: str = "2011-12-10 00:00:00"
     order_col: str = "line_order"
@@ -59,8 +59,9 @@ def is_anonymous(df=None) -> F.Column:
     return F.col("customer_id").isNull()
 
 
-def is_cancellation(prefix: str = "C") -> F.Column:
-    return _matches(F.col("invoice").startswith(prefix))
+def is_cancellation(prefix: str | None = "C") -> F.Column:
+    """Whether the invoice number starts with ``prefix``; without one, no line is a cancellation."""
+    return F.lit(False) if prefix is None else _matches(F.col("invoice").startswith(prefix))
 
 
 def is_return() -> F.Column:

@@ -259,8 +259,8 @@ def dashboard_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- what-if
 
 
-def _scenario_frames(run: Run):
-    fm = pp.feature_matrix_of(run)
+def _scenario_frames(run: Run, features: DataFrame | None = None):
+    fm = pp.feature_matrix_of(run) if features is None else features
     matched = scenarios.matched_scenarios(run.scenarios())
     bounds = scenarios.scenario_bounds(fm)
     applied = scenarios.applied_changes(bounds, matched)
@@ -305,6 +305,12 @@ def _score_scenarios(run: Run, fm: DataFrame, changed: DataFrame) -> DataFrame:
     )
 
 
+def scenario_scores(run: Run, features: DataFrame) -> DataFrame:
+    """Value and churn of the customers of ``features`` under each matched scenario."""
+    fm, _, _, changed = _scenario_frames(run, features)
+    return _score_scenarios(run, fm, changed)
+
+
 def score_scenarios(spark: SparkSession, source_dir: str) -> DataFrame:
     """Re-scored value and churn for every customer under each matched scenario."""
     run = Run(spark, source_dir)

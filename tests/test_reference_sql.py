@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from patronage.plans import features, prepare, probabilistic, reports
+from patronage.plans import campaigns, features, prepare, probabilistic, reports
 from patronage.plans.reference_sql import reference_sql
 from tests.compare import assert_same_rows, duckdb_rows
 from tests.conftest import data_dir
@@ -49,6 +49,7 @@ QUERIES = {
     "peer_comparison": reports.peer_comparison,
     "scenario_bounds": reports.scenario_bounds,
     "scenario_changes": reports.scenario_changes,
+    "reconcile_extracts": campaigns.reconcile_extracts,
 }
 
 SQL = reference_sql()
