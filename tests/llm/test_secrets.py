@@ -41,6 +41,17 @@ def test_candidates_and_their_places(spark):
     ]
 
 
+def test_values_of_credential_names(spark):
+    texts = [
+        (1, "password: Tr0ub4dor3 and more"), (2, 'the pwd="p!w@d", then'), (3, "api_key = 'x7' now"), (4, "a token of thanks: none"),
+        (5, "token:"), (6, 'password=""'), (7, "client_secret=a1b2c3d4e5f6a7b8c9d0;"),
+    ]
+    found = find_candidates(as_documents(spark, texts), "doc_id").collect()
+    assert sorted((r["doc_id"], r["position"], r["candidate"], r["announced"]) for r in found) == [
+        (1, 1, "Tr0ub4dor3", True), (2, 1, "p!w@d", True), (3, 2, "x7", True), (7, 0, "a1b2c3d4e5f6a7b8c9d0", True)
+    ]
+
+
 def test_empty_table(spark):
     taught = spark.createDataFrame([finding(i) for i in range(60)], "text string, secret boolean")
     assert scan_secrets(as_documents(spark, []), taught).count() == 0
