@@ -93,6 +93,20 @@ def test_blocks_change_nothing_and_mllib_predicts_the_same(spark, customers, tmp
         assert sorted(value) == pytest.approx(sorted(one.held_out_scores([model]).toPandas()["score"]))
 
 
+def test_trees_over_few_rows_need_one_job_each(spark, customers):
+    booster = Booster(customers, FEATURES, ["revenue", "churned", "role"], block_rows=700)
+    assert booster.blocks == 2
+    fit = Fit("regression", "revenue", "role", 0.0, rounds=8, depth=5)
+    spark.sparkContext.setJobGroup("few_rows", "trees over two blocks")
+    try:
+        model = booster.run([fit])[0]
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert len(model.trees) == 8 and max(len(t.feature) for t in model.trees) > 15
+    # One a tree, a second one for the first tree, and a few to find the mean and to store predictions.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few_rows")) <= 8 + 10
+
+
 def test_fits_can_pause(customers):
     booster = Booster(customers, FEATURES, ["revenue", "churned", "role"])
     paused = booster.run(fits(), until=4)
