@@ -81,7 +81,7 @@ def test_blocks_change_nothing_and_mllib_predicts_the_same(spark, customers, tmp
     columns = ["revenue", "churned", "role"]
     one = Booster(customers, FEATURES, columns)
     here = one.run(fits())
-    many = Booster(customers, FEATURES, columns, block_rows=250)
+    many = Booster(customers, FEATURES, columns, block_rows=250, local_rows=0)
     assert many.blocks > 1
     for a, b in zip(here, many.run(fits())):
         assert a.losses == pytest.approx(b.losses) and a.losses[-1] < 0.5 * a.losses[0]
@@ -94,7 +94,7 @@ def test_blocks_change_nothing_and_mllib_predicts_the_same(spark, customers, tmp
 
 
 def test_trees_over_few_rows_need_one_job_each(spark, customers):
-    booster = Booster(customers, FEATURES, ["revenue", "churned", "role"], block_rows=700)
+    booster = Booster(customers, FEATURES, ["revenue", "churned", "role"], block_rows=700, local_rows=0)
     assert booster.blocks == 2
     fit = Fit("regression", "revenue", "role", 0.0, rounds=8, depth=5)
     spark.sparkContext.setJobGroup("few_rows", "trees over two blocks")
@@ -107,6 +107,23 @@ def test_trees_over_few_rows_need_one_job_each(spark, customers):
     assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("few_rows")) <= 8 + 10
 
 
+def test_models_grow_in_one_job_over_several_blocks(spark, customers):
+    columns = ["revenue", "churned", "role"]
+    booster, apart = Booster(customers, FEATURES, columns, block_rows=250), Booster(customers, FEATURES, columns, block_rows=250, local_rows=0)
+    assert booster.blocks > 1
+    drawn = [Fit("regression", "revenue", "role", 0.0, rounds=9, depth=3), Fit("classification", "churned", "role", 1.0, rounds=9, depth=3)]
+    spark.sparkContext.setJobGroup("several_blocks", "trees over several blocks")
+    try:
+        here = booster.run(drawn)
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    # The mean takes two jobs at most; the shuffle of blocks and the growing are others.
+    assert len(spark.sparkContext.statusTracker().getJobIdsForGroup("several_blocks")) <= 5
+    for a, b in zip(here, apart.run(drawn)):
+        assert len(a.trees) == 9 and a.losses == pytest.approx(b.losses)
+        assert [(t.feature, t.cut) for t in a.trees] == [(t.feature, t.cut) for t in b.trees]
+
+
 def test_fits_can_pause(customers):
     booster = Booster(customers, FEATURES, ["revenue", "churned", "role"])
     paused = booster.run(fits(), until=4)
