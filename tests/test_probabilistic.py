@@ -106,8 +106,8 @@ def test_fits_in_shared_jobs_equal_single_fits(spark):
 
 
 def test_each_month_of_the_value_is_forecast_once(spark):
-    model, spend = probabilistic.BgNbd(0.7, 60.0, 0.8, 2.5), F.lit(10.0)
+    model, spend = P.BgNbd(0.7, 60.0, 0.8, 2.5), P.F.lit(10.0)
     rows = spark.createDataFrame([(3, 40, 90)], "frequency int, recency int, T int")
     plan = lambda column: rows.select(column.alias("c"))._jdf.queryExecution().optimizedPlan().toString()
-    one = plan(probabilistic.expected_purchases(model, 30)).count("aggregate(")
-    assert plan(probabilistic.discounted_clv_expr(model, spend, months=6)).count("aggregate(") == 6 * one
+    one = plan(P.expected_purchases(model, 30)).count("aggregate(")
+    assert plan(P.discounted_clv_expr(model, spend, months=6)).count("aggregate(") == 6 * one
