@@ -30,7 +30,7 @@ def drop_non_products(spark: SparkSession, source_dir: str) -> DataFrame:
 def dedupe_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """First line of each duplicate key with the number of copies."""
     run = Run(spark, source_dir)
-    out = cleaning.dedupe_lines(run.raw_lines(with_order=True), with_copies=True)
+    out = cleaning.dedupe_lines(run.raw_lines(with_order=True), with_copies=True, lines=run.rules().lines)
     return out.select(
         "source", *cleaning.CLEAN_COLUMNS[:-1], F.col("copies").cast("bigint").alias("copies")
     )

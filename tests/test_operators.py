@@ -185,6 +185,21 @@ def test_cleaning_rules_compose_to_clean_transactions(spark, small_dir):
     assert cal.count() + hold.count() <= whole.count()
 
 
+def test_many_lines_are_cleaned_in_more_tasks(spark):
+    from dataclasses import replace
+
+    from patronage.operators import cleaning
+
+    tx = spark.range(60).selectExpr(
+        "string(id % 20) as invoice", "'cup' as stock_code", "'' as description", "1L as quantity", "2.5D as price",
+        "timestamp_ntz'2010-01-05 10:00:00' as invoice_date", "id % 10 as customer_id", "'UK' as country", "id as line_order",
+    )
+    rules = cleaning.CleaningRules()
+    few, many = (cleaning.clean_transactions(tx, replace(rules, lines=n)) for n in (60, 20_000_000))
+    assert many.rdd.getNumPartitions() == 20
+    assert few.count() == many.count() == 20 and few.exceptAll(many).count() == 0
+
+
 def test_code_tables_of_any_size_are_applied(spark):
     from patronage.operators import cleaning
 
