@@ -94,3 +94,13 @@ def test_hot_customer_sequence_matches_plain_window(spark):
     w = Window.partitionBy("customer_id").orderBy("invoice_time", "invoice")
     want = behavior.invoice_totals(tx).select("customer_id", "invoice", F.row_number().over(w).alias("k"))
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_lines_are_shuffled_once_for_invoice_totals(spark):
+    day = dt.datetime(2010, 1, 1)
+    tx = lines(spark, [(1, "A", day, "11111", 1, 2), (1, "A", day, "11111", 1, 3), (1, "A", day, "22222", 1, 4), (2, "A", day, "11111", 1, 5)])
+    totals = behavior.invoice_totals(tx)
+    totals.createOrReplaceTempView("invoice_totals_under_test")
+    plan = spark.sql("EXPLAIN SELECT * FROM invoice_totals_under_test").first()[0]
+    assert plan.count("Exchange hashpartitioning") == 1
+    assert {(r["customer_id"], r["total_value"], r["n_items"]) for r in totals.collect()} == {(1, 9.0, 2), (2, 5.0, 1)}
