@@ -165,6 +165,21 @@ def test_silhouette_estimate_is_close_to_exact(spark):
     assert clustering.silhouette(df, seg, references=60) == pytest.approx(exact, abs=0.02)
 
 
+def test_silhouette_takes_as_many_jobs_for_many_clusters_as_for_few(spark):
+    from patronage.operators import clustering
+    from patronage.operators.scaling import Scaler
+
+    df = spark.range(240).selectExpr("id as customer_id", "double(id % 12) as f1")
+    jobs = []
+    for k in (2, 12):
+        seg = clustering.Segments(Scaler(("f1",), (0.0,), (1.0,)), [[11.0 * i / (k - 1)] for i in range(k)])
+        spark.sparkContext.setJobGroup(f"silhouette_{k}", "silhouette")
+        score = clustering.silhouette(df, seg)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"silhouette_{k}")))
+    spark.sparkContext.setJobGroup("", "")
+    assert score == 1.0 and jobs[0] == jobs[1]
+
+
 def test_cleaning_rules_compose_to_clean_transactions(spark, small_dir):
     from patronage.operators import cleaning
     from patronage.plans.context import Run
