@@ -111,3 +111,14 @@ def test_each_month_of_the_value_is_forecast_once(spark):
     plan = lambda column: rows.select(column.alias("c"))._jdf.queryExecution().optimizedPlan().toString()
     one = plan(P.expected_purchases(model, 30)).count("aggregate(")
     assert plan(P.discounted_clv_expr(model, spend, months=6)).count("aggregate(") == 6 * one
+
+
+def test_the_series_of_many_rows_are_summed_at_once(spark):
+    model, spend = P.BgNbd(0.7, 60.0, 0.8, 2.5), P.F.lit(10.0)
+    rows = spark.createDataFrame([(3, 40, 90), (None, 40, 90)], "frequency int, recency int, T int")
+    valued = rows.select(P.discounted_clv_expr(model, spend, months=6).alias("c"))
+    plan = valued._jdf.queryExecution().optimizedPlan().toString()
+    assert "aggregate(" not in plan
+    evaluated = [line for line in plan.splitlines() if "ArrowEvalPython" in line]
+    assert len(evaluated) == 1 and evaluated[0].count("hypergeometric(") == 6
+    assert [r["c"] is None for r in valued.collect()] == [False, True]
