@@ -88,3 +88,18 @@ def test_kept_rounds_have_the_measured_loss(spark, planted):
         measured = list(whole.evaluateEachIteration(rows, *loss))[:7]
         assert list(kept.evaluateEachIteration(rows, *loss)) == pytest.approx(measured, rel=1e-12)
         assert kept.featureImportances.size == 3
+
+
+def test_forecast_fits_run_beside_the_tree_models(spark, small_dir, monkeypatch, tmp_path):
+    import threading
+
+    from patronage.plans import models
+    from patronage.plans.context import Run
+
+    # Each fit waits for the others, so that it fails when they only start after it.
+    met = threading.Barrier(3, timeout=120)
+    for name in ("fitted_probabilistic", "saved_models", "saved_segments"):
+        fit = getattr(models, name)
+        monkeypatch.setattr(models, name, lambda run, fit=fit, **more: (met.wait(), fit(run, **more))[1])
+    scored = models.train(Run(spark, small_dir, root=str(tmp_path)))
+    assert scored.count() == models.labelled_matrix(Run(spark, small_dir, root=str(tmp_path))).count()

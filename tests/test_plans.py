@@ -42,3 +42,18 @@ def test_line_shuffle_is_keyed_on_customer_and_invoice(spark, run):
 def test_calibration_jobs_prune_the_holdout_partition(spark, run):
     text = plan_text(spark, run.calibration())
     assert re.search(r"PartitionFilters: \[[^\]]*calibration", text)
+
+
+def test_scoring_the_calibration_lines_passes_over_them_once_for_their_invoices(spark, small_dir, monkeypatch, tmp_path):
+    from patronage.operators import behavior
+    from patronage.plans import features, probabilistic
+    from patronage.plans.context import Run
+
+    run, passes, totals = Run(spark, small_dir, root=str(tmp_path)), [], behavior.invoice_totals
+    monkeypatch.setattr(behavior, "invoice_totals", lambda tx: (passes.append(1), totals(tx))[1])
+    features.customer_table(run)
+    kept = probabilistic.calibration_scoring_features(run)
+    assert len(passes) == 1
+    anew = probabilistic.scoring_features_of(run, run.calibration())
+    rows = lambda df: sorted(tuple(round(v, 9) for v in r) for r in df.collect())
+    assert rows(kept) == rows(anew)
